@@ -32,6 +32,31 @@ CASES = [
     ("work_orders", "work_orders_by_area_month", "WORK_ORDERS_BY_AREA_MONTH_SQL"),
     ("work_orders", "work_order_schedule_lag", "WORK_ORDER_SCHEDULE_LAG_SQL"),
     ("work_orders", "work_order_duplicate_lines", "WORK_ORDER_DUPLICATE_LINES_SQL"),
+    ("tickets", "open_tickets", "OPEN_TICKETS_SQL"),
+    ("tickets", "open_ticket_count", "OPEN_TICKET_COUNT_SQL"),
+    ("tickets", "missing_close_date", "MISSING_CLOSE_DATE_SQL"),
+    ("tickets", "ticket_ages", "TICKET_AGES_SQL"),
+    ("tickets", "backlog_report", "BACKLOG_REPORT_SQL"),
+    ("tickets", "owner_backlog_by_band", "OWNER_BACKLOG_BY_BAND_SQL"),
+    ("tickets", "ticket_key_collisions", "TICKET_KEY_COLLISIONS_SQL"),
+    ("tickets", "backfill_close_dates", "BACKFILL_CLOSE_DATES_SQL"),
+    ("tickets", "close_tickets", "CLOSE_TICKETS_SQL"),
+    ("tickets", "reopen_tickets", "REOPEN_TICKETS_SQL"),
+    ("tickets", "apply_ticket_edits", "APPLY_TICKET_EDITS_SQL"),
+    ("tickets", "assign_owners", "ASSIGN_OWNERS_SQL"),
+    ("tickets", "open_parts_by_category", "OPEN_PARTS_BY_CATEGORY_SQL"),
+    ("tickets", "export_tickets_json", "EXPORT_TICKETS_JSON_SQL"),
+    ("exports", "ingest_ticket_export", "INGEST_TICKET_EXPORT_SQL"),
+    ("exports", "export_preview", "EXPORT_PREVIEW_SQL"),
+    ("exports", "vanished_tickets", "VANISHED_TICKETS_SQL"),
+    ("exports", "carry_owner", "CARRY_OWNER_SQL"),
+    ("exports", "sync_ticket_snapshot", "SYNC_TICKET_SNAPSHOT_SQL"),
+    ("exports", "upsert_tickets", "UPSERT_TICKETS_SQL"),
+    ("exports", "sync_summary", "SYNC_SUMMARY_SQL"),
+    ("exports", "snapshot_key_rejects", "SNAPSHOT_KEY_REJECTS_SQL"),
+    ("exports", "ticket_reappearances", "TICKET_REAPPEARANCES_SQL"),
+    ("exports", "ticket_resolution_days", "TICKET_RESOLUTION_DAYS_SQL"),
+    ("exports", "export_backlog_trend", "EXPORT_BACKLOG_TREND_SQL"),
 ]
 
 
