@@ -57,6 +57,19 @@ CASES = [
     ("exports", "ticket_reappearances", "TICKET_REAPPEARANCES_SQL"),
     ("exports", "ticket_resolution_days", "TICKET_RESOLUTION_DAYS_SQL"),
     ("exports", "export_backlog_trend", "EXPORT_BACKLOG_TREND_SQL"),
+    ("history", "load_corrective_history", "LOAD_CORRECTIVE_HISTORY_SQL"),
+    ("history", "filter_history_period", "FILTER_HISTORY_PERIOD_SQL"),
+    ("history", "history_status_counts", "HISTORY_STATUS_COUNTS_SQL"),
+    ("history", "history_status_breakdown", "HISTORY_STATUS_BREAKDOWN_SQL"),
+    ("history", "history_monthly_trend", "HISTORY_MONTHLY_TREND_SQL"),
+    ("history", "history_yearly_monthly_trend", "HISTORY_YEARLY_MONTHLY_TREND_SQL"),
+    ("history", "top_locations", "TOP_LOCATIONS_SQL"),
+    ("history", "rows_in_top_locations", "ROWS_IN_TOP_LOCATIONS_SQL"),
+    ("history", "description_categories", "DESCRIPTION_CATEGORIES_SQL"),
+    ("history", "categories_by_location", "CATEGORIES_BY_LOCATION_SQL"),
+    ("history", "part_demand_by_location_month", "PART_DEMAND_BY_LOCATION_MONTH_SQL"),
+    ("history", "history_page", "HISTORY_PAGE_SQL"),
+    ("history", "history_duplicate_orders", "HISTORY_DUPLICATE_ORDERS_SQL"),
 ]
 
 
