@@ -20,6 +20,7 @@ from upkeep.functions.parse import PLAIN_NUMBER, plain_number
 from upkeep.functions.rules import ALL_VALUES
 from upkeep.functions.text import norm, norm_or, strip
 from upkeep.operators.ranking import ranked
+from upkeep.plans.fragments import D_MONTHS, FAILURES_SQL, FILTER_WORK_ORDERS_SQL, _d_norm, _d_strip
 from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
 
 TEXT_COLUMNS = ["month_name", "area", "site", "failure_type", "description", "owner", "technician"]
@@ -373,28 +374,6 @@ def approx_repair_quantiles_by_site(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- DuckDB statements
 # Reference SQL over the raw tables registered as views, used by the tests.
 
-def _d_strip(x: str) -> str:
-    return f"regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
-
-
-def _d_norm(x: str) -> str:
-    return f"coalesce(upper({_d_strip(x)}), 'NAN')"
-
-
-D_MONTHS = "['ENERO','FEBRERO','MARZO','ABRIL','MAYO','JUNIO','JULIO','AGOSTO','SEPTIEMBRE','OCTUBRE','NOVIEMBRE','DICIEMBRE']"
-
-FAILURES_SQL = f"""
-WITH raw AS (
-  SELECT {_d_norm('month_name')} AS month_name, {_d_norm('area')} AS area, {_d_norm('site')} AS site,
-         {_d_norm('failure_type')} AS failure_type, {_d_strip('repair_min')} AS repair_txt
-  FROM failure_log)
-SELECT month_name,
-       CAST(nullif(list_position({D_MONTHS}, month_name), 0) AS INTEGER) AS month_num,
-       area, site, failure_type,
-       CASE WHEN regexp_full_match(repair_txt, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(repair_txt AS DOUBLE) END AS repair_min
-FROM raw
-"""
-
 MONTH_GROUPS_SQL = f"""
 SELECT month_num, count(*) AS n, coalesce(sum(repair_min), 0.0) AS t,
        CASE WHEN month_num IS NOT NULL THEN 24 * day(last_day(make_date(2024, month_num, 1))) END AS hours
@@ -526,7 +505,6 @@ FROM r, th
 
 
 def _d_work_order_count() -> str:
-    from upkeep.plans.work_orders import FILTER_WORK_ORDERS_SQL
     return f"SELECT count(*) FROM ({FILTER_WORK_ORDERS_SQL})"
 
 

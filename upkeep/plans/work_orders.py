@@ -14,6 +14,7 @@ from upkeep.functions.months import month_from_filename, month_number, year_from
 from upkeep.functions.parse import parse_timestamp
 from upkeep.functions.text import strip
 from upkeep.operators.ranking import ranked
+from upkeep.plans.fragments import FILTER_WORK_ORDERS_SQL, WORK_ORDERS_SQL
 from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
 
 BASE_COLUMNS = ["source_file", "month_name", "wonum", "location_code", "area", "scheduled_finish"]
@@ -147,30 +148,6 @@ def approx_distinct_work_orders_by_area(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- DuckDB statements
 
-def _d_month_case(x: str) -> str:
-    from upkeep.functions.months import MONTHS
-    stem = f"regexp_replace(upper(regexp_extract({x}, '([^/\\\\]*)$', 1)), '\\.[^.]*$', '')"
-    whens = " ".join(f"WHEN contains({stem}, '{m}') THEN '{m}'" for m in MONTHS)
-    return f"CASE {whens} ELSE 'SIN_MES' END"
-
-
-def _d_area_case(x: str) -> str:
-    from upkeep.functions.rules import AREA_RULES, DEFAULT_AREA
-    whens = " ".join(f"WHEN contains(upper({x}), '{k}') THEN '{v}'" for k, v in AREA_RULES)
-    return f"CASE {whens} ELSE '{DEFAULT_AREA}' END"
-
-
-_D_TS = ("CASE WHEN regexp_full_match(regexp_replace(scheduled_finish, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), "
-         "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') "
-         "THEN try_cast(regexp_replace(scheduled_finish, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS TIMESTAMP) END")
-
-WORK_ORDERS_SQL = f"""
-SELECT source_file, {_d_month_case('source_file')} AS month_name, wonum, location_code,
-       {_d_area_case('location_code')} AS area, {_D_TS} AS scheduled_finish,
-       description, status, worktype
-FROM work_orders
-"""
-
 INGEST_WORK_ORDER_EXPORTS_SQL = WORK_ORDERS_SQL
 
 WORK_ORDERS_BY_AREA_SQL = f"""
@@ -178,22 +155,6 @@ SELECT area, count(*) AS orders, CAST(row_number() OVER (ORDER BY count(*) DESC,
 FROM ({WORK_ORDERS_SQL}) GROUP BY area
 """
 
-_D_FAILURE_MONTHS = """
-SELECT DISTINCT ['ENERO','FEBRERO','MARZO','ABRIL','MAYO','JUNIO','JULIO','AGOSTO','SEPTIEMBRE','OCTUBRE','NOVIEMBRE','DICIEMBRE'][month_num] AS month_name
-FROM ({failures}) WHERE month_num IS NOT NULL
-"""
-
-
-def _failure_months_sql() -> str:
-    from upkeep.plans.failures import FAILURES_SQL
-    return _D_FAILURE_MONTHS.format(failures=FAILURES_SQL)
-
-
-FILTER_WORK_ORDERS_SQL = f"""
-SELECT source_file, month_name, wonum, location_code, area, scheduled_finish
-FROM ({WORK_ORDERS_SQL}) WHERE month_name IN ({_failure_months_sql()})
-"""
-
 WORK_ORDERS_WITH_TOTAL_SQL = f"""
 WITH a AS (SELECT area, count(*) AS orders FROM ({FILTER_WORK_ORDERS_SQL}) GROUP BY area)
 SELECT area, orders FROM a
