@@ -93,7 +93,7 @@ def test_csv_exports_keep_text_and_multiline_fields(spark, tmp_path):
     # Export lines made up for the test: a quoted line break, a doubled quote, a BOM,
     # a key with leading zeros and a narrow no-break space in the date.
     text = ('\ufeffWONUM , LongDesc,RPTDATE,siteid\n'
-            '007,"Valvula pz: 2\ncon ""rosca""","May 31, 2024 8:05 AM",S01\n'
+            '007,"Valvula pz: 2\ncon ""rosca""","May\u202f31, 2024 8:05\u202fAM",S01\n'
             ' cm1 ,NA,sin fecha,S02\n')
     path = tmp_path / "open_cm_20240601.csv"
     path.write_bytes(text.encode("utf-8"))
