@@ -75,7 +75,7 @@ def test_sync_of_a_small_snapshot(spark):
         "status string, owner string")
     raw = spark.createDataFrame(
         [("open_cm_20240630.csv", " cm1 ", "Valvula pz: 2", "May 31, 2024 8:05 AM"),
-         ("open_cm_20240630.csv", "CM4", "Sensor", "May  1,  2024 9:00 AM"),
+         ("open_cm_20240630.csv", "CM4", "Sensor", "May\u00a0 1,  2024 9:00 AM"),
          ("open_cm_20240630.csv", "CM8", None, "Jun 1, 2024 1:00 PM"),
          ("open_cm_20240630.csv", "CM9", "Cortina PZAS=3", "Ene 5, 2024"),
          ("open_cm_20240630.csv", "CM5", "Tubo", None),
