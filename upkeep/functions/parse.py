@@ -44,11 +44,32 @@ def extract_date(text: Column | str) -> Column:
     return F.try_to_date(F.regexp_replace(run, r"\s+", " "), "MMM d, yyyy")
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """Trimmed text as 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (midnight); else null."""
+def parse_timestamp(text: Column | str, formats=()) -> Column:
+    """Trimmed text as 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (midnight), or one of the
+    extra ``formats`` given in Spark datetime patterns; anything else is null."""
     t = strip(text)
     ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
-    return F.when(ok, t.try_cast("timestamp_ntz"))
+    parsed = [F.when(ok, t.try_cast("timestamp_ntz"))]
+    parsed += [F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
+
+
+def coerce_number(c: Column | str, default=None, integer: bool = False) -> Column:
+    """A plain decimal parsed from text, else ``default``; optionally truncated."""
+    n = plain_number(c)
+    if default is not None:
+        n = F.coalesce(n, F.lit(float(default)))
+    return n.cast("long") if integer else n
+
+
+def fill_missing(c: Column | str, default) -> Column:
+    """Replace null with a constant."""
+    return F.coalesce(col_of(c), F.lit(default))
+
+
+def format_iso_date(d: Column | str) -> Column:
+    """A date as yyyy-MM-dd text."""
+    return F.date_format(col_of(d), "yyyy-MM-dd")
 
 
 def day_from_filename(file_name: Column | str) -> Column:

@@ -48,3 +48,24 @@ def row_positions(df: DataFrame, order: list[Column], name: str = "position", st
     # One offset row per partition: a bounded, broadcastable side.
     return (with_id.join(F.broadcast(offsets), "_part")
             .select(*cols, (F.col("_offset") + F.col("_local") + start).alias(name)))
+
+
+def scan_range(df: DataFrame, order: list[Column], start: int, end: int, name: str = "row_index",
+               shallow_limit: int = 100_000) -> DataFrame:
+    """Rows start..end inclusive (counted from 0) of ``df`` in a total order.
+
+    Shallow pages use a top-k, where each task keeps end+1 rows; deeper pages number all
+    rows with ``row_positions`` instead of gathering them in one task.
+    """
+    if end + 1 <= shallow_limit:
+        numbered = ranked(df.orderBy(*order).limit(end + 1), order, "_pos")
+    else:
+        numbered = row_positions(df, order, "_pos")
+    idx = (F.col("_pos") - 1).cast("long")
+    return numbered.where(idx.between(start, end)).select(idx.alias(name), *df.columns)
+
+
+def share_of_total(df: DataFrame, column: str, name: str = "pct") -> DataFrame:
+    """Each row's percentage of the column's total, for aggregated rows (one per group)."""
+    total = df.agg(F.sum(column)).scalar()
+    return df.withColumn(name, F.try_divide(F.col(column) * 100.0, total))

@@ -8,7 +8,7 @@ filter on the stored table reads only that year's files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.functions.classify import classify_description
@@ -16,8 +16,8 @@ from upkeep.functions.months import month_abbreviation
 from upkeep.functions.parse import extract_date
 from upkeep.functions.rules import HISTORY_CLOSED, NO_LOCATION
 from upkeep.functions.text import norm, strip
-from upkeep.operators.ranking import ranked, row_positions, top_k, within_group_rank
-from upkeep.sources.tables import normalize_headers, read_table, require_columns
+from upkeep.operators.ranking import scan_range, top_k, within_group_rank
+from upkeep.sources.tables import normalize_headers, read_table, replace_table, require_columns
 
 HISTORY_COLUMNS = ["wonum", "status", "location", "adesc", "cdate", "description", "worktype",
                    "lead", "owner", "ldesc"]
@@ -52,10 +52,7 @@ def replace_history(cleaned: DataFrame, target: str) -> int:
 
     Returns the number of rows loaded, counted while writing.
     """
-    obs = Observation("history_load")
-    cleaned.observe(obs, F.count(F.lit(1)).alias("loaded_rows")) \
-        .write.mode("overwrite").partitionBy("year").parquet(target)
-    return int(obs.get["loaded_rows"])
+    return replace_table(cleaned, target, partition_by=["year"])
 
 
 def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
@@ -211,21 +208,10 @@ def filter_history_period(spark: SparkSession, data_dir: str, year: int | None =
     return period(read_history(spark, data_dir), year, first_month, last_month)
 
 
-def page(history: DataFrame, start: int, end: int, shallow_limit: int = 100_000) -> DataFrame:
-    """Rows start..end (inclusive, from 0) in a fixed total order of all ten columns.
-
-    Shallow pages use a top-k (each task keeps end+1 rows); deep pages number all rows
-    with a range-partitioned sort instead of gathering them in one task.
-    """
+def page(history: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows start..end (inclusive, from 0) in a fixed total order of all ten columns."""
     order = [F.col(c).asc_nulls_first() for c in HISTORY_COLUMNS]
-    rows = history.select(*HISTORY_COLUMNS)
-    if end + 1 <= shallow_limit:
-        numbered = ranked(rows.orderBy(*order).limit(end + 1), order, "_pos")
-    else:
-        numbered = row_positions(rows, order, "_pos")
-    idx = (F.col("_pos") - 1).cast("long")
-    return (numbered.where(idx.between(start, end))
-            .select(idx.alias("row_index"), *HISTORY_COLUMNS))
+    return scan_range(history.select(*HISTORY_COLUMNS), order, start, end)
 
 
 def history_page(spark: SparkSession, data_dir: str, start: int = 0, end: int = 5000) -> DataFrame:

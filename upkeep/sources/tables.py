@@ -19,10 +19,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Trim column names, lower-case them and join inner blanks with '_'."""
-    names = [re.sub(r"\s+", "_", c.strip()).lower() for c in df.columns]
-    return df.toDF(*names)
+def normalize_headers(df: DataFrame, case: str = "lower") -> DataFrame:
+    """Trim column names, fold their case and join inner blanks with '_'."""
+    names = [re.sub(r"\s+", "_", c.replace("\ufeff", "").strip()) for c in df.columns]
+    return df.toDF(*[n.upper() if case == "upper" else n.lower() for n in names])
+
+
+def replace_table(df: DataFrame, target: str, partition_by=None) -> int:
+    """Overwrite the table at ``target`` with ``df`` in one job; return the rows written.
+
+    The count is observed while writing, so the data is not read twice.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    obs = Observation("rows_written")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return int(obs.get["rows"])
 
 
 def require_columns(df: DataFrame, names) -> DataFrame:
