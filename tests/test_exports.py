@@ -96,3 +96,30 @@ def test_sync_of_a_small_snapshot(spark):
     summary = exports.summarize_sync(stored, lines).collect()[0].asDict()
     assert summary == dict(rows_loaded=4, new_tickets=2, refreshed_tickets=2, closed_tickets=2,
                            quarantined_lines=3)
+
+
+def test_replay_resumes_without_applying_twice(spark, sf_dir, tmp_path):
+    stored = tickets.read_tickets(spark, sf_dir)
+    lines = exports.read_export_lines(spark, sf_dir)
+    days = sorted(r[0] for r in lines.select("export_day").distinct().collect())
+    state = str(tmp_path / "state")
+    first = exports.replay_into(spark, stored, lines.where(lines.export_day <= days[5]), state)
+    assert first.count() >= stored.count()
+    final = exports.replay_into(spark, stored, lines, state)
+    again = exports.replay_into(spark, stored, lines, state)
+    expected = exports.replay_ticket_exports(spark, sf_dir)
+    cols = ["ticket_no", "part", "quantity", "opened_on", "closed_on", "status", "owner"]
+    rows = lambda df: sorted(tuple(r) for r in df.select(*cols).collect())
+    assert rows(final) == rows(expected) == rows(again)
+
+
+def test_write_sync_reports_and_writes_once(spark, sf_dir, tmp_path):
+    stored = tickets.read_tickets(spark, sf_dir)
+    snap = exports.latest_export(exports.read_export_lines(spark, sf_dir))
+    target = str(tmp_path / "next")
+    report = exports.write_sync(stored, snap, target)
+    assert report == exports.summarize_sync(stored, snap).collect()[0].asDict()
+    written = spark.read.parquet(target)
+    assert written.count() == stored.count() + report["new_tickets"]
+    with pytest.raises(Exception):
+        exports.write_sync(stored, snap, target)

@@ -483,3 +483,47 @@ SELECT f.export_file, f.export_day, f.lines, f.open_tickets, coalesce(nw.c, 0) A
        coalesce(dr.c, 0) AS dropped_tickets
 FROM f JOIN x USING (export_day) LEFT JOIN nw ON nw.idx = x.idx LEFT JOIN dr ON dr.idx = x.idx
 """
+
+
+# ---------------------------------------------------------------- writing syncs
+
+def write_sync(tickets: DataFrame, snapshot: DataFrame, target: str) -> dict:
+    """Sync one export into a new ticket table at ``target`` and report what it did.
+
+    The counts are computed and the new table validated (every row keyed, ids unique)
+    before anything is written; the table is then written in one job, so a failed sync
+    leaves no partial table behind.
+    """
+    report = summarize_sync(tickets, snapshot).collect()[0].asDict()
+    nxt = sync(tickets, snapshot).select(*TICKET_COLUMNS)
+    bad = nxt.agg(F.count_if(F.col("ticket_no").isNull() | F.col("id").isNull()).alias("unkeyed"),
+                  (F.count(F.lit(1)) - F.count_distinct("id")).alias("repeated_ids")).collect()[0]
+    if bad["unkeyed"] or bad["repeated_ids"]:
+        raise ValueError(f"sync refused: {bad.asDict()}")
+    nxt.write.mode("errorifexists").parquet(target)
+    return report
+
+
+def replay_into(spark: SparkSession, tickets: DataFrame, lines: DataFrame, state_dir: str) -> DataFrame:
+    """Apply, in day order, every export newer than the last one applied to the ticket
+    table kept under ``state_dir``, and return the current table.
+
+    The state is a versioned table whose commit records the last applied export day: a
+    run stopped before its commit is redone from the previous state, and a finished run
+    applies nothing twice. All pending exports are applied in one step (the closed form
+    equals syncing them one at a time), so each state is written by a single job.
+    """
+    from upkeep.sources.versions import VersionedTable
+    state = VersionedTable(spark, state_dir)
+    version, meta = state.latest()
+    current = state.read(version) if version is not None else tickets.select(*TICKET_COLUMNS)
+    pending = lines
+    if meta.get("last_export_day"):
+        pending = lines.where(F.col("export_day") > F.lit(meta["last_export_day"]).cast("date"))
+    newest = pending.agg(F.max("export_day")).collect()[0][0]
+    if newest is None:
+        return current
+    nxt = 0 if version is None else version + 1
+    state.commit(apply_exports(current, pending).select(*TICKET_COLUMNS), nxt,
+                 {"last_export_day": newest.isoformat()})
+    return state.read(nxt)
