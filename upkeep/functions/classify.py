@@ -27,9 +27,24 @@ def _any_of(text: Column, words) -> Column:
 def classify_description(text: Column | str, rules=DESCRIPTION_RULES,
                          default: str = DEFAULT_CATEGORY) -> Column:
     """Part category of free text; null text stays null."""
-    up = F.upper(col_of(text))
+    return classify_upper(F.upper(col_of(text)), rules, default)
+
+
+def classify_upper(up: Column | str, rules=DESCRIPTION_RULES, default: str = DEFAULT_CATEGORY) -> Column:
+    """``classify_description`` over text already upper-cased.
+
+    Jobs upper-case the text in its own projection first, so long descriptions are
+    upper-cased once per row rather than once per keyword tested.
+    """
+    up = col_of(up)
     expr = F.lit(default)
     for label, groups in reversed(rules):
         cond = reduce(lambda a, b: a & b, [_any_of(up, g) for g in groups])
         expr = F.when(cond, F.lit(label)).otherwise(expr)
     return F.when(up.isNotNull(), expr)
+
+
+def with_description_category(df, text: str, name: str = "category", rules=DESCRIPTION_RULES):
+    """Add the part category of column ``text`` as column ``name``."""
+    return (df.withColumn("_upper_text", F.upper(F.col(text)))
+            .withColumn(name, classify_upper("_upper_text", rules)).drop("_upper_text"))

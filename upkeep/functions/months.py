@@ -39,12 +39,29 @@ def month_abbreviation(num: Column | str) -> Column:
     return F.try_element_at(_lookup(range(1, 13), MONTH_ABBREVIATIONS), col_of(num).cast("int"))
 
 
+def file_stem(file_name: Column | str) -> Column:
+    """Upper-cased file name after the last slash, without its extension."""
+    base = F.substring_index(col_of(file_name), "/", -1)
+    ext = F.substring_index(base, ".", -1)
+    return F.upper(F.when(base.contains("."), F.left(base, F.length(base) - F.length(ext) - 1))
+                   .otherwise(base))
+
+
 def month_from_filename(file_name: Column | str) -> Column:
     """First month, in calendar order, named in the upper-cased file stem; else SIN_MES.
 
     Only the name after the last slash is searched, never the folder path.
     """
-    stem = F.regexp_replace(F.upper(F.regexp_extract(col_of(file_name), r"([^/\\]*)$", 1)), r"\.[^.]*$", "")
+    return month_from_stem(file_stem(file_name))
+
+
+def month_from_stem(stem: Column | str) -> Column:
+    """``month_from_filename`` over a stem already computed by ``file_stem``.
+
+    Jobs compute the stem in its own projection first, so it is evaluated once per row
+    rather than once per month tested.
+    """
+    stem = col_of(stem)
     expr = F.lit(NO_MONTH)
     for m in reversed(MONTHS):
         expr = F.when(stem.contains(m), F.lit(m)).otherwise(expr)

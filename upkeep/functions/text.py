@@ -1,7 +1,7 @@
 """Text cleaning expressions.
 
 Raw exports carry padding that includes no-break spaces (U+00A0, U+202F), which Spark's
-``trim`` leaves in place, so trimming is a Unicode-aware regular expression.
+plain ``trim`` leaves in place, so trimming names every Unicode white-space character.
 """
 
 from __future__ import annotations
@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space; (?U) makes \s cover U+00A0, U+202F and friends.
-UNICODE_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
+# The Unicode white-space characters: tab to carriage return, space, U+0085, U+00A0,
+# U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+UNICODE_SPACES = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+                  + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c: Column | str) -> Column:
@@ -19,7 +22,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(col_of(c).cast("string"), UNICODE_EDGE_SPACE, "")
+    return F.trim(col_of(c).cast("string"), F.lit(UNICODE_SPACES))
 
 
 def norm(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.functions.classify import classify_description
+from upkeep.functions.classify import with_description_category
 from upkeep.functions.months import month_abbreviation
 from upkeep.functions.parse import extract_date
 from upkeep.functions.rules import HISTORY_CLOSED, NO_LOCATION
@@ -149,7 +149,7 @@ def rows_in_top_locations(spark: SparkSession, data_dir: str, k: int = DEFAULT_T
 
 
 def with_category(history: DataFrame) -> DataFrame:
-    return history.withColumn("category", classify_description("description"))
+    return with_description_category(history, "description")
 
 
 def description_categories(spark: SparkSession, data_dir: str) -> DataFrame:

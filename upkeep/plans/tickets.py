@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.functions.classify import classify_description
+from upkeep.functions.classify import with_description_category
 from upkeep.functions.metrics import age_band, as_date, days_open
 from upkeep.functions.rules import OWNER_LABELS, TICKET_CLOSED, TICKET_OPEN
 from upkeep.functions.text import norm
@@ -103,8 +103,8 @@ def owner_backlog_by_band(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def open_parts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open tickets and requested pieces per part category."""
-    t = open_only(read_tickets(spark, data_dir))
-    return (t.groupBy(classify_description("part").alias("category"))
+    t = with_description_category(open_only(read_tickets(spark, data_dir)), "part")
+    return (t.groupBy("category")
             .agg(F.count(F.lit(1)).alias("tickets"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("pieces")))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.functions.classify import classify_area
-from upkeep.functions.months import month_from_filename, month_number, year_from_filename
+from upkeep.functions.months import file_stem, month_from_stem, month_number, year_from_filename
 from upkeep.functions.parse import parse_timestamp
 from upkeep.functions.text import strip
 from upkeep.operators.ranking import ranked
@@ -29,8 +29,9 @@ def prepare_work_orders(raw: DataFrame) -> DataFrame:
     df = require_columns(normalize_headers(raw), ["source_file"])
     df = with_optional_columns(df, LINE_COLUMNS)
     extra = [c for c in df.columns if c not in ["source_file"] + LINE_COLUMNS + ["month_name", "area"]]
+    df = df.withColumn("_stem", file_stem("source_file"))
     return df.select(
-        "source_file", month_from_filename("source_file").alias("month_name"), "wonum",
+        "source_file", month_from_stem("_stem").alias("month_name"), "wonum",
         "location_code", classify_area("location_code").alias("area"),
         parse_timestamp("scheduled_finish").alias("scheduled_finish"),
         "description", "status", "worktype", *extra)
@@ -109,15 +110,29 @@ def work_orders_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_order_schedule_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose scheduled finish falls outside their file's month, by months of lag."""
-    wo = with_file_period(read_work_orders(spark, data_dir))
-    fm = month_number("month_name")
-    sf = F.col("scheduled_finish")
-    lag = (F.year(sf) * 12 + F.month(sf)) - (F.col("file_year") * 12 + fm)
-    return (wo.where(F.col("file_year").isNotNull() & fm.isNotNull() & sf.isNotNull())
-            .select("source_file", lag.cast("int").alias("lag_months"))
-            .where(F.col("lag_months") != 0)
-            .groupBy("source_file", "lag_months").agg(F.count(F.lit(1)).alias("lines")))
+    """Lines whose scheduled finish falls outside their file's month, by months of lag.
+
+    Lines are first counted per file and finish month; the file's year and month are
+    then read once per file from that small result, not once per line.
+    """
+    raw = require_columns(normalize_headers(read_table(spark, data_dir, "work_orders")),
+                          ["source_file", "scheduled_finish"])
+    sf = parse_timestamp("scheduled_finish")
+    per_month = (raw.select("source_file", sf.alias("sf")).where(F.col("sf").isNotNull())
+                 .groupBy("source_file", F.trunc("sf", "month").alias("finish_month"))
+                 .agg(F.count(F.lit(1)).alias("lines")))
+    per_file = (per_month.withColumn("_stem", file_stem("source_file"))
+                .withColumn("file_year", year_from_filename("source_file"))
+                .withColumn("file_month", month_number(month_from_stem("_stem"))))
+    file_start = F.make_date(F.col("file_year"), F.col("file_month"), F.lit(1))
+    lag = F.months_between(F.col("finish_month"), file_start)
+    # Lines without a lag, or with lag 0, add nothing to the sum and their groups are
+    # dropped afterwards; filtering on the sum keeps the file-name parsing on the
+    # aggregated rows instead of letting it be copied into a filter on every line.
+    lines = F.sum(F.when(F.col("lag_months") != 0, F.col("lines")))
+    return (per_file.select("source_file", lag.cast("int").alias("lag_months"), "lines")
+            .groupBy("source_file", "lag_months").agg(lines.alias("lines"))
+            .where(F.col("lines").isNotNull()))
 
 
 def work_order_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
