@@ -70,6 +70,8 @@ CASES = [
     ("history", "part_demand_by_location_month", "PART_DEMAND_BY_LOCATION_MONTH_SQL"),
     ("history", "history_page", "HISTORY_PAGE_SQL"),
     ("history", "history_duplicate_orders", "HISTORY_DUPLICATE_ORDERS_SQL"),
+    ("failures", "site_failure_pareto", "SITE_FAILURE_PARETO_SQL"),
+    ("exports", "owner_workload_by_export", "OWNER_WORKLOAD_BY_EXPORT_SQL"),
 ]
 
 

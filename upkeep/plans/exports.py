@@ -176,20 +176,25 @@ def sync_ticket_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_sync(tickets: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """One row counting what a sync of ``snapshot`` does, computed before any write."""
-    listings = key_listings(snapshot).select(F.col("ticket_no").alias("_key"), "valid", "lines")
-    stored = tickets.select(norm("ticket_no").alias("_key"))
-    counts = stored.join(listings, "_key", "left").agg(
-        F.count_if(F.col("valid")).alias("refreshed_tickets"),
-        F.count_if(F.col("valid").isNull()).alias("closed_tickets"))
-    new = listings.where("valid").join(stored, "_key", "left_anti").agg(F.count(F.lit(1))).scalar()
-    loaded = listings.agg(F.count_if("valid")).scalar()
-    conflicting = listings.agg(F.coalesce(F.sum(F.when(~F.col("valid"), F.col("lines"))), F.lit(0))).scalar()
-    blank = snapshot.agg(F.count_if(F.col("ticket_no").isNull())).scalar()
-    return counts.select(
-        loaded.cast("long").alias("rows_loaded"), new.cast("long").alias("new_tickets"),
-        "refreshed_tickets", "closed_tickets",
-        (conflicting + blank).cast("long").alias("quarantined_lines"))
+    """One row counting what a sync of ``snapshot`` does, computed before any write.
+
+    Snapshot keys (blank ones as one group) and stored keys meet in one full outer join,
+    and every count is one aggregate over it, so each table is read once.
+    """
+    per_line = snapshot.groupBy("ticket_no", *CONTENT).agg(F.count(F.lit(1)).alias("lines"))
+    listings = per_line.groupBy(F.col("ticket_no").alias("_key")).agg(
+        ((F.count(F.lit(1)) == 1) & F.col("_key").isNotNull()).alias("valid"),
+        F.sum("lines").alias("lines"))
+    stored = tickets.groupBy(norm("ticket_no").alias("_key")).agg(F.count(F.lit(1)).alias("stored"))
+    j = stored.join(listings, "_key", "full")
+    valid = F.coalesce(F.col("valid"), F.lit(False))
+    listed = F.col("lines").isNotNull()
+    return j.agg(
+        F.count_if(valid).alias("rows_loaded"),
+        F.count_if(valid & F.col("stored").isNull()).alias("new_tickets"),
+        F.coalesce(F.sum(F.when(valid, F.col("stored"))), F.lit(0)).cast("long").alias("refreshed_tickets"),
+        F.coalesce(F.sum(F.when(~listed, F.col("stored"))), F.lit(0)).cast("long").alias("closed_tickets"),
+        F.coalesce(F.sum(F.when(listed & ~valid, F.col("lines"))), F.lit(0)).cast("long").alias("quarantined_lines"))
 
 
 def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,6 +490,18 @@ FROM f JOIN x USING (export_day) LEFT JOIN nw ON nw.idx = x.idx LEFT JOIN dr ON
 """
 
 
+def owner_workload_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tickets per export day and owner, with the owners stored for their keys
+    ('' when unknown), to follow how each owner's share of the backlog moves."""
+    lines = read_export_lines(spark, data_dir).where(F.col("ticket_no").isNotNull())
+    keys = lines.select("export_day", F.col("ticket_no").alias("_key")).distinct()
+    owners = owners_by_key(read_tickets(spark, data_dir)) \
+        .select("_key", F.coalesce(norm("owner"), F.lit("")).alias("owner"))
+    return (keys.join(owners, "_key", "left")
+            .groupBy("export_day", F.coalesce("owner", F.lit("")).alias("owner"))
+            .agg(F.count(F.lit(1)).alias("open_tickets")))
+
+
 # ---------------------------------------------------------------- writing syncs
 
 def write_sync(tickets: DataFrame, snapshot: DataFrame, target: str) -> dict:
@@ -527,3 +544,11 @@ def replay_into(spark: SparkSession, tickets: DataFrame, lines: DataFrame, state
     state.commit(apply_exports(current, pending).select(*TICKET_COLUMNS), nxt,
                  {"last_export_day": newest.isoformat()})
     return state.read(nxt)
+
+OWNER_WORKLOAD_BY_EXPORT_SQL = f"""
+WITH l AS ({EXPORT_LINES_SQL}),
+k AS (SELECT DISTINCT export_day, ticket_no FROM l WHERE ticket_no IS NOT NULL),
+o AS (SELECT {_D_NORM_STORED} AS k, arg_min(owner, id) AS owner FROM tickets GROUP BY 1)
+SELECT export_day, coalesce(upper({_d_strip('o.owner')}), '') AS owner, count(*) AS open_tickets
+FROM k LEFT JOIN o ON k.ticket_no = o.k GROUP BY ALL
+"""

@@ -356,6 +356,17 @@ def filter_failures(spark: SparkSession, data_dir: str,
     return f.select("month_name", "month_num", "area", "site", "failure_type", "repair_min")
 
 
+def site_failure_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canteens ranked by failures, with each one's share and the cumulative share of all
+    failures, to pick the few sites that hold most of the work."""
+    g = read_failures(spark, data_dir).groupBy("site").agg(F.count(F.lit(1)).alias("failures"))
+    total = g.agg(F.sum("failures")).scalar()
+    r = ranked(g, [F.desc("failures"), F.asc("site")])
+    running = F.sum("failures").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
+    return r.select("site", "failures", "rank", (F.col("failures") / total).alias("share"),
+                    (running / total).alias("cumulative_share"))
+
+
 def approx_repair_quantiles_by_site(spark: SparkSession, data_dir: str,
                                     accuracy: int = 10000) -> DataFrame:
     """Estimated p50, p90 and p99 of repair minutes per canteen.
@@ -527,3 +538,10 @@ SELECT failures, mttr_min, mtbf_min, work_orders,
        (SELECT month_name FROM r ORDER BY mtbf_min ASC, month_num LIMIT 1) AS lowest_mtbf_month
 FROM k, th WHERE failures > 0
 """
+
+SITE_FAILURE_PARETO_SQL = f"""
+SELECT site, count(*) AS failures, CAST(row_number() OVER (ORDER BY count(*) DESC, site) AS INTEGER) AS rank,
+       count(*) / sum(count(*)) OVER () AS share,
+       sum(count(*)) OVER (ORDER BY count(*) DESC, site ROWS UNBOUNDED PRECEDING) / sum(count(*)) OVER () AS cumulative_share
+FROM ({FAILURES_SQL}) GROUP BY site
+"""
