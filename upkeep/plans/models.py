@@ -35,7 +35,7 @@ def fit_repair_time(failures: DataFrame, reg: float = 0.05, upper_quantile: floa
     """
     f = failures.withColumn("month_key", F.coalesce(F.col("month_num").cast("string"), F.lit("NA")))
     cap = f.agg(F.percentile_approx("repair_min", upper_quantile, 10000)).collect()[0][0]
-    train = f.where(F.col("repair_min").between(0, cap)).withColumn("label", F.log1p("repair_min"))
+    train = f.where(F.col("repair_min").between(0, cap)).withColumn("label", F.log1p("repair_min")).persist()
     stages = [StringIndexer(inputCols=FACTORS, outputCols=[f"{c}_ix" for c in FACTORS], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in FACTORS], outputCols=[f"{c}_vec" for c in FACTORS],
                             handleInvalid="keep"),
@@ -43,6 +43,7 @@ def fit_repair_time(failures: DataFrame, reg: float = 0.05, upper_quantile: floa
               LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False)]
     model = Pipeline(stages=stages).fit(train)
     spread = (model.transform(train).agg(F.stddev(F.col("label") - F.col("prediction"))).collect()[0][0]) or 0.0
+    train.unpersist()
     return model, float(spread)
 
 
@@ -114,7 +115,10 @@ def fit_categories(labelled: DataFrame, vocabulary: int = 1 << 16, min_docs: int
               CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=min_docs),
               StringIndexer(inputCol="category", outputCol="label"),
               NaiveBayes(smoothing=1.0, modelType="multinomial")]
+    # The fit reads the texts once per stage; keep them for its duration only.
+    labelled = labelled.persist()
     model = Pipeline(stages=stages).fit(labelled)
+    labelled.unpersist()
     return model
 
 

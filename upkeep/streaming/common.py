@@ -23,3 +23,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     so the next run starts after the last file processed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def run_all_available(writers: list[tuple[DataStreamWriter, str]]) -> None:
+    """Like ``run_available`` for several streams, which run side by side."""
+    queries = [w.option("checkpointLocation", cp).trigger(availableNow=True).start() for w, cp in writers]
+    for q in queries:
+        q.awaitTermination()

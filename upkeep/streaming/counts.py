@@ -16,7 +16,7 @@ from upkeep.plans.history import clean_history, is_closed
 from upkeep.plans.work_orders import prepare_work_orders, with_file_period
 from upkeep.sources.tables import new_run_dir
 from upkeep.sources.versions import VersionedTable
-from upkeep.streaming.common import run_available, stream_files
+from upkeep.streaming.common import run_all_available, run_available, stream_files
 
 PERIOD = ["file_year", "month_name", "area"]
 
@@ -39,13 +39,13 @@ def keep_work_order_counts(spark: SparkSession, source_dir: str, run_dir: str,
     lines = lines.select(*PERIOD, strip("wonum").alias("wonum"))
     orders = VersionedTable(spark, f"{run_dir}/orders")
     distinct = VersionedTable(spark, f"{run_dir}/distinct_orders")
-    run_available(lines.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("orders"))
-                  .writeStream.outputMode("complete").foreachBatch(_publish(orders)),
-                  f"{run_dir}/checkpoint/orders")
-    run_available(lines.where(F.col("wonum").isNotNull()).dropDuplicates([*PERIOD, "wonum"])
-                  .groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("distinct_orders"))
-                  .writeStream.outputMode("complete").foreachBatch(_publish(distinct)),
-                  f"{run_dir}/checkpoint/distinct_orders")
+    run_all_available([
+        (lines.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("orders"))
+         .writeStream.outputMode("complete").foreachBatch(_publish(orders)), f"{run_dir}/checkpoint/orders"),
+        (lines.where(F.col("wonum").isNotNull()).dropDuplicates([*PERIOD, "wonum"])
+         .groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("distinct_orders"))
+         .writeStream.outputMode("complete").foreachBatch(_publish(distinct)), f"{run_dir}/checkpoint/distinct_orders"),
+    ])
     o = orders.read()
     d = distinct.read()
     return (o.join(d, [o[c].eqNullSafe(d[c]) for c in PERIOD], "left")
