@@ -7,7 +7,7 @@ import pytest
 from upkeep.plans import exports, tickets
 
 
-def sequential_replay(stored_rows, lines):
+def sequential_replay(stored_rows, lines, clear_on_reopen=False):
     """Apply the sync rules export by export, as a person would, on plain rows."""
     state = [dict(r) for r in stored_rows]
     next_id = max([r["id"] for r in state], default=0)
@@ -29,6 +29,8 @@ def sequential_replay(stored_rows, lines):
                 r["part"], r["quantity"], r["opened_on"] = valid[k]
                 r["status"] = "PENDIENTE"
                 r["owner"] = r["owner"] if r["owner"] is not None else ""
+                if clear_on_reopen:
+                    r["closed_on"] = None
         for k in sorted(valid):
             if k in seen:
                 continue
@@ -43,13 +45,14 @@ def _strip_unicode(s):
     return s.strip() if s is not None else None
 
 
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_replay_equals_sequential_syncs(spark, request, which):
+@pytest.mark.parametrize("which,clear", [("sf_dir", False), ("odd_dir", False), ("odd_dir", True)])
+def test_replay_equals_sequential_syncs(spark, request, which, clear):
     data_dir = request.getfixturevalue(which)
     stored = [r.asDict() for r in tickets.read_tickets(spark, data_dir).collect()]
     lines = [r.asDict() for r in exports.read_export_lines(spark, data_dir).collect()]
-    expected = sequential_replay(stored, lines)
-    got = [r.asDict() for r in exports.replay_ticket_exports(spark, data_dir).collect()]
+    expected = sequential_replay(stored, lines, clear)
+    got = [r.asDict() for r in exports.apply_exports(tickets.read_tickets(spark, data_dir),
+                                                     exports.read_export_lines(spark, data_dir), clear).collect()]
     cols = ["ticket_no", "part", "quantity", "opened_on", "closed_on", "status", "owner"]
     # Ids of inserted tickets are any unused ids; compare stored ids and the rest by key.
     exp = sorted(tuple(r[c] for c in cols) for r in expected)

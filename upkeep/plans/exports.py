@@ -112,12 +112,13 @@ def key_history(lines: DataFrame, days: Column) -> DataFrame:
             .withColumn("_listed", F.lit(True)).drop("_run"))
 
 
-def apply_exports(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+def apply_exports(tickets: DataFrame, lines: DataFrame, clear_on_reopen: bool = False) -> DataFrame:
     """Stored tickets after syncing every export of ``lines`` in day order.
 
     Equivalent to running one sync per export, each starting from the previous result,
     with the export's day as as_of. Stored rows keep id and raw ticket_no; new keys get
-    unused ids after the largest stored one.
+    unused ids after the largest stored one. A listed ticket keeps its close date unless
+    ``clear_on_reopen`` is set, in which case a ticket open after the last export has none.
     """
     days = export_days(lines)
     n = F.size(days)
@@ -134,7 +135,10 @@ def apply_exports(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     stored_out = s.select(
         "id", "ticket_no",
         *[F.when(v.isNotNull(), F.col(f"last_content.{c}")).otherwise(F.col(c)).alias(c) for c in CONTENT],
-        F.when(a.isNotNull(), F.element_at(days, a)).otherwise(F.col("closed_on")).alias("closed_on"),
+        F.when(closed_last, F.element_at(days, a))
+         .when(refreshed_last & F.lit(clear_on_reopen), F.lit(None).cast("date"))
+         .when(a.isNotNull(), F.element_at(days, a))
+         .otherwise(F.col("closed_on")).alias("closed_on"),
         F.when(closed_last, F.lit(TICKET_CLOSED)).when(refreshed_last, F.lit(TICKET_OPEN))
          .otherwise(F.col("status")).alias("status"),
         F.when(v.isNotNull(), F.coalesce(F.col("owner"), F.lit(""))).otherwise(F.col("owner")).alias("owner"))
@@ -147,7 +151,8 @@ def apply_exports(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     new = new.select(
         F.col("_key").alias("ticket_no"), "first_valid",
         *[F.col(f"last_content.{c}").alias(c) for c in CONTENT],
-        F.when(absent_new.isNotNull(), F.element_at(days, absent_new)).alias("closed_on"),
+        F.when(absent_new.isNotNull() & ~((absent_new < F.col("last_valid")) & F.lit(clear_on_reopen)),
+               F.element_at(days, absent_new)).alias("closed_on"),
         F.when(absent_new > F.col("last_valid"), F.lit(TICKET_CLOSED))
          .otherwise(F.lit(TICKET_OPEN)).alias("status"),
         F.lit("").alias("owner"))
@@ -164,9 +169,9 @@ def with_new_ids(new: DataFrame, tickets: DataFrame, order: list[Column]) -> Dat
 
 # ---------------------------------------------------------------- one sync
 
-def sync(tickets: DataFrame, snapshot: DataFrame) -> DataFrame:
+def sync(tickets: DataFrame, snapshot: DataFrame, clear_on_reopen: bool = False) -> DataFrame:
     """Reconcile one export (lines of a single day, which is as_of) with the tickets."""
-    return apply_exports(tickets, snapshot)
+    return apply_exports(tickets, snapshot, clear_on_reopen)
 
 
 def sync_ticket_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
