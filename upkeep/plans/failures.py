@@ -315,16 +315,20 @@ def failure_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_values(failures: DataFrame) -> DataFrame:
-    months = (failures.where(F.col("month_num").isNotNull())
-              .groupBy("month_num").agg(F.lit("month").alias("dimension"))
-              .select("dimension", month_name("month_num").alias("value"),
-                      F.col("month_num").alias("sort_key")))
-    others = [failures.select(F.lit(d).alias("dimension"), F.col(d).alias("value")).distinct()
-              .select("dimension", "value", F.lit(None).cast("int").alias("sort_key"))
-              for d in ("area", "site")]
-    allv = months.unionByName(others[0]).unionByName(others[1])
+    """Distinct months (known ones, in calendar order), areas and sites, numbered within
+    each dimension. One aggregation with grouping sets reads the log once."""
+    g = (failures.groupingSets([["month_num"], ["area"], ["site"]], "month_num", "area", "site")
+         .agg(F.grouping_id().alias("_set")))
+    # grouping_id bits follow month_num, area, site: 0b011 keeps month_num, 0b101 area, 0b110 site.
+    dim = (F.when(F.col("_set") == 0b011, F.lit("month"))
+           .when(F.col("_set") == 0b101, F.lit("area")).otherwise(F.lit("site")))
+    value = (F.when(F.col("_set") == 0b011, month_name("month_num"))
+             .when(F.col("_set") == 0b101, F.col("area")).otherwise(F.col("site")))
+    rows = (g.where((F.col("_set") != 0b011) | F.col("month_num").isNotNull())
+            .select(dim.alias("dimension"), value.alias("value"),
+                    F.when(F.col("_set") == 0b011, F.col("month_num")).alias("sort_key")))
     w = Window.partitionBy("dimension").orderBy("sort_key", "value")
-    return allv.select("dimension", "value", F.row_number().over(w).cast("int").alias("position"))
+    return rows.select("dimension", "value", F.row_number().over(w).cast("int").alias("position"))
 
 
 def failure_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
