@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from upkeep.functions.rules import DEFAULT_CATEGORY

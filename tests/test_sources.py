@@ -5,7 +5,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from upkeep.operators.updates import upsert
 from upkeep.plans import history, tickets, work_orders

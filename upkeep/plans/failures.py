@@ -18,7 +18,7 @@ from upkeep.functions.metrics import (rate_higher_is_worse, rate_lower_is_worse,
 from upkeep.functions.months import hours_in_month, month_name, month_number
 from upkeep.functions.parse import PLAIN_NUMBER, plain_number
 from upkeep.functions.rules import ALL_VALUES
-from upkeep.functions.text import norm, norm_or, strip
+from upkeep.functions.text import norm_or, strip
 from upkeep.operators.ranking import ranked
 from upkeep.plans.fragments import D_MONTHS, FAILURES_SQL, FILTER_WORK_ORDERS_SQL, _d_norm, _d_strip
 from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
@@ -387,7 +387,7 @@ def approx_repair_quantiles_by_site(spark: SparkSession, data_dir: str,
 
 
 # ---------------------------------------------------------------- DuckDB statements
-# Reference SQL over the raw tables registered as views, used by the tests.
+# DuckDB statements over the raw tables registered as views, used by the tests.
 
 MONTH_GROUPS_SQL = f"""
 SELECT month_num, count(*) AS n, coalesce(sum(repair_min), 0.0) AS t,

@@ -1,4 +1,4 @@
-"""DuckDB fragments shared by the reference statements of several jobs.
+"""DuckDB fragments shared by the DuckDB statements of several jobs.
 
 They restate, in DuckDB, how raw failure and work-order rows are cleaned, so that each
 job's statement can start from the same typed rows.
