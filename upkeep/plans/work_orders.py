@@ -15,7 +15,8 @@ from upkeep.functions.parse import parse_timestamp
 from upkeep.functions.text import strip
 from upkeep.operators.ranking import ranked
 from upkeep.plans.fragments import FILTER_WORK_ORDERS_SQL, WORK_ORDERS_SQL
-from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
+from upkeep.sources.tables import (normalize_headers, read_table, replace_table, require_columns,
+                                   with_optional_columns)
 
 BASE_COLUMNS = ["source_file", "month_name", "wonum", "location_code", "area", "scheduled_finish"]
 LINE_COLUMNS = ["wonum", "location_code", "scheduled_finish", "description", "status", "worktype"]
@@ -46,6 +47,12 @@ def ingest_work_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_work_orders(spark, data_dir)
 
 
+def store_work_orders(work_orders: DataFrame, target: str) -> int:
+    """Write the ingested work-order lines, partitioned by file year, in one job; returns
+    the rows written."""
+    return replace_table(with_file_period(work_orders), target, partition_by=["file_year"])
+
+
 def area_counts(work_orders: DataFrame) -> DataFrame:
     return work_orders.groupBy("area").agg(F.count(F.lit(1)).alias("orders"))
 
