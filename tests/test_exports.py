@@ -7,7 +7,7 @@ import pytest
 from upkeep.plans import exports, tickets
 
 
-def sequential_replay(stored_rows, lines, clear_on_reopen=False):
+def sequential_replay(stored_rows, lines, clear_on_reopen=False, keep_close_dates=False):
     """Apply the sync rules export by export, as a person would, on plain rows."""
     state = [dict(r) for r in stored_rows]
     next_id = max([r["id"] for r in state], default=0)
@@ -24,7 +24,9 @@ def sequential_replay(stored_rows, lines, clear_on_reopen=False):
             k = r["ticket_no"].strip().upper()
             seen.add(k)
             if k not in snap:
-                r["status"], r["closed_on"] = "REALIZADO", day
+                already = r["status"] is not None and r["status"].upper() == "REALIZADO"
+                if not (keep_close_dates and already):
+                    r["status"], r["closed_on"] = "REALIZADO", day
             elif k in valid:
                 r["part"], r["quantity"], r["opened_on"] = valid[k]
                 r["status"] = "PENDIENTE"
@@ -45,14 +47,17 @@ def _strip_unicode(s):
     return s.strip() if s is not None else None
 
 
-@pytest.mark.parametrize("which,clear", [("sf_dir", False), ("odd_dir", False), ("odd_dir", True)])
-def test_replay_equals_sequential_syncs(spark, request, which, clear):
+@pytest.mark.parametrize("which,clear,keep", [("sf_dir", False, False), ("odd_dir", False, False),
+                                              ("odd_dir", True, False), ("sf_dir", False, True),
+                                              ("odd_dir", True, True)])
+def test_replay_equals_sequential_syncs(spark, request, which, clear, keep):
     data_dir = request.getfixturevalue(which)
     stored = [r.asDict() for r in tickets.read_tickets(spark, data_dir).collect()]
     lines = [r.asDict() for r in exports.read_export_lines(spark, data_dir).collect()]
-    expected = sequential_replay(stored, lines, clear)
+    expected = sequential_replay(stored, lines, clear, keep)
     got = [r.asDict() for r in exports.apply_exports(tickets.read_tickets(spark, data_dir),
-                                                     exports.read_export_lines(spark, data_dir), clear).collect()]
+                                                     exports.read_export_lines(spark, data_dir),
+                                                     clear, keep).collect()]
     cols = ["ticket_no", "part", "quantity", "opened_on", "closed_on", "status", "owner"]
     # Ids of inserted tickets are any unused ids; compare stored ids and the rest by key.
     exp = sorted(tuple(r[c] for c in cols) for r in expected)

@@ -95,30 +95,55 @@ def export_days(lines: DataFrame) -> Column:
 
 
 def key_history(lines: DataFrame, days: Column) -> DataFrame:
-    """Per listed key: first and last valid export, content of the last valid one, and
-    the last export (index into ``days``) that did not list the key, if any."""
+    """Per listed key, with exports numbered 1..n by day (indices into ``days``):
+
+    * first_valid, last_valid: first and last export listing the key validly, and
+      last_content, the content of the last valid listing;
+    * last_absent: the last export not listing the key, found from the run of
+      consecutive listings that ends at the latest export;
+    * valid_before_absent and first_absent_after_it: the last valid listing before
+      last_absent and the first export after it that does not list the key;
+      first_absent: the first export not listing the key at all.
+
+    Listings of one key are at most one per export, so the windows over a key are bounded.
+    """
     n = F.size(days)
+    idx = F.col("idx")
+    by_key = Window.partitionBy("ticket_no")
     listed = key_listings(lines).withColumn("idx", F.array_position(days, F.col("export_day")).cast("int"))
-    # Listings of one key are at most one per export, so this window is bounded.
-    rd = F.row_number().over(Window.partitionBy("ticket_no").orderBy(F.desc("idx")))
-    listed = listed.withColumn("_in_last_run", F.col("idx") + rd == n + 1)
+    listed = (listed
+              .withColumn("_in_last_run", idx + F.row_number().over(by_key.orderBy(F.desc("idx"))) == n + 1)
+              .withColumn("_island", idx - F.row_number().over(by_key.orderBy("idx"))))
+    listed = (listed
+              .withColumn("_island_end", F.max("idx").over(Window.partitionBy("ticket_no", "_island")))
+              .withColumn("_absent", n - F.count_if("_in_last_run").over(by_key)))
+    absent = F.when(F.col("_absent") >= 1, F.col("_absent"))
+    valid = F.col("valid")
+    before_absent = F.when(valid & (idx < absent), idx)
     per_key = listed.groupBy(F.col("ticket_no").alias("_key")).agg(
-        F.min(F.when(F.col("valid"), F.col("idx"))).alias("first_valid"),
-        F.max(F.when(F.col("valid"), F.col("idx"))).alias("last_valid"),
-        F.max_by("content", F.when(F.col("valid"), F.col("idx"))).alias("last_content"),
-        F.count_if("_in_last_run").alias("_run"))
-    absent = n - F.col("_run")
-    return (per_key.withColumn("last_absent", F.when(absent >= 1, absent).cast("int"))
-            .withColumn("_listed", F.lit(True)).drop("_run"))
-
-
-def apply_exports(tickets: DataFrame, lines: DataFrame, clear_on_reopen: bool = False) -> DataFrame:
+        F.min(F.when(valid, idx)).alias("first_valid"),
+        F.max(F.when(valid, idx)).alias("last_valid"),
+        F.max_by("content", F.when(valid, idx)).alias("last_content"),
+        F.max(absent).cast("int").alias("last_absent"),
+        F.max(before_absent).alias("valid_before_absent"),
+        (F.max_by("_island_end", before_absent) + 1).alias("first_absent_after_it"),
+        F.coalesce(F.max(F.when(idx == 1, F.col("_island_end"))) + 1, F.lit(1)).alias("first_absent"))
+    return per_key.withColumn("_listed", F.lit(True))
+
+
+def apply_exports(tickets: DataFrame, lines: DataFrame, clear_on_reopen: bool = False,
+                  keep_close_dates: bool = False) -> DataFrame:
     """Stored tickets after syncing every export of ``lines`` in day order.
 
     Equivalent to running one sync per export, each starting from the previous result,
     with the export's day as as_of. Stored rows keep id and raw ticket_no; new keys get
-    unused ids after the largest stored one. A listed ticket keeps its close date unless
-    ``clear_on_reopen`` is set, in which case a ticket open after the last export has none.
+    unused ids after the largest stored one.
+
+    By default every absence closes the ticket again with that day, and a listed ticket
+    keeps its close date. ``keep_close_dates`` leaves tickets that are already closed
+    untouched, so a ticket's close date is the first absence after it was last open;
+    ``clear_on_reopen`` removes the close date of a ticket that is open after the last
+    export.
     """
     days = export_days(lines)
     n = F.size(days)
@@ -127,19 +152,32 @@ def apply_exports(tickets: DataFrame, lines: DataFrame, clear_on_reopen: bool =
 
     s = stored.join(hist, "_key", "left")
     # A stored key no export listed is absent from every export, the last one included.
-    absent = F.when(F.col("_listed").isNull(), F.when(n >= 1, n)).otherwise(F.col("last_absent"))
+    never_listed = F.col("_listed").isNull()
+    absent = F.when(never_listed, F.when(n >= 1, n)).otherwise(F.col("last_absent"))
     s = s.withColumn("_absent", absent.cast("int"))
     a, v = F.col("_absent"), F.col("last_valid")
     closed_last = a.isNotNull() & (v.isNull() | (a > v))
     refreshed_last = v.isNotNull() & (a.isNull() | (v > a))
+    if keep_close_dates:
+        # Absences only write while the ticket is open: at the start when stored open,
+        # and after each valid listing. The last write follows the last such point
+        # before the last absence.
+        was_open = ~F.upper(F.col("status")).eqNullSafe(TICKET_CLOSED)
+        vb = F.col("valid_before_absent")
+        writes = a.isNotNull() & (vb.isNotNull() | was_open)
+        written = F.when(vb.isNotNull(), F.col("first_absent_after_it")) \
+            .otherwise(F.when(never_listed, F.lit(1)).otherwise(F.col("first_absent")))
+        close_day = F.when(writes, F.element_at(days, written)).otherwise(F.col("closed_on"))
+        closed_status = F.when(writes, F.lit(TICKET_CLOSED)).otherwise(F.col("status"))
+    else:
+        close_day = F.when(a.isNotNull(), F.element_at(days, a)).otherwise(F.col("closed_on"))
+        closed_status = F.lit(TICKET_CLOSED)
     stored_out = s.select(
         "id", "ticket_no",
         *[F.when(v.isNotNull(), F.col(f"last_content.{c}")).otherwise(F.col(c)).alias(c) for c in CONTENT],
-        F.when(closed_last, F.element_at(days, a))
-         .when(refreshed_last & F.lit(clear_on_reopen), F.lit(None).cast("date"))
-         .when(a.isNotNull(), F.element_at(days, a))
-         .otherwise(F.col("closed_on")).alias("closed_on"),
-        F.when(closed_last, F.lit(TICKET_CLOSED)).when(refreshed_last, F.lit(TICKET_OPEN))
+        F.when(refreshed_last & F.lit(clear_on_reopen), F.lit(None).cast("date"))
+         .otherwise(close_day).alias("closed_on"),
+        F.when(closed_last, closed_status).when(refreshed_last, F.lit(TICKET_OPEN))
          .otherwise(F.col("status")).alias("status"),
         F.when(v.isNotNull(), F.coalesce(F.col("owner"), F.lit(""))).otherwise(F.col("owner")).alias("owner"))
 
@@ -148,11 +186,13 @@ def apply_exports(tickets: DataFrame, lines: DataFrame, clear_on_reopen: bool =
     new = (hist.where(F.col("first_valid").isNotNull())
            .join(stored.select("_key"), "_key", "left_anti"))
     absent_new = F.when(F.col("last_absent") > F.col("first_valid"), F.col("last_absent"))
+    written_new = F.col("first_absent_after_it") if keep_close_dates else absent_new
+    reopened = absent_new < F.col("last_valid")
     new = new.select(
         F.col("_key").alias("ticket_no"), "first_valid",
         *[F.col(f"last_content.{c}").alias(c) for c in CONTENT],
-        F.when(absent_new.isNotNull() & ~((absent_new < F.col("last_valid")) & F.lit(clear_on_reopen)),
-               F.element_at(days, absent_new)).alias("closed_on"),
+        F.when(absent_new.isNotNull() & ~(reopened & F.lit(clear_on_reopen)),
+               F.element_at(days, written_new)).alias("closed_on"),
         F.when(absent_new > F.col("last_valid"), F.lit(TICKET_CLOSED))
          .otherwise(F.lit(TICKET_OPEN)).alias("status"),
         F.lit("").alias("owner"))
@@ -169,9 +209,10 @@ def with_new_ids(new: DataFrame, tickets: DataFrame, order: list[Column]) -> Dat
 
 # ---------------------------------------------------------------- one sync
 
-def sync(tickets: DataFrame, snapshot: DataFrame, clear_on_reopen: bool = False) -> DataFrame:
+def sync(tickets: DataFrame, snapshot: DataFrame, clear_on_reopen: bool = False,
+         keep_close_dates: bool = False) -> DataFrame:
     """Reconcile one export (lines of a single day, which is as_of) with the tickets."""
-    return apply_exports(tickets, snapshot, clear_on_reopen)
+    return apply_exports(tickets, snapshot, clear_on_reopen, keep_close_dates)
 
 
 def sync_ticket_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
