@@ -131,3 +131,10 @@ def test_write_sync_reports_and_writes_once(spark, sf_dir, tmp_path):
     assert written.count() == stored.count() + report["new_tickets"]
     with pytest.raises(Exception):
         exports.write_sync(stored, snap, target)
+
+
+def test_empty_snapshot_changes_nothing(spark, sf_dir):
+    stored = tickets.read_tickets(spark, sf_dir)
+    empty = exports.read_export_lines(spark, sf_dir).limit(0)
+    assert sorted(tuple(r) for r in exports.sync(stored, empty).collect()) == \
+        sorted(tuple(r) for r in stored.collect())

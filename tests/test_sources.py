@@ -166,3 +166,11 @@ def test_versioned_table_keeps_last_commit(spark, tmp_path):
     t.commit(spark.range(5), 1, {"note": "second"})
     v, meta = t.latest()
     assert v == 1 and meta["note"] == "second" and t.read().count() == 5
+
+
+def test_empty_workbook_folder_gives_an_empty_typed_table(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    raw = read_workbook_folder(spark, str(tmp_path / "empty"))
+    wo = work_orders.prepare_work_orders(raw)
+    assert wo.count() == 0
+    assert wo.columns[:6] == ["source_file", "month_name", "wonum", "location_code", "area", "scheduled_finish"]
