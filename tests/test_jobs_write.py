@@ -4,16 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from upkeep.plans import failures, tickets, work_orders
-from upkeep.sources.tables import read_table
+from upkeep.sources.tables import read_current, read_table
 
 
 def test_failure_log_stores_rejects_apart(spark, odd_dir, tmp_path):
     raw = read_table(spark, odd_dir, "failure_log")
     clean, rejects = str(tmp_path / "clean"), str(tmp_path / "rejects")
-    failures.store_failure_log(raw, clean, rejects)
-    assert spark.read.parquet(clean).count() == raw.count()
-    assert spark.read.parquet(rejects).count() == failures.failure_log_rejects(spark, odd_dir).count()
-    reasons = {r[0] for r in spark.read.parquet(rejects).select("reason").distinct().collect()}
+    n_clean, n_rejects = failures.store_failure_log(raw, clean, rejects)
+    assert read_current(spark, clean).count() == raw.count() == n_clean
+    assert read_current(spark, rejects).count() == failures.failure_log_rejects(spark, odd_dir).count() == n_rejects
+    reasons = {r[0] for r in read_current(spark, rejects).select("reason").distinct().collect()}
     assert reasons <= {"unknown_month", "missing_repair_time", "unreadable_repair_time", "negative_repair_time"}
 
 
@@ -39,6 +39,6 @@ def test_work_orders_store_by_file_year(spark, sf_dir, tmp_path):
     wo = work_orders.read_work_orders(spark, sf_dir)
     target = str(tmp_path / "wo")
     assert work_orders.store_work_orders(wo, target) == wo.count()
-    stored = spark.read.parquet(target)
+    stored = read_current(spark, target)
     assert stored.where(F.col("file_year") == 2024).count() == \
         work_orders.with_file_period(wo).where(F.col("file_year") == 2024).count()

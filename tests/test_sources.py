@@ -130,7 +130,9 @@ def test_history_load_replaces_the_table(spark, sf_dir, tmp_path):
     assert history.replace_history(half, target) == 10
     stored = history.read_stored_history(spark, target)
     assert stored.count() == 10
-    assert any(name.startswith("year=") for name in os.listdir(target))
+    versions = [d for d in os.listdir(target) if d.startswith("v=")]
+    assert len(versions) == 2
+    assert all(any(n.startswith("year=") for n in os.listdir(os.path.join(target, v))) for v in versions)
 
 
 def test_history_requires_all_columns(spark):

@@ -21,7 +21,8 @@ from upkeep.functions.rules import ALL_VALUES
 from upkeep.functions.text import norm_or, strip
 from upkeep.operators.ranking import ranked
 from upkeep.plans.fragments import D_MONTHS, FAILURES_SQL, FILTER_WORK_ORDERS_SQL, _d_norm, _d_strip
-from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
+from upkeep.sources.tables import (normalize_headers, read_table, replace_table, require_columns,
+                                   with_optional_columns)
 
 TEXT_COLUMNS = ["month_name", "area", "site", "failure_type", "description", "owner", "technician"]
 REQUIRED_COLUMNS = ["site"]
@@ -74,10 +75,11 @@ def failure_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_reasons(read_table(spark, data_dir, "failure_log"))
 
 
-def store_failure_log(raw: DataFrame, clean_path: str, rejects_path: str) -> None:
-    """Write the typed failure table and, apart from it, the rejected rows."""
-    clean_failures(raw).write.mode("overwrite").parquet(clean_path)
-    reject_reasons(raw).write.mode("overwrite").parquet(rejects_path)
+def store_failure_log(raw: DataFrame, clean_path: str, rejects_path: str) -> tuple[int, int]:
+    """Write the typed failure table and, apart from it, the rejected rows; returns the
+    rows of each. Both are versioned tables (see ``replace_table``)."""
+    return (replace_table(clean_failures(raw), clean_path),
+            replace_table(reject_reasons(raw), rejects_path))
 
 
 # ---------------------------------------------------------------- monthly figures

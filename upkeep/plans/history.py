@@ -17,7 +17,7 @@ from upkeep.functions.parse import extract_date
 from upkeep.functions.rules import HISTORY_CLOSED, NO_LOCATION
 from upkeep.functions.text import norm, strip
 from upkeep.operators.ranking import scan_range, top_k, within_group_rank
-from upkeep.sources.tables import normalize_headers, read_table, replace_table, require_columns
+from upkeep.sources.tables import normalize_headers, read_current, read_table, replace_table, require_columns
 
 HISTORY_COLUMNS = ["wonum", "status", "location", "adesc", "cdate", "description", "worktype",
                    "lead", "owner", "ldesc"]
@@ -48,15 +48,17 @@ def load_corrective_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_history(cleaned: DataFrame, target: str) -> int:
-    """Overwrite the stored history with ``cleaned``, partitioned by year, in one job.
+    """Replace the stored history with ``cleaned``, partitioned by year, in one job.
 
-    Returns the number of rows loaded, counted while writing.
+    After the load the table holds exactly these rows. Returns the number of rows
+    loaded, counted while writing.
     """
     return replace_table(cleaned, target, partition_by=["year"])
 
 
 def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS, "year", "month_num")
+    """The stored history; filters on year read only that year's files."""
+    return read_current(spark, path).select(*HISTORY_COLUMNS, "year", "month_num")
 
 
 # ---------------------------------------------------------------- counts and trends

@@ -26,20 +26,30 @@ def normalize_headers(df: DataFrame, case: str = "lower") -> DataFrame:
 
 
 def replace_table(df: DataFrame, target: str, partition_by=None) -> int:
-    """Overwrite the table at ``target`` with ``df`` in one job; return the rows written.
+    """Make ``df`` the content of the table at ``target`` and return the rows written.
 
-    The count is observed while writing, so the data is not read twice.
+    The rows are written in one job as a new version of a ``VersionedTable``; once it is
+    committed, readers of the table (``read_current``) see exactly these rows. Earlier
+    versions are left in place, unread. The count is observed while writing, so the
+    data is not read twice.
     """
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
+
+    from upkeep.sources.versions import VersionedTable
     obs = Observation("rows_written")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    table = VersionedTable(df.sparkSession, target)
+    table.commit(df.observe(obs, F.count(F.lit(1)).alias("rows")), table.next_version(),
+                 partition_by=partition_by)
     return int(obs.get["rows"])
 
 
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current content of a table written by ``replace_table``."""
+    from upkeep.sources.versions import VersionedTable
+    return VersionedTable(spark, target).read()
+
+
 def require_columns(df: DataFrame, names) -> DataFrame:
     """Fail, listing the columns present, when a required column is missing."""
     missing = [n for n in names if n not in df.columns]

@@ -1,15 +1,18 @@
-"""A table kept as numbered versions under one folder, each made current by a commit record.
-
-A version is written in one job to ``<root>/v=<n>``; the record ``<root>/_commits/n=<n>``
-written afterwards makes it current. Readers take the highest committed version, so a
-writer stopped between the two steps leaves the previous version current, and a retry
-of the same version overwrites the uncommitted files. Versions also cut the lineage of
-iterative jobs: each step starts from files, not from the plan of the step before.
+"""A table kept as versions under one folder, each made current by a commit record.
+
+A version is written in one job to a new folder ``<root>/v=<n>-<tag>``; a record written
+afterwards under ``<root>/_commits`` names that folder and makes it current. Readers take
+the highest committed version, so a writer stopped between the two steps leaves the
+previous version current, and a retry writes a new folder instead of touching the old
+one. Nothing is ever deleted: replacing a table means committing a new version. Versions
+also cut the lineage of iterative jobs: each step starts from files, not from the plan
+of the step before.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,29 +25,39 @@ class VersionedTable:
 
     def _commits(self) -> list[dict]:
         try:
-            rows = self.spark.read.json(f"{self.root}/_commits").collect()
+            rows = (self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
+                    .select("version", "folder", "meta").collect())
         except AnalysisException:
             return []
-        return [json.loads(r["meta"]) | {"version": int(r["version"])} for r in rows]
+        return [json.loads(r["meta"]) | {"version": int(r["version"]), "folder": r["folder"]} for r in rows]
 
     def latest(self) -> tuple[int | None, dict]:
         """Highest committed version and its metadata, or (None, {}) before the first."""
         commits = self._commits()
         if not commits:
             return None, {}
-        best = max(commits, key=lambda c: c["version"])
+        best = max(commits, key=lambda c: (c["version"], c["folder"]))
         return best["version"], best
 
     def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            version, _ = self.latest()
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/v={version}")
-
-    def commit(self, df: DataFrame, version: int, meta: dict | None = None) -> None:
-        """Write ``df`` as ``version`` in one job, then record the commit."""
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        commits = [c for c in self._commits() if version is None or c["version"] == version]
+        if not commits:
+            raise FileNotFoundError(f"no committed version {version} under {self.root}")
+        best = max(commits, key=lambda c: (c["version"], c["folder"]))
+        return self.spark.read.parquet(f"{self.root}/{best['folder']}")
+
+    def commit(self, df: DataFrame, version: int, meta: dict | None = None, partition_by=None) -> None:
+        """Write ``df`` as ``version`` in one job to a new folder, then record the commit."""
+        tag = uuid.uuid4().hex[:12]
+        folder = f"v={version}-{tag}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{folder}")
         record = self.spark.createDataFrame(
-            [(version, json.dumps(meta or {}, default=str))], "version long, meta string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/n={version}")
+            [(version, folder, json.dumps(meta or {}, default=str))], "version long, folder string, meta string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/c{version}-{tag}")
+
+    def next_version(self) -> int:
+        version, _ = self.latest()
+        return 0 if version is None else version + 1

@@ -36,8 +36,8 @@ def keep_tickets_synced(spark: SparkSession, tickets: DataFrame, source_dir: str
         lines = prepare_export_lines(batch)
         if last is not None:
             late = lines.where(F.col("export_day") <= F.lit(last).cast("date"))
-            late.select("export_file", "export_day").distinct().write.mode("overwrite") \
-                .parquet(f"{run_dir}/out_of_order/batch={batch_id}")
+            late.select("export_file", "export_day", F.lit(batch_id).alias("batch")).distinct() \
+                .write.mode("append").parquet(f"{run_dir}/out_of_order")
             lines = lines.where(F.col("export_day") > F.lit(last).cast("date"))
         newest = lines.agg(F.max("export_day")).collect()[0][0]
         if newest is None:
