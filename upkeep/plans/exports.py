@@ -27,6 +27,7 @@ from upkeep.functions.parse import day_from_filename, extract_date, extract_quan
 from upkeep.functions.rules import TICKET_CLOSED, TICKET_OPEN
 from upkeep.functions.text import norm, normalize_key
 from upkeep.operators.ranking import row_positions
+from upkeep.plans.fragments import D_SPACE, _d_strip
 from upkeep.plans.tickets import TICKET_COLUMNS, read_tickets
 from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
 
@@ -388,12 +389,7 @@ def export_backlog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements
 
-_D_SPACE = "[\\s\\v\\x{85}\\p{Z}]"
-_D_QTY = f"(?i)(pz|pieza|pzas){_D_SPACE}*[:=]?{_D_SPACE}*([0-9]+)"
-
-
-def _d_strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{_D_SPACE}+|{_D_SPACE}+$', '', 'g')"
+_D_QTY = f"(?i)(pz|pieza|pzas){D_SPACE}*[:=]?{D_SPACE}*([0-9]+)"
 
 
 _D_DATE = ("CAST(try_strptime(regexp_replace(regexp_extract(regexp_replace(rptdate, '[\\x{00A0}\\x{202F}]', ' ', 'g'), "

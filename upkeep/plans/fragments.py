@@ -8,8 +8,13 @@ from upkeep.functions.months import MONTHS
 from upkeep.functions.rules import AREA_RULES, DEFAULT_AREA
 
 
+# DuckDB's \s lacks U+000B and U+0085, and \p{Z} adds the Unicode spaces: together they
+# are the white space the library trims.
+D_SPACE = "[\\s\\v\\x{85}\\p{Z}]"
+
+
 def _d_strip(x: str) -> str:
-    return f"regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+    return f"regexp_replace({x}, '^{D_SPACE}+|{D_SPACE}+$', '', 'g')"
 
 
 def _d_norm(x: str) -> str:
@@ -41,9 +46,9 @@ def _d_area_case(x: str) -> str:
     return f"CASE {whens} ELSE '{DEFAULT_AREA}' END"
 
 
-_D_TS = ("CASE WHEN regexp_full_match(regexp_replace(scheduled_finish, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), "
+_D_TS = (f"CASE WHEN regexp_full_match({_d_strip('scheduled_finish')}, "
          "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') "
-         "THEN try_cast(regexp_replace(scheduled_finish, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS TIMESTAMP) END")
+         f"THEN try_cast({_d_strip('scheduled_finish')} AS TIMESTAMP) END")
 
 WORK_ORDERS_SQL = f"""
 SELECT source_file, {_d_month_case('source_file')} AS month_name, wonum, location_code,

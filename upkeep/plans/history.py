@@ -17,6 +17,7 @@ from upkeep.functions.parse import extract_date
 from upkeep.functions.rules import HISTORY_CLOSED, NO_LOCATION
 from upkeep.functions.text import norm, strip
 from upkeep.operators.ranking import scan_range, top_k, within_group_rank
+from upkeep.plans.fragments import _d_strip
 from upkeep.sources.tables import normalize_headers, read_current, read_table, replace_table, require_columns
 
 HISTORY_COLUMNS = ["wonum", "status", "location", "adesc", "cdate", "description", "worktype",
@@ -286,10 +287,6 @@ def history_analysis(spark: SparkSession, data_dir: str, year: int | None = None
 
 # ---------------------------------------------------------------- DuckDB statements
 
-def _d_strip(x: str) -> str:
-    return f"regexp_replace({x}, '^[\\s\\v\\x{{85}}\\p{{Z}}]+|[\\s\\v\\x{{85}}\\p{{Z}}]+$', '', 'g')"
-
-
 _D_PARSED = ("CAST(try_strptime(regexp_replace(regexp_extract(regexp_replace(cdate, '[\\x{00A0}\\x{202F}]', ' ', 'g'), "
              "'([A-Za-z]{3}\\s+[0-9]{1,2},\\s+[0-9]{4})', 1), '\\s+', ' ', 'g'), '%b %d, %Y') AS DATE)")
 

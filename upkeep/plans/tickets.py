@@ -18,6 +18,7 @@ from upkeep.functions.rules import OWNER_LABELS, TICKET_CLOSED, TICKET_OPEN
 from upkeep.functions.text import norm
 from upkeep.operators.ranking import row_positions
 from upkeep.operators.updates import flag_matching_keys, update_where
+from upkeep.plans.fragments import _d_strip
 from upkeep.sources.records import read_json_records, write_json_records
 from upkeep.sources.tables import new_run_dir, read_table
 
@@ -242,7 +243,7 @@ def export_tickets_json(spark: SparkSession, data_dir: str, out_dir: str | None
 _D_OPEN = "upper(status) IS DISTINCT FROM 'REALIZADO'"
 _D_DAYS = "CAST(date_diff('day', opened_on, coalesce(closed_on, DATE '2025-01-02')) AS INTEGER)"
 _D_BAND = "CASE WHEN d >= 30 THEN 'critical' WHEN d >= 15 THEN 'warning' ELSE 'recent' END"
-_D_NORM_KEY = "upper(regexp_replace(ticket_no, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))"
+_D_NORM_KEY = f"upper({_d_strip('ticket_no')})"
 _COLS = "id, ticket_no, part, quantity, opened_on, closed_on, status, owner"
 
 OPEN_TICKETS_SQL = f"SELECT {_COLS} FROM tickets WHERE {_D_OPEN}"
@@ -265,7 +266,7 @@ FROM (SELECT *, {_D_DAYS} AS d FROM tickets WHERE {_D_OPEN})
 """
 
 OWNER_BACKLOG_BY_BAND_SQL = f"""
-SELECT coalesce(upper(regexp_replace(owner, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '') AS owner,
+SELECT coalesce(upper({_d_strip('owner')}), '') AS owner,
        {_D_BAND} AS age_band, count(*) AS tickets, max(d) AS oldest_days
 FROM (SELECT *, {_D_DAYS} AS d FROM tickets WHERE {_D_OPEN}) GROUP BY 1, 2
 """
@@ -285,8 +286,7 @@ FROM tickets
 
 
 def _d_keyed(action: str) -> str:
-    return (f"SELECT DISTINCT upper(regexp_replace(ticket_no, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS k "
-            f"FROM ticket_edits WHERE action = '{action}'")
+    return f"SELECT DISTINCT {_D_NORM_KEY} AS k FROM ticket_edits WHERE action = '{action}'"
 
 
 CLOSE_TICKETS_SQL = f"""
@@ -305,7 +305,7 @@ FROM (SELECT *, {_D_NORM_KEY} IN ({_d_keyed('REOPEN')}) AS hit FROM tickets)
 
 _D_LATEST = """
 WITH e AS (
-  SELECT upper(regexp_replace(ticket_no, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS k, * EXCLUDE (ticket_no)
+  SELECT {norm_key} AS k, * EXCLUDE (ticket_no)
   FROM ticket_edits WHERE action IN ({actions})),
 a AS (
   SELECT k, owner AS new_owner FROM e WHERE action = 'ASSIGN'
@@ -313,7 +313,7 @@ a AS (
 s AS (
   SELECT k, action AS last_action, CAST(acted_at AS DATE) AS acted_on FROM e WHERE action IN ('CLOSE', 'REOPEN')
   QUALIFY row_number() OVER (PARTITION BY k ORDER BY acted_at DESC, edit_id DESC) = 1),
-t AS (SELECT *, upper(regexp_replace(ticket_no, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS k FROM tickets)
+t AS (SELECT *, {norm_key} AS k FROM tickets)
 SELECT t.id, t.ticket_no, t.part, t.quantity, t.opened_on,
        CASE s.last_action WHEN 'CLOSE' THEN s.acted_on WHEN 'REOPEN' THEN NULL ELSE t.closed_on END AS closed_on,
        CASE s.last_action WHEN 'CLOSE' THEN 'REALIZADO' WHEN 'REOPEN' THEN 'PENDIENTE' ELSE t.status END AS status,
@@ -321,6 +321,7 @@ SELECT t.id, t.ticket_no, t.part, t.quantity, t.opened_on,
 FROM t LEFT JOIN a ON t.k = a.k LEFT JOIN s ON t.k = s.k
 """
 
+_D_LATEST = _D_LATEST.replace("{norm_key}", _D_NORM_KEY)
 APPLY_TICKET_EDITS_SQL = _D_LATEST.replace("{actions}", "'ASSIGN', 'CLOSE', 'REOPEN'")
 ASSIGN_OWNERS_SQL = _D_LATEST.replace("{actions}", "'ASSIGN'")
 

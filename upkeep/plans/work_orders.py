@@ -14,7 +14,7 @@ from upkeep.functions.months import file_stem, month_from_stem, month_number, ye
 from upkeep.functions.parse import parse_timestamp
 from upkeep.functions.text import strip
 from upkeep.operators.ranking import ranked
-from upkeep.plans.fragments import FILTER_WORK_ORDERS_SQL, WORK_ORDERS_SQL
+from upkeep.plans.fragments import FILTER_WORK_ORDERS_SQL, WORK_ORDERS_SQL, _d_strip
 from upkeep.sources.tables import (normalize_headers, read_table, replace_table, require_columns,
                                    with_optional_columns)
 
@@ -189,7 +189,7 @@ FROM ({WORK_ORDERS_SQL}) GROUP BY area
 """
 
 _D_FILE_YEAR = "CAST(nullif(regexp_extract(source_file, '(20[0-9]{2})', 1), '') AS INTEGER)"
-_D_TRIM_WONUM = "regexp_replace(wonum, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')"
+_D_TRIM_WONUM = _d_strip("wonum")
 
 WORK_ORDERS_BY_AREA_MONTH_SQL = f"""
 SELECT {_D_FILE_YEAR} AS file_year, month_name, area, count(*) AS orders,
