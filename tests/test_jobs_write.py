@@ -18,6 +18,7 @@ def test_failure_log_stores_rejects_apart(spark, odd_dir, tmp_path):
 
 
 def test_failure_log_needs_a_site_column(spark):
+    # A failure row made up for the test, without its site column.
     raw = spark.createDataFrame([("ENERO", "COCINA")], "month_name string, area string")
     with pytest.raises(ValueError, match="month_name"):
         failures.clean_failures(raw)

@@ -18,6 +18,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+RECORD_SCHEMA = "version long, folder string, meta string"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -25,8 +28,8 @@ class VersionedTable:
 
     def _commits(self) -> list[dict]:
         try:
-            rows = (self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
-                    .select("version", "folder", "meta").collect())
+            rows = (self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_commits").collect())
         except AnalysisException:
             return []
         return [json.loads(r["meta"]) | {"version": int(r["version"]), "folder": r["folder"]} for r in rows]
@@ -55,7 +58,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{folder}")
         record = self.spark.createDataFrame(
-            [(version, folder, json.dumps(meta or {}, default=str))], "version long, folder string, meta string")
+            [(version, folder, json.dumps(meta or {}, default=str))], RECORD_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/c{version}-{tag}")
 
     def next_version(self) -> int:
