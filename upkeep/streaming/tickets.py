@@ -63,8 +63,10 @@ def keep_tickets_edited(spark: SparkSession, tickets: DataFrame, source_dir: str
 
     The latest assignment and the latest close or reopen of each key are kept in the
     state store, ordered by (acted_at, edit_id) rather than arrival, so a late edit lands
-    before later ones and a repeated edit changes nothing. Each batch merges the keys it
-    changed into the stored summary and writes the current ticket table.
+    before later ones and a repeated edit changes nothing. Each micro-batch merges only
+    the keys it changed into the stored summary, so its cost follows the edits, not the
+    ticket table; the current ticket table is written once the arrived files are done,
+    and only when the summary moved on since the last one.
     """
     edits = stream_files(spark, source_dir, pattern)
     summary = VersionedTable(spark, f"{run_dir}/latest_edits")
@@ -79,12 +81,17 @@ def keep_tickets_edited(spark: SparkSession, tickets: DataFrame, source_dir: str
             merged = summary.read(version).join(changed.select("_key"), "_key", "left_anti") \
                 .unionByName(changed)
         summary.commit(merged, batch_id)
-        current.commit(apply_latest(tickets, summary.read(batch_id)).select(*TICKET_COLUMNS), batch_id)
 
     run_available(latest_edits(edits).writeStream.outputMode("update").foreachBatch(merge),
                   f"{run_dir}/checkpoint")
-    version, _ = current.latest()
-    return current.read(version) if version is not None else tickets
+    edits_version, _ = summary.latest()
+    if edits_version is None:
+        return tickets
+    version, meta = current.latest()
+    if version is None or meta.get("edits_version") != edits_version:
+        current.commit(apply_latest(tickets, summary.read(edits_version)).select(*TICKET_COLUMNS),
+                       edits_version, {"edits_version": edits_version})
+    return current.read()
 
 
 def stream_ticket_edits(spark: SparkSession, data_dir: str) -> DataFrame:
