@@ -72,6 +72,8 @@ CASES = [
     ("history", "history_duplicate_orders", "HISTORY_DUPLICATE_ORDERS_SQL"),
     ("failures", "site_failure_pareto", "SITE_FAILURE_PARETO_SQL"),
     ("exports", "owner_workload_by_export", "OWNER_WORKLOAD_BY_EXPORT_SQL"),
+    ("tickets", "ticket_owner_changes", "TICKET_OWNER_CHANGES_SQL"),
+    ("exports", "export_backlog_aging", "EXPORT_BACKLOG_AGING_SQL"),
 ]
 
 

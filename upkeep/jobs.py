@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         exports.upsert_tickets, exports.sync_ticket_snapshot, exports.sync_summary, exports.snapshot_key_rejects,
         exports.replay_ticket_exports, exports.export_backlog_trend, exports.ticket_reappearances,
         exports.ticket_resolution_days, exports.owner_workload_by_export,
+        exports.export_backlog_aging, tickets.ticket_owner_changes,
         history.load_corrective_history, history.history_status_counts, history.history_status_breakdown,
         history.history_monthly_trend, history.history_yearly_monthly_trend, history.top_locations,
         history.rows_in_top_locations, history.description_categories, history.categories_by_location,

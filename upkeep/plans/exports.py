@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from upkeep.functions.metrics import age_band
 from upkeep.functions.parse import day_from_filename, extract_date, extract_quantity, strip_quantity
 from upkeep.functions.rules import TICKET_CLOSED, TICKET_OPEN
 from upkeep.functions.text import norm, normalize_key
@@ -434,7 +435,7 @@ SELECT DISTINCT k AS ticket_no FROM t WHERE k NOT IN (SELECT k FROM k)
 
 CARRY_OWNER_SQL = f"""
 WITH {_D_SNAPSHOT},
-o AS (SELECT k, arg_min(owner, id) AS owner FROM t GROUP BY k)
+o AS (SELECT k, arg_min_null(owner, id) AS owner FROM t GROUP BY k)
 SELECT k.k AS ticket_no, coalesce(o.owner, '') AS owner, o.k IS NOT NULL AS known
 FROM k LEFT JOIN o ON k.k = o.k
 """
@@ -544,6 +545,16 @@ def owner_workload_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("open_tickets")))
 
 
+def export_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export day and age band: the tickets the export lists and the oldest age, with
+    a ticket's age counted from its earliest open date on that export to the export day."""
+    lines = read_export_lines(spark, data_dir).where(F.col("ticket_no").isNotNull())
+    keys = lines.groupBy("export_day", "ticket_no").agg(F.min("opened_on").alias("opened_on"))
+    aged = keys.withColumn("days_open", F.datediff("export_day", "opened_on"))
+    return (aged.groupBy("export_day", age_band("days_open").alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("tickets"), F.max("days_open").alias("oldest_days")))
+
+
 # ---------------------------------------------------------------- writing syncs
 
 def write_sync(tickets: DataFrame, snapshot: DataFrame, target: str) -> dict:
@@ -590,7 +601,16 @@ def replay_into(spark: SparkSession, tickets: DataFrame, lines: DataFrame, state
 OWNER_WORKLOAD_BY_EXPORT_SQL = f"""
 WITH l AS ({EXPORT_LINES_SQL}),
 k AS (SELECT DISTINCT export_day, ticket_no FROM l WHERE ticket_no IS NOT NULL),
-o AS (SELECT {_D_NORM_STORED} AS k, arg_min(owner, id) AS owner FROM tickets GROUP BY 1)
+o AS (SELECT {_D_NORM_STORED} AS k, arg_min_null(owner, id) AS owner FROM tickets GROUP BY 1)
 SELECT export_day, coalesce(upper({_d_strip('o.owner')}), '') AS owner, count(*) AS open_tickets
 FROM k LEFT JOIN o ON k.ticket_no = o.k GROUP BY ALL
 """
+
+EXPORT_BACKLOG_AGING_SQL = f"""
+WITH l AS ({EXPORT_LINES_SQL}),
+k AS (SELECT export_day, ticket_no, min(opened_on) AS opened_on FROM l WHERE ticket_no IS NOT NULL GROUP BY ALL),
+a AS (SELECT export_day, CAST(date_diff('day', opened_on, export_day) AS INTEGER) AS d FROM k)
+SELECT export_day, CASE WHEN d >= 30 THEN 'critical' WHEN d >= 15 THEN 'warning' ELSE 'recent' END AS age_band,
+       count(*) AS tickets, max(d) AS oldest_days
+FROM a GROUP BY ALL
+"""

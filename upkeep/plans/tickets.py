@@ -220,6 +220,18 @@ def assign_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign(read_tickets(spark, data_dir), read_edits(spark, data_dir))
 
 
+def ticket_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticket key with owner assignments in the edit log: how many there were, how
+    many distinct owners, and the latest owner and time, to spot tickets passed around."""
+    e = read_edits(spark, data_dir).where(F.col("action") == "ASSIGN")
+    order = F.struct("acted_at", "edit_id")
+    return (e.groupBy(norm("ticket_no").alias("ticket_no"))
+            .agg(F.count(F.lit(1)).alias("assignments"),
+                 F.count_distinct("owner").alias("distinct_owners"),
+                 F.max_by("owner", order).alias("last_owner"),
+                 F.max("acted_at").alias("last_assigned_at")))
+
+
 def write_tickets(tickets: DataFrame, path: str) -> None:
     """Write a ticket table as a new Parquet folder in one job."""
     tickets.select(*TICKET_COLUMNS).write.mode("errorifexists").parquet(path)
@@ -348,3 +360,9 @@ EXPORT_TICKETS_JSON_SQL = """
 SELECT id, ticket_no, part, quantity, strftime(opened_on, '%Y-%m-%d') AS opened_on,
        strftime(closed_on, '%Y-%m-%d') AS closed_on, status, owner FROM tickets
 """
+
+TICKET_OWNER_CHANGES_SQL = f"""
+SELECT {_D_NORM_KEY} AS ticket_no, count(*) AS assignments, count(DISTINCT owner) AS distinct_owners,
+       arg_max_null(owner, (acted_at, edit_id)) AS last_owner, max(acted_at) AS last_assigned_at
+FROM ticket_edits WHERE action = 'ASSIGN' GROUP BY 1
+"""
