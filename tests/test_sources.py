@@ -8,7 +8,8 @@ import pytest
 
 from upkeep.operators.updates import upsert
 from upkeep.plans import history, tickets, work_orders
-from upkeep.sources.csv_exports import read_csv_export, read_history_upload, read_ticket_export_files
+from upkeep.plans.exports import read_export_files
+from upkeep.sources.csv_exports import read_csv_export
 from upkeep.sources.records import invalid_records, write_json_records
 from upkeep.sources.versions import VersionedTable
 from upkeep.sources.workbooks import read_workbook, read_workbook_folder
@@ -96,7 +97,7 @@ def test_csv_exports_keep_text_and_multiline_fields(spark, tmp_path):
             ' cm1 ,NA,sin fecha,S02\n')
     path = tmp_path / "open_cm_20240601.csv"
     path.write_bytes(text.encode("utf-8"))
-    lines = read_ticket_export_files(spark, str(tmp_path))
+    lines = read_export_files(spark, str(tmp_path))
     got = sorted((tuple(r) for r in lines.select("export_day", "ticket_no", "part", "quantity", "opened_on").collect()),
                  key=str)
     assert got == sorted([
@@ -114,7 +115,7 @@ def test_latin1_history_upload_classifies_misdecoded_text(spark, tmp_path):
     utf8_row = "H1, close ,L1,A,\"Jan 5, 2023 7:00 AM\",TAPA BAÑOS,CM,S,T,Nave A\n".encode("utf-8")
     latin_row = "H2,COMP,L2,A,\"Feb 30, 2024\",TAPA BAÑOS,CM,S,T,\n".encode("latin-1")
     (tmp_path / "h.csv").write_bytes(header.encode("latin-1") + utf8_row + latin_row)
-    h = history.with_category(read_history_upload(spark, str(tmp_path / "h.csv")))
+    h = history.with_category(history.read_history_upload(spark, str(tmp_path / "h.csv")))
     got = {r["wonum"]: r for r in h.collect()}
     assert got["H1"]["category"] == "ASIENTOS WC" and got["H1"]["cdate"] == "2023-01-05"
     assert got["H1"]["status"] == "close"

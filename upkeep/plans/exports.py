@@ -30,6 +30,7 @@ from upkeep.functions.text import norm, normalize_key
 from upkeep.operators.ranking import row_positions
 from upkeep.plans.fragments import D_SPACE, _d_strip
 from upkeep.plans.tickets import TICKET_COLUMNS, read_tickets
+from upkeep.sources.csv_exports import read_csv_export
 from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
 
 LINE_COLUMNS = ["export_file", "export_day", "ticket_no", "part", "quantity", "opened_on", "status"]
@@ -53,6 +54,11 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_export_lines(read_table(spark, data_dir, "ticket_export"))
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Open-ticket CSV export files (a file, folder or glob) as ticket candidates."""
+    return prepare_export_lines(read_csv_export(spark, path))
+
+
 def ingest_ticket_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line as a ticket candidate, repeats kept."""
     return read_export_lines(spark, data_dir)

@@ -18,6 +18,7 @@ from upkeep.functions.rules import HISTORY_CLOSED, NO_LOCATION
 from upkeep.functions.text import norm, strip
 from upkeep.operators.ranking import scan_range, top_k, within_group_rank
 from upkeep.plans.fragments import _d_strip
+from upkeep.sources.csv_exports import read_csv_latin1
 from upkeep.sources.tables import normalize_headers, read_current, read_table, replace_table, require_columns
 
 HISTORY_COLUMNS = ["wonum", "status", "location", "adesc", "cdate", "description", "worktype",
@@ -43,6 +44,11 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_history(read_table(spark, data_dir, "corrective_history"))
 
 
+def read_history_upload(spark: SparkSession, path: str) -> DataFrame:
+    """A corrective-history CSV upload (Latin-1) as the cleaned history table."""
+    return clean_history(read_csv_latin1(spark, path))
+
+
 def load_corrective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history, one row per upload row, ready to replace the stored table."""
     return read_history(spark, data_dir)

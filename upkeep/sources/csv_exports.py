@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.plans.exports import prepare_export_lines
-from upkeep.plans.history import clean_history
 
 
 def _clean_header(name: str) -> str:
@@ -33,13 +31,3 @@ def read_csv_export(spark: SparkSession, path: str, encoding: str = "UTF-8",
 def read_csv_latin1(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
     """The same, decoded as Latin-1 (ISO-8859-1), as history uploads are written."""
     return read_csv_export(spark, path, "ISO-8859-1", file_column)
-
-
-def read_ticket_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Open-ticket export files as ticket candidates (see ``prepare_export_lines``)."""
-    return prepare_export_lines(read_csv_export(spark, path))
-
-
-def read_history_upload(spark: SparkSession, path: str) -> DataFrame:
-    """A corrective-history upload as the cleaned history table."""
-    return clean_history(read_csv_latin1(spark, path))
