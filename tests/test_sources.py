@@ -177,3 +177,22 @@ def test_empty_workbook_folder_gives_an_empty_typed_table(spark, tmp_path):
     wo = work_orders.prepare_work_orders(raw)
     assert wo.count() == 0
     assert wo.columns[:6] == ["source_file", "month_name", "wonum", "location_code", "area", "scheduled_finish"]
+
+
+def test_source_system_headers_are_understood(spark):
+    # Rows made up for the test, with the headers the maintenance system writes.
+    raw = spark.createDataFrame([(" enero ", "cocina", "norte", "electrica", "30", "x", None, "T1")],
+                                "MES string, AREA string, COMEDOR string, TIPO_DE_FALLA string, "
+                                "`TIEMPO_REPARACION_(MIN)` string, DESCRIPCION string, RESPONSABLE string, TECNICO string")
+    from upkeep.plans import failures
+    row = failures.clean_failures(raw).collect()[0]
+    assert (row["month_name"], row["month_num"], row["site"], row["repair_min"], row["owner"]) == \
+        ("ENERO", 1, "NORTE", 30.0, "NAN")
+    wo = spark.createDataFrame([("OTS_ENERO.xlsx", "P1-IFSI-01", "2024-01-15 08:00:00")],
+                               "source_file string, `PCON LOCATION` string, `SCHEDULED FINISH` string")
+    w = work_orders.prepare_work_orders(wo).collect()[0]
+    assert (w["area"], w["scheduled_finish"]) == ("SCI", dt.datetime(2024, 1, 15, 8))
+    t = spark.createDataFrame([(1, "CM1", "Foco", 2, dt.date(2024, 1, 1), None, "PENDIENTE", "CLIENTE")],
+                              "id long, numero_cm string, refaccion_solicitada string, cantidad long, "
+                              "fecha_inicio date, fecha_cierre date, estatus string, responsable string")
+    assert tickets.ticket_table(t).columns == tickets.TICKET_COLUMNS

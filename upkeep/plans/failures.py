@@ -21,6 +21,7 @@ from upkeep.functions.rules import ALL_VALUES
 from upkeep.functions.text import norm_or, strip
 from upkeep.operators.ranking import ranked
 from upkeep.plans.fragments import D_MONTHS, FAILURES_SQL, FILTER_WORK_ORDERS_SQL, _d_norm, _d_strip
+from upkeep.sources.headers import english_headers
 from upkeep.sources.tables import (normalize_headers, read_table, replace_table, require_columns,
                                    with_optional_columns)
 
@@ -36,7 +37,7 @@ DEFAULT_YEAR = 2024
 def clean_failures(raw: DataFrame, missing: str = "NAN") -> DataFrame:
     """Typed failure rows: text trimmed and upper-cased (null as ``missing``), month
     numbered, repair minutes parsed. Fails, naming the present columns, without ``site``."""
-    df = require_columns(normalize_headers(raw), REQUIRED_COLUMNS)
+    df = require_columns(english_headers(normalize_headers(raw), "failure_log"), REQUIRED_COLUMNS)
     df = with_optional_columns(df, TEXT_COLUMNS + ["repair_min"])
     cleaned = df.select(
         *[norm_or(c, missing).alias(c) for c in TEXT_COLUMNS],
@@ -58,8 +59,8 @@ def ingest_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons(raw: DataFrame) -> DataFrame:
     """Failure rows whose month or repair time cannot be read, with the first reason."""
-    df = with_optional_columns(require_columns(normalize_headers(raw), REQUIRED_COLUMNS),
-                               ["month_name", "repair_min"])
+    df = with_optional_columns(require_columns(english_headers(normalize_headers(raw), "failure_log"),
+                                               REQUIRED_COLUMNS), ["month_name", "repair_min"])
     text = strip("repair_min")
     num = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     reason = (F.when(month_number(norm_or("month_name")).isNull(), F.lit("unknown_month"))

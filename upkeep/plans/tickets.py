@@ -20,7 +20,8 @@ from upkeep.operators.ranking import row_positions
 from upkeep.operators.updates import flag_matching_keys, update_where
 from upkeep.plans.fragments import _d_strip
 from upkeep.sources.records import read_json_records, write_json_records
-from upkeep.sources.tables import new_run_dir, read_table
+from upkeep.sources.headers import english_headers
+from upkeep.sources.tables import new_run_dir, normalize_headers, read_table
 
 TICKET_COLUMNS = ["id", "ticket_no", "part", "quantity", "opened_on", "closed_on", "status", "owner"]
 DEFAULT_AS_OF = dt.date(2025, 1, 2)
@@ -30,6 +31,12 @@ def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tickets", TICKET_COLUMNS)
 
 
+def ticket_table(df: DataFrame) -> DataFrame:
+    """A ticket table with the source system's headers (numero_cm, estatus, ...) renamed
+    to this library's and its columns in order."""
+    return english_headers(normalize_headers(df), "tickets").select(*TICKET_COLUMNS)
+
+
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticket_edits")
 

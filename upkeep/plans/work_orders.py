@@ -15,6 +15,7 @@ from upkeep.functions.parse import parse_timestamp
 from upkeep.functions.text import strip
 from upkeep.operators.ranking import ranked
 from upkeep.plans.fragments import FILTER_WORK_ORDERS_SQL, WORK_ORDERS_SQL, _d_strip
+from upkeep.sources.headers import english_headers
 from upkeep.sources.tables import (normalize_headers, read_table, replace_table, require_columns,
                                    with_optional_columns)
 
@@ -27,7 +28,7 @@ def prepare_work_orders(raw: DataFrame) -> DataFrame:
 
     Columns other than the known ones pass through unchanged after the known ones.
     """
-    df = require_columns(normalize_headers(raw), ["source_file"])
+    df = require_columns(english_headers(normalize_headers(raw), "work_orders"), ["source_file"])
     df = with_optional_columns(df, LINE_COLUMNS)
     extra = [c for c in df.columns if c not in ["source_file"] + LINE_COLUMNS + ["month_name", "area"]]
     df = df.withColumn("_stem", file_stem("source_file"))
