@@ -5,6 +5,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from upkeep.operators.updates import upsert
 from upkeep.plans import history, tickets, work_orders
@@ -196,3 +197,15 @@ def test_source_system_headers_are_understood(spark):
                               "id long, numero_cm string, refaccion_solicitada string, cantidad long, "
                               "fecha_inicio date, fecha_cierre date, estatus string, responsable string")
     assert tickets.ticket_table(t).columns == tickets.TICKET_COLUMNS
+
+
+def test_large_workbook_comes_back_whole(spark, tmp_path):
+    # A workbook of made-up order numbers, larger than one Arrow batch of the decoder.
+    folder = tmp_path / "big"
+    folder.mkdir()
+    n = 25_000
+    write_xlsx(folder / "OTS_MARZO_2024.xlsx", [["wonum", "location_code"]] +
+               [[str(i), "P1-IFCO-01" if i % 3 else None] for i in range(n)])
+    raw = read_workbook_folder(spark, str(folder))
+    agg = raw.agg(F.count(F.lit(1)), F.count_distinct("wonum"), F.count("location_code")).collect()[0]
+    assert tuple(agg) == (n, n, n - len(range(0, n, 3)))

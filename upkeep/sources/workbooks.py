@@ -1,8 +1,9 @@
 """Reading folders of spreadsheet workbooks (.xlsx) as one table.
 
 Spark has no workbook source, so files are loaded with the ``binaryFile`` source and
-decoded on the executors with ``mapInArrow``: each task unzips its files and reads the
-first sheet's XML. A file cannot be split, so parallelism is one task per file batch.
+decoded on the executors with ``mapInArrow``: each task unzips its files and streams the
+first sheet's XML, handing rows back in Arrow batches of bounded size. A file cannot be
+split, so parallelism is one task per file batch.
 Headers come from a first, light pass over the files (header rows only); files are then
 unioned by normalised header name, with absent columns left null. Every cell is read as
 the text it holds (numbers and day serials as written), so keys never turn into numbers.
@@ -54,31 +55,44 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
+def _cell_value(c, shared: list[str]) -> str | None:
+    kind = c.get("t")
+    v = c.find(f"{MAIN}v")
+    if kind == "s" and v is not None:
+        return shared[int(v.text)]
+    if kind == "inlineStr":
+        inline = c.find(f"{MAIN}is")
+        return _text(inline) if inline is not None else None
+    if kind == "b" and v is not None:
+        return "TRUE" if v.text == "1" else "FALSE"
+    return v.text if v is not None else None
+
+
 def sheet_rows(content: bytes):
-    """Rows of the first sheet as lists of cell texts; skipped cells are None."""
+    """Rows of the first sheet as lists of cell texts; skipped cells are None.
+
+    The sheet is parsed as a stream and each row is released once read, so memory
+    follows the widest row and the shared strings, not the size of the sheet.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    for row in sheet.iter(f"{MAIN}row"):
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.iter(f"{MAIN}c")):
-            ref = c.get("r")
-            idx = _column_index(ref) if ref else pos
-            kind = c.get("t")
-            v = c.find(f"{MAIN}v")
-            if kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif kind == "inlineStr":
-                value = _text(c.find(f"{MAIN}is")) if c.find(f"{MAIN}is") is not None else None
-            elif kind == "b" and v is not None:
-                value = "TRUE" if v.text == "1" else "FALSE"
-            else:
-                value = v.text if v is not None else None
-            cells[idx] = value
-        width = max(cells) + 1 if cells else 0
-        yield [cells.get(i) for i in range(width)]
+            with z.open("xl/sharedStrings.xml") as f:
+                for _, si in ET.iterparse(f):
+                    if si.tag == f"{MAIN}si":
+                        shared.append(_text(si))
+                        si.clear()
+        with z.open(_first_sheet_path(z)) as f:
+            for _, row in ET.iterparse(f):
+                if row.tag != f"{MAIN}row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for pos, c in enumerate(row.iter(f"{MAIN}c")):
+                    ref = c.get("r")
+                    cells[_column_index(ref) if ref else pos] = _cell_value(c, shared)
+                row.clear()
+                width = max(cells) + 1 if cells else 0
+                yield [cells.get(i) for i in range(width)]
 
 
 def _headers(batches):
@@ -90,11 +104,11 @@ def _headers(batches):
         yield pa.RecordBatch.from_pydict({"header": names}, schema=pa.schema([("header", pa.string())]))
 
 
-def _rows(columns: list[str]):
+def _rows(columns: list[str], batch_rows: int = 10_000):
     def decode(batches):
         schema = pa.schema([("source_file", pa.string())] + [(c, pa.string()) for c in columns])
+        out = {name: [] for name in schema.names}
         for batch in batches:
-            out = {name: [] for name in schema.names}
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 rows = sheet_rows(content)
                 header = next(rows, [])
@@ -107,7 +121,10 @@ def _rows(columns: list[str]):
                     for c in columns:
                         i = slots.get(c)
                         out[c].append(r[i] if i is not None and i < len(r) else None)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    if len(out["source_file"]) >= batch_rows:
+                        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                        out = {n: [] for n in schema.names}
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
     return decode
 
 
