@@ -85,3 +85,29 @@ def test_positions_and_pages(spark):
     assert [r["row_index"] for r in shallow] == list(range(10, 21))
     s = share_of_total(spark.createDataFrame([("a", 1), ("b", 3)], "k string, n long"), "n").collect()
     assert [r["pct"] for r in s] == [25.0, 75.0]
+
+
+CATEGORY_CASES = [
+    ("tapa de wc", "ASIENTOS WC"), ("asiento baÃ\u0091os", "ASIENTOS WC"), ("taza wc", "ASIENTOS WC"),
+    ("wc sucio", "OTROS"), ("wc tapado", "ASIENTOS WC"), ("fluxometro", "FLUXÓMETROS"), ("fluxómetro roto", "FLUXÓMETROS"),
+    ("plafon", "PLAFONES"), ("plafón", "PLAFONES"), ("valvula", "VALVULAS"), ("válvula", "VALVULAS"),
+    ("bateria", "BATERIAS"), ("pilar", "BATERIAS"), ("cortina", "CORTINAS"),
+    ("refrigerador", "REFACCIONES PARA REFRIGERADOR"), ("manguera", "MANGUERAS"),
+    ("boton", "BOTONES DE FLUXOMETRO"), ("botón", "BOTONES DE FLUXOMETRO"), ("selenoide", "SELENOIDE"),
+    ("llave", "LLAVE PARA LAVAMANOS"), ("sonda", "SENSOR O SONDA"), ("sensor", "SENSOR O SONDA"),
+    ("termostato", "TERMOSTATOS / TERMISTORES"), ("termistor", "TERMOSTATOS / TERMISTORES"),
+    ("resistencia", "RESISTENCIAS"), ("bisagra", "CHAPAS Y BISAGRAS"), ("chapa", "CHAPAS Y BISAGRAS"),
+    ("jabonera", "JABONERAS"), ("foco", "LAMPARAS Y FOCOS"), ("lampara", "LAMPARAS Y FOCOS"),
+    ("luminaria", "LAMPARAS Y FOCOS"), ("lámpara", "OTROS"), ("pintura", "REPARACIONES MAYORES"),
+    ("pintado", "REPARACIONES MAYORES"), ("resane", "REPARACIONES MAYORES"),
+    ("reparaciones", "REPARACIONES MAYORES"), ("tuberia", "tuberias"), ("", "OTROS"), (None, None),
+    ("valvula de la manguera", "VALVULAS"), ("foco del refrigerador", "REFACCIONES PARA REFRIGERADOR"),
+]
+
+
+def test_every_part_category_rule(spark):
+    from upkeep.functions.classify import classify_description
+    df = spark.createDataFrame(CATEGORY_CASES, "text string, expected string")
+    got = [(r["text"], r["c"], r["expected"]) for r in df.select("text", "expected",
+                                                                 classify_description("text").alias("c")).collect()]
+    assert [(t, c) for t, c, e in got if c != e] == []
