@@ -74,6 +74,7 @@ CASES = [
     ("exports", "owner_workload_by_export", "OWNER_WORKLOAD_BY_EXPORT_SQL"),
     ("tickets", "ticket_owner_changes", "TICKET_OWNER_CHANGES_SQL"),
     ("exports", "export_backlog_aging", "EXPORT_BACKLOG_AGING_SQL"),
+    ("history", "repeat_orders_by_asset", "REPEAT_ORDERS_BY_ASSET_SQL"),
 ]
 
 

@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.rows_in_top_locations, history.description_categories, history.categories_by_location,
         history.part_demand_by_location_month, history.filter_history_period, history.history_page,
         history.history_duplicate_orders, history.approx_top_history_locations, history.history_analysis,
+        history.repeat_orders_by_asset,
         counts.stream_work_order_counts, counts.stream_history_monthly, ticket_streams.stream_ticket_exports,
         ticket_streams.stream_ticket_edits,
         models.repair_time_model, models.failure_count_forecast, models.description_category_model,

@@ -8,7 +8,7 @@ filter on the stored table reads only that year's files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.classify import with_description_category
@@ -237,6 +237,28 @@ def history_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("wonum", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("copies")))
 
 
+def repeat_orders_by_asset(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+    """Locations and assets whose corrective orders repeat within ``within_days`` of the
+    one before, to find fixes that did not hold.
+
+    Orders with a completion date are counted per (location, asset, day) first, so the
+    window that compares each day with the previous one sees one row per day with
+    orders, however many orders a busy asset has. Orders on the same day as another
+    count as repeats; the first order of an asset does not.
+    """
+    h = read_history(spark, data_dir).where(F.col("cdate").isNotNull() & F.col("adesc").isNotNull())
+    per_day = (h.groupBy(location_of().alias("location"), "adesc", F.to_date("cdate").alias("day"))
+               .agg(F.count(F.lit(1)).alias("orders")))
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("location", "adesc").orderBy("day")))
+    per_day = per_day.withColumn("gap", gap)
+    repeats = (F.col("orders") - 1) + F.when(F.col("gap") <= within_days, F.col("orders")).otherwise(0)
+    g = per_day.groupBy("location", "adesc").agg(
+        F.sum("orders").alias("orders"), F.sum(repeats).alias("repeat_orders"), F.max("day").alias("last_day"))
+    return (g.where(F.col("repeat_orders") > 0)
+            .select("location", "adesc", "orders", "repeat_orders",
+                    (F.col("repeat_orders") / F.col("orders")).alias("repeat_share"), "last_day"))
+
+
 # ---------------------------------------------------------------- full analysis
 
 ANALYSIS_SCHEMA = "section string, item string, detail string, position int, orders bigint, pct double"
@@ -374,3 +396,17 @@ SELECT wonum, count(*) AS rows, count(DISTINCT ({', '.join(HISTORY_COLUMNS)})) A
        count(*) - count(DISTINCT ({', '.join(HISTORY_COLUMNS)})) AS copies
 FROM ({HISTORY_SQL}) WHERE wonum IS NOT NULL AND wonum <> '' GROUP BY wonum HAVING count(*) > 1
 """
+
+REPEAT_ORDERS_BY_ASSET_SQL = f"""
+WITH d AS (
+  SELECT {_D_LOCATION} AS location, adesc, CAST(cdate AS DATE) AS day, count(*) AS orders
+  FROM ({HISTORY_SQL}) WHERE cdate IS NOT NULL AND adesc IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY location, adesc ORDER BY day), day) AS gap FROM d),
+r AS (
+  SELECT location, adesc, sum(orders) AS orders,
+         sum(orders - 1 + CASE WHEN gap <= 30 THEN orders ELSE 0 END) AS repeat_orders, max(day) AS last_day
+  FROM g GROUP BY ALL)
+SELECT location, adesc, orders, CAST(repeat_orders AS BIGINT) AS repeat_orders,
+       repeat_orders / orders AS repeat_share, last_day
+FROM r WHERE repeat_orders > 0
+"""
