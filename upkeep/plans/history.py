@@ -406,7 +406,7 @@ r AS (
   SELECT location, adesc, sum(orders) AS orders,
          sum(orders - 1 + CASE WHEN gap <= 30 THEN orders ELSE 0 END) AS repeat_orders, max(day) AS last_day
   FROM g GROUP BY ALL)
-SELECT location, adesc, orders, CAST(repeat_orders AS BIGINT) AS repeat_orders,
+SELECT location, adesc, CAST(orders AS BIGINT) AS orders, CAST(repeat_orders AS BIGINT) AS repeat_orders,
        repeat_orders / orders AS repeat_share, last_day
 FROM r WHERE repeat_orders > 0
 """
