@@ -30,3 +30,20 @@ def test_analysis_of_a_period_matches_the_period_filter(spark, sf_dir):
     a = history.history_analysis(spark, sf_dir, year=2024, first_month=1, last_month=6)
     total = sum(r["orders"] for r in a.where("section = 'status'").collect())
     assert total == history.filter_history_period(spark, sf_dir).count()
+
+
+def test_repeat_orders_by_asset_against_plain_python(spark, odd_dir):
+    import datetime as dt
+    h = history.read_history(spark, odd_dir).where("cdate IS NOT NULL AND adesc IS NOT NULL")
+    groups = {}
+    for r in h.select(history.location_of().alias("loc"), "adesc", "cdate").collect():
+        groups.setdefault((r["loc"], r["adesc"]), []).append(dt.date.fromisoformat(r["cdate"]))
+    expected = {}
+    for key, days in groups.items():
+        days.sort()
+        repeats = sum(1 for prev, cur in zip(days, days[1:]) if (cur - prev).days <= 30)
+        if repeats:
+            expected[key] = (len(days), repeats)
+    got = {(r["location"], r["adesc"]): (r["orders"], r["repeat_orders"])
+           for r in history.repeat_orders_by_asset(spark, odd_dir).collect()}
+    assert got == expected

@@ -251,7 +251,9 @@ def repeat_orders_by_asset(spark: SparkSession, data_dir: str, within_days: int
                .agg(F.count(F.lit(1)).alias("orders")))
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("location", "adesc").orderBy("day")))
     per_day = per_day.withColumn("gap", gap)
-    repeats = (F.col("orders") - 1) + F.when(F.col("gap") <= within_days, F.col("orders")).otherwise(0)
+    # Every order of a day within reach of the previous day repeats; otherwise all but
+    # the day's first order do.
+    repeats = F.when(F.col("gap") <= within_days, F.col("orders")).otherwise(F.col("orders") - 1)
     g = per_day.groupBy("location", "adesc").agg(
         F.sum("orders").alias("orders"), F.sum(repeats).alias("repeat_orders"), F.max("day").alias("last_day"))
     return (g.where(F.col("repeat_orders") > 0)
@@ -404,7 +406,7 @@ WITH d AS (
 g AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY location, adesc ORDER BY day), day) AS gap FROM d),
 r AS (
   SELECT location, adesc, sum(orders) AS orders,
-         sum(orders - 1 + CASE WHEN gap <= 30 THEN orders ELSE 0 END) AS repeat_orders, max(day) AS last_day
+         sum(CASE WHEN gap <= 30 THEN orders ELSE orders - 1 END) AS repeat_orders, max(day) AS last_day
   FROM g GROUP BY ALL)
 SELECT location, adesc, CAST(orders AS BIGINT) AS orders, CAST(repeat_orders AS BIGINT) AS repeat_orders,
        repeat_orders / orders AS repeat_share, last_day
