@@ -39,9 +39,8 @@ def test_ids_equal_library(spark, ranks_file, library, chunk, overlap):
 
 
 def test_very_long_gap_is_one_match(ranks_file):
-    encoder = byte_bpe.encoder(ranks_file)
     text = "a" + "\n" * 2_000_000 + "b"
-    assert encoder.decode(encoder.encode(text)) == text.encode()
+    assert byte_bpe.decode_ids(byte_bpe.encoder(ranks_file).encode(text), ranks_file) == text.encode()
 
 
 def test_digests_and_odd_rows(spark, library):

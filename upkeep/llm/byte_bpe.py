@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +31,12 @@ SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: split pattern lies inside one such piece, so pieces can be encoded one by one.
 PIECES = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 GAP = re.compile(f"[{SPACES}]+")
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 16
+
+
+@lru_cache(maxsize=2)
+def token_bytes(ranks_file: bytes) -> dict[int, bytes]:
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks_file.splitlines())}
 
 
 class PieceEncoder(dict):
@@ -39,15 +44,17 @@ class PieceEncoder(dict):
 
     def __init__(self, ranks_file: bytes):
         super().__init__()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        # A gap is a single match however long it is; matching it with the look-ahead of the
-        # split pattern would exhaust the pattern engine's stack on very long gaps.
-        self.gap = tiktoken.Encoding("gap", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.ranks = {token: rank for rank, token in token_bytes(ranks_file).items()}
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def gap(self) -> tiktoken.Encoding:
+        """For gaps beyond the cache: each is a single match however long it is, and matching it
+        with the look-ahead of the split pattern would exhaust the pattern engine's stack."""
+        return tiktoken.Encoding("gap", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
-        encoding = self.gap if GAP.fullmatch(piece) else self.split
+        encoding = self.gap if len(piece) > 64 and GAP.fullmatch(piece) else self.split
         ids = np.array(encoding.encode_ordinary(piece), dtype="<u4").tobytes()
         if len(piece) <= 64:
             if len(self) >= CACHED_PIECES:
@@ -58,8 +65,10 @@ class PieceEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, PIECES.findall(text or "")))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+def decode_ids(ids: bytes, ranks_file: bytes) -> bytes:
+    """The bytes of every token, one after the other."""
+    return b"".join(map(token_bytes(ranks_file).__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -73,7 +82,7 @@ def _map_column(df: DataFrame, source: str, target: str, convert) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            values = [convert(v) for v in batch.column(source).to_pylist()]
+            values = [convert(v.as_py()) for v in batch.column(source)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(values, pa.binary())],
                                              names=[*kept, target])
 
@@ -137,7 +146,7 @@ def encode(documents: DataFrame, ranks_file: bytes, chunk: int = 1 << 16, overla
 def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """``encoded`` with the bytes its ``ids`` stand for as ``decoded``."""
     return _map_column(encoded.withColumn("_ids", F.col("ids")), "_ids", "decoded",
-                       lambda ids: encoder(ranks_file).decode(ids))
+                       lambda ids: decode_ids(ids, ranks_file))
 
 
 def token_digests(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
