@@ -3,8 +3,9 @@
 import random
 import re
 
-from upkeep.llm.license_scan import scan_licenses, scan_text, words_of
+from upkeep.llm.license_scan import scan_licenses, scan_text
 from upkeep.llm.license_templates import LICENSE_NAMES, LICENSE_WORDING, MIT_GRANT
+from upkeep.llm.shared import words_of
 
 COLUMNS = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
@@ -26,7 +27,7 @@ def test_names_are_counted_at_every_place():
 
 
 def test_only_ascii_letters_fold():
-    assert words_of("MIT ÉTÉ Kelvin") == ["mit".encode(), "ÉTÉ".encode(), "Kelvin".encode()]
+    assert words_of("MIT ÉTÉ Kelvin") == ["mit".encode(), "ÉtÉ".encode(), "Kelvin".encode()]
     assert scanned("mıt license")["n_base"] == 0
 
 

@@ -14,20 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from upkeep.llm.license_templates import LICENSE_NAMES, LICENSE_WORDING
-from upkeep.llm.shared import read_columns
+from upkeep.llm.shared import read_columns, words_of
 
 MARKUP = re.compile(r"<<(optional|end|any \d+)>>")
-#: Words are runs of ASCII letters, digits and non-ASCII characters; the rest separates them.
-WORD_BYTES = bytes(c if chr(c).isalnum() or c >= 0x80 else 0x20 for c in bytes(range(256)).lower())
 ANY = None
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
           "base_labels string, labels string, score double")
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
-
-
 def compile_template(template: str) -> tuple[list[dict], int]:
     """States of a template's automaton, each mapping a word (or ANY) to the next state.
 

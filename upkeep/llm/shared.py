@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Words are runs of ASCII letters, digits and non-ASCII characters; the rest separates them.
+WORD_BYTES = bytes(c if chr(c).isalnum() or c >= 0x80 else 0x20 for c in bytes(range(256)).lower())
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """A text's words in UTF-8, with A-Z in lower case."""
+    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
