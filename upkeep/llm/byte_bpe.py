@@ -34,6 +34,11 @@ GAP = re.compile(f"[{SPACES}]+")
 CACHED_PIECES = 1 << 16
 
 
+def read_ranks(path: str | None = None) -> bytes:
+    """A vocabulary's rank file, by default the one in the folder TOKENIZER_DIR."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)).read_bytes()
+
+
 @lru_cache(maxsize=2)
 def token_bytes(ranks_file: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks_file.splitlines())}
@@ -151,8 +156,7 @@ def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
 
 def token_digests(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Token count of every text, and digests of its ids and of the bytes they decode to."""
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    ranks_file = Path(path).read_bytes()
+    ranks_file = read_ranks(ranks_path)
     return decode(encode(documents, ranks_file), ranks_file).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

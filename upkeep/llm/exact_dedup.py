@@ -66,7 +66,7 @@ def find_copies(documents: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` without those whose text an earlier ``doc_id`` has."""
-    dropped = find_copies(documents).where(~F.col("kept")).select("doc_id")
+    dropped = stored(find_copies(documents).where(~F.col("kept")).select("doc_id"), "copies")
     return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
 
 

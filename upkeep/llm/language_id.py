@@ -160,12 +160,24 @@ def keep_identified(documents: DataFrame, least_match_length: float = 1.5) -> Da
     """``documents`` whose language can be told, with ``lang`` set to it.
 
     Texts without letters go, and so do texts in which no learned language has matches longer
-    than ``least_match_length`` letters, such as those in an unknown script.
+    than ``least_match_length`` letters, such as those in an unknown script. Where no document
+    has a label to learn from, all with letters stay as they are.
     """
-    found = (identify(documents, learn_vocabularies(documents.where(~held_out())))
-             .where((F.col("lang_pred") != UNDETERMINED) & (F.col("match_length") >= least_match_length))
-             .select("doc_id", "lang_pred").distinct())
-    return documents.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(documents.columns)
+    vocabularies = learn_vocabularies(documents.where(~held_out()))
+
+    def run(batches):
+        model = language_model(vocabularies)
+        for batch in batches:
+            if vocabularies:
+                found = [model.predict(text.as_py()) for text in batch.column("text")]
+                keep = [name != UNDETERMINED and length >= least_match_length for name, _, length in found]
+                languages = pa.array([name for name, _, _ in found], pa.string())
+                batch = batch.set_column(batch.schema.get_field_index("lang"), "lang", languages)
+            else:
+                keep = [bool(words_of(text.as_py())) for text in batch.column("text")]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

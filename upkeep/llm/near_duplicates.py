@@ -231,7 +231,7 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
 
 def drop_similar(documents: DataFrame) -> DataFrame:
     """``documents`` with only the first document of every class."""
-    dropped = similar_documents(documents).where("class_id != doc_id").select("doc_id")
+    dropped = stored(similar_documents(documents).where("class_id != doc_id").select("doc_id"), "similar")
     return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
 
 

@@ -65,8 +65,9 @@ def source_plan(sizes: DataFrame, weights: tuple[float, ...], max_epochs: float)
             .withColumn("taken", F.sum("size").over(in_range) - F.col("size") / 2 <= F.col("missing"))
             .groupBy("cut_source", "range").agg(F.max(F.when(F.col("taken"), F.col("order"))).alias("last"))
             .select("cut_source", F.coalesce("last", F.shiftleft("range", _LOW_BITS)).alias("last_extra")))
-    return (targets.join(last, targets["source"].eqNullSafe(last["cut_source"]), "left")
-            .select("source", "source_size", "target", "epochs", "last_extra"))
+    plan = targets.join(last, targets["source"].eqNullSafe(last["cut_source"]), "left")
+    # Once stored its size is known, so that the documents need not move where it is small.
+    return stored(plan.select("source", "source_size", "target", "epochs", "last_extra"), "mix-plan")
 
 
 def measure(documents: DataFrame, seed: int) -> DataFrame:
@@ -98,6 +99,12 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ma
     return with_copies(documents, source_plan(measure(documents, seed), weights, max_epochs), seed)
 
 
+def repeat_by_mix(documents: DataFrame) -> DataFrame:
+    """``documents`` with as many rows of each as ``mix_sources`` gives it copies."""
+    mixed = mix_sources(documents).where("copies > 0")
+    return mixed.withColumn("copies", F.explode(F.expr("sequence(1L, copies)"))).select(documents.columns)
+
+
 def mix_report(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3,
                seed: int = 17) -> DataFrame:
     """The words that the mix of ``mix_sources`` takes of every document, repeats counted."""
