@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from upkeep.functions.classify import classify_area
@@ -79,14 +80,29 @@ def test_positions_and_pages(spark):
     pos = {r["id"]: r["position"] for r in row_positions(df, order).collect()}
     expected = sorted(range(1000), key=lambda i: (-(i % 7), i))
     assert [pos[i] for i in expected] == list(range(1, 1001))
-    shallow = scan_range(df, order, 10, 20).collect()
-    deep = scan_range(df, order, 10, 20, shallow_limit=5).collect()
-    assert [tuple(r) for r in shallow] == [tuple(r) for r in sorted(deep, key=lambda r: r[0])]
-    assert [r["row_index"] for r in shallow] == list(range(10, 21))
+    page = sorted(scan_range(df, order, 10, 20).collect())
+    assert [tuple(r) for r in page] == [(i, expected[i], expected[i] % 7) for i in range(10, 21)]
     s = share_of_total(spark.createDataFrame([("a", 1), ("b", 3)], "k string, n long"), "n").collect()
     assert [r["pct"] for r in s] == [25.0, 75.0]
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_positions_over_many_partitions(spark, tmp_path, coalesce):
+    """Every row appears once with its own position when the result is written whole."""
+    n, name = 200_000, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, coalesce)
+    try:
+        df = spark.range(0, n, 1, 16).select("id", (F.col("id") * 7919 % 1000).alias("g"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+        path = str(tmp_path / "positions")
+        row_positions(df, [F.col("g").desc(), F.col("id").asc()]).write.parquet(path)
+    finally:
+        spark.conf.set(name, before)
+    got = spark.read.parquet(path).select("id", "position").toPandas().sort_values("position")
+    assert got.position.tolist() == list(range(1, n + 1))
+    assert got.id.tolist() == sorted(range(n), key=lambda i: (-(i * 7919 % 1000), i))
+
+
 CATEGORY_CASES = [
     ("tapa de wc", "ASIENTOS WC"), ("asiento baÃ\u0091os", "ASIENTOS WC"), ("taza wc", "ASIENTOS WC"),
     ("wc sucio", "OTROS"), ("wc tapado", "ASIENTOS WC"), ("fluxometro", "FLUXÓMETROS"), ("fluxómetro roto", "FLUXÓMETROS"),

@@ -209,3 +209,10 @@ def test_large_workbook_comes_back_whole(spark, tmp_path):
     raw = read_workbook_folder(spark, str(folder))
     agg = raw.agg(F.count(F.lit(1)), F.count_distinct("wonum"), F.count("location_code")).collect()[0]
     assert tuple(agg) == (n, n, n - len(range(0, n, 3)))
+
+
+def test_csv_columns_go_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("wonum,longdesc,status\n007,pump,INPRG\n")
+    (tmp_path / "b.csv").write_text("\ufeffStatus, WONUM\r\nWAPPR,008\r\n", newline="")
+    rows = read_csv_export(spark, str(tmp_path)).select("export_file", "wonum", "longdesc", "status").collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", "007", "pump", "INPRG"), ("b.csv", "008", None, "WAPPR")]

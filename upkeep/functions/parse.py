@@ -59,17 +59,7 @@ def coerce_number(c: Column | str, default=None, integer: bool = False) -> Colum
     n = plain_number(c)
     if default is not None:
         n = F.coalesce(n, F.lit(float(default)))
-    return n.cast("long") if integer else n
-
-
-def fill_missing(c: Column | str, default) -> Column:
-    """Replace null with a constant."""
-    return F.coalesce(col_of(c), F.lit(default))
-
-
-def format_iso_date(d: Column | str) -> Column:
-    """A date as yyyy-MM-dd text."""
-    return F.date_format(col_of(d), "yyyy-MM-dd")
+    return n.try_cast("long") if integer else n
 
 
 def day_from_filename(file_name: Column | str) -> Column:

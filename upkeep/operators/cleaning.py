@@ -18,11 +18,6 @@ def normalize_text(df: DataFrame, columns, missing: str = "NAN") -> DataFrame:
     return df.withColumns({c: norm_or(c, missing) for c in present})
 
 
-def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select, order and rename columns: {source name: output name}."""
-    return df.select(*[F.col(a).alias(b) for a, b in mapping.items()])
-
-
 def clean_cells(df: DataFrame) -> DataFrame:
     """Every cell as trimmed text; missing and non-finite numbers become null."""
     out = []

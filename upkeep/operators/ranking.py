@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from upkeep.sources.tables import stored_rows
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -40,8 +42,8 @@ def row_positions(df: DataFrame, order: list[Column], name: str = "position", st
     cols = df.columns
     parted = df.repartitionByRange(*order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
-    with_id = parted.select(*cols, F.shiftright(rid, _LOCAL_BITS).alias("_part"),
-                            (rid.bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("_local"))
+    with_id = stored_rows(parted.select(*cols, F.shiftright(rid, _LOCAL_BITS).alias("_part"),
+                                        (rid.bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("_local")), "positions")
     sizes = with_id.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
@@ -50,19 +52,9 @@ def row_positions(df: DataFrame, order: list[Column], name: str = "position", st
             .select(*cols, (F.col("_offset") + F.col("_local") + start).alias(name)))
 
 
-def scan_range(df: DataFrame, order: list[Column], start: int, end: int, name: str = "row_index",
-               shallow_limit: int = 100_000) -> DataFrame:
-    """Rows start..end inclusive (counted from 0) of ``df`` in a total order.
-
-    Shallow pages use a top-k, where each task keeps end+1 rows; deeper pages number all
-    rows with ``row_positions`` instead of gathering them in one task.
-    """
-    if end + 1 <= shallow_limit:
-        numbered = ranked(df.orderBy(*order).limit(end + 1), order, "_pos")
-    else:
-        numbered = row_positions(df, order, "_pos")
-    idx = (F.col("_pos") - 1).cast("long")
-    return numbered.where(idx.between(start, end)).select(idx.alias(name), *df.columns)
+def scan_range(df: DataFrame, order: list[Column], start: int, end: int, name: str = "row_index") -> DataFrame:
+    """Rows start..end inclusive (counted from 0) of ``df`` in a total order."""
+    return row_positions(df, order, name, start=0).where(F.col(name).between(start, end)).select(name, *df.columns)
 
 
 def share_of_total(df: DataFrame, column: str, name: str = "pct") -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,22 +67,19 @@ def with_optional_columns(df: DataFrame, names) -> DataFrame:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables: the session's checkpoint directory.
-
-    On a cluster ``spark.checkpoint.dir`` must name a shared file system. Only a local
-    session without one gets a private temporary folder.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        d = tempfile.mkdtemp(prefix="upkeep-")
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    """Shared folder for intermediate tables: ``spark.checkpoint.dir``, or the warehouse in a
+    session that sets none. Both must be on a file system that all executors reach."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the work directory for one run of a job."""
     return f"{work_dir(spark)}/upkeep/{job}-{uuid.uuid4().hex}"
+
+
+def stored_rows(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once, written to a new folder and read back."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 RECORD_SCHEMA = "version long, folder string, meta string"
@@ -26,27 +27,27 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list[dict]:
+    def _newest(self, version: int | None = None) -> dict | None:
+        """The newest commit record, or the newest of one version; only that one is collected."""
         try:
-            rows = (self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/_commits").collect())
+            records = (self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+                       .json(f"{self.root}/_commits"))
         except AnalysisException:
-            return []
-        return [json.loads(r["meta"]) | {"version": int(r["version"]), "folder": r["folder"]} for r in rows]
+            return None
+        if version is not None:
+            records = records.where(F.col("version") == version)
+        best = records.agg(F.max(F.struct("version", "folder", "meta"))).first()[0]
+        return best and json.loads(best["meta"]) | {"version": int(best["version"]), "folder": best["folder"]}
 
     def latest(self) -> tuple[int | None, dict]:
         """Highest committed version and its metadata, or (None, {}) before the first."""
-        commits = self._commits()
-        if not commits:
-            return None, {}
-        best = max(commits, key=lambda c: (c["version"], c["folder"]))
-        return best["version"], best
+        best = self._newest()
+        return (best["version"], best) if best else (None, {})
 
     def read(self, version: int | None = None) -> DataFrame:
-        commits = [c for c in self._commits() if version is None or c["version"] == version]
-        if not commits:
+        best = self._newest(version)
+        if not best:
             raise FileNotFoundError(f"no committed version {version} under {self.root}")
-        best = max(commits, key=lambda c: (c["version"], c["folder"]))
         return self.spark.read.parquet(f"{self.root}/{best['folder']}")
 
     def commit(self, df: DataFrame, version: int, meta: dict | None = None, partition_by=None) -> None:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def stream_files(spark: SparkSession, source_dir: str, pattern: str, schema=None,
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``source_dir`` as a stream, a few per trigger.
+def stream_files(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of ``source``, a table's folder or single file, as a stream.
 
-    The schema is taken from the files present unless given.
+    A trigger takes ``files_per_trigger`` files, or all that have arrived.
     """
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A stream's path must be a folder or a pattern; this pattern matches a single file too.
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

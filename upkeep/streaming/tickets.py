@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from upkeep.plans.exports import apply_exports, prepare_export_lines
 from upkeep.plans.tickets import TICKET_COLUMNS, apply_latest, latest_edits, read_tickets
-from upkeep.sources.tables import new_run_dir, read_table
+from upkeep.sources.tables import new_run_dir, read_table, table_path
 from upkeep.sources.versions import VersionedTable
 from upkeep.streaming.common import run_available, stream_files
+from upkeep.streaming.counts import FILES_PER_TRIGGER
 
 
-def keep_tickets_synced(spark: SparkSession, tickets: DataFrame, source_dir: str, run_dir: str,
-                        pattern: str = "*.parquet") -> DataFrame:
+def keep_tickets_synced(spark: SparkSession, tickets: DataFrame, source: str, run_dir: str) -> DataFrame:
     """Sync every export that has arrived, in export-day order, and return the tickets.
 
     An export whose day is not after the last applied one is not applied; its file and
-    day are written to ``<run_dir>/out_of_order``. All exports of one micro-batch are
-    applied together in one write, so each is applied completely or not at all.
+    day are written to ``<run_dir>/out_of_order``. All files that have arrived make one
+    micro-batch, applied in one write, so that an export spread over several files is never
+    applied in part.
     """
     state = VersionedTable(spark, f"{run_dir}/tickets")
 
@@ -45,7 +46,7 @@ def keep_tickets_synced(spark: SparkSession, tickets: DataFrame, source_dir: str
         state.commit(apply_exports(current, lines).select(*TICKET_COLUMNS), batch_id,
                      {"last_export_day": newest.isoformat()})
 
-    run_available(stream_files(spark, source_dir, pattern).writeStream.foreachBatch(apply_batch),
+    run_available(stream_files(spark, source).writeStream.foreachBatch(apply_batch),
                   f"{run_dir}/checkpoint")
     version, _ = state.latest()
     return state.read(version) if version is not None else tickets
@@ -53,12 +54,11 @@ def keep_tickets_synced(spark: SparkSession, tickets: DataFrame, source_dir: str
 
 def stream_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets kept current by syncing each arriving export in day order."""
-    return keep_tickets_synced(spark, read_tickets(spark, data_dir), data_dir,
-                               new_run_dir(spark, "ticket-exports"), "ticket_export.parquet")
+    return keep_tickets_synced(spark, read_tickets(spark, data_dir), table_path(data_dir, "ticket_export"),
+                               new_run_dir(spark, "ticket-exports"))
 
 
-def keep_tickets_edited(spark: SparkSession, tickets: DataFrame, source_dir: str, run_dir: str,
-                        pattern: str = "*.parquet") -> DataFrame:
+def keep_tickets_edited(spark: SparkSession, tickets: DataFrame, source: str, run_dir: str) -> DataFrame:
     """Apply the edits that have arrived and return the current tickets.
 
     The latest assignment and the latest close or reopen of each key are kept in the
@@ -68,7 +68,7 @@ def keep_tickets_edited(spark: SparkSession, tickets: DataFrame, source_dir: str
     ticket table; the current ticket table is written once the arrived files are done,
     and only when the summary moved on since the last one.
     """
-    edits = stream_files(spark, source_dir, pattern)
+    edits = stream_files(spark, source, FILES_PER_TRIGGER)
     summary = VersionedTable(spark, f"{run_dir}/latest_edits")
     current = VersionedTable(spark, f"{run_dir}/tickets")
 
@@ -96,5 +96,5 @@ def keep_tickets_edited(spark: SparkSession, tickets: DataFrame, source_dir: str
 
 def stream_ticket_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets kept current by applying manual edits as they arrive, late ones included."""
-    return keep_tickets_edited(spark, read_table(spark, data_dir, "tickets", TICKET_COLUMNS), data_dir,
-                               new_run_dir(spark, "ticket-edits"), "ticket_edits.parquet")
+    return keep_tickets_edited(spark, read_table(spark, data_dir, "tickets", TICKET_COLUMNS),
+                               table_path(data_dir, "ticket_edits"), new_run_dir(spark, "ticket-edits"))
