@@ -47,7 +47,7 @@ def digest_units(documents: DataFrame, unit: str) -> DataFrame:
                  pa.array(halves[:, 0]), pa.array(halves[:, 1])],
                 names=["doc_id", "number", "start", "stop", "words", "high", "low"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, UNIT_SCHEMA)
+    return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, UNIT_SCHEMA)
 
 
 def repeated_spans(units: list[dict], doc_id: int, least_words: int) -> list[tuple[int, int]]:
@@ -75,7 +75,7 @@ def remove_repeats(documents: DataFrame, unit: str = "sentence", least_words: in
 
     ``removed`` lists the cut spans as start and end characters in the original text. The
     occurrence with the smallest doc_id, and in it the earliest, stays. A null text stays null.
-    Rows that share a doc_id count as one document.
+    Rows that share a doc_id count as one document; those without one are left whole.
     """
     repeated = (digest_units(documents, unit).groupBy("high", "low")
                 .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"))

@@ -227,7 +227,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, recall
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """Stored (vec_id, vector) rows of all usable embeddings of the most frequent length."""
-    vectors = stored(embeddings.where(usable(F.col("embedding")))
+    vectors = stored(embeddings.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
                      .select("vec_id", F.col("embedding").cast("array<double>").alias("vector")), "vectors")
     size = F.size("vector").alias("size")
     usual = vectors.groupBy(size).count().orderBy(F.desc("count"), "size").first()

@@ -187,11 +187,11 @@ def record_row(fields: dict, payload: bytes | None, with_payload: bool) -> dict:
 
 
 def page_urn(column: str) -> Column:
-    return F.concat(F.lit(PAGE_URN), F.col(column))
+    return F.concat(F.lit(PAGE_URN), F.coalesce(F.col(column).cast("string"), F.lit("none")))
 
 
 def page_number(column: str) -> Column:
-    return F.substring(F.col(column), len(PAGE_URN) + 1, 20).cast("long")
+    return F.substring(F.col(column), len(PAGE_URN) + 1, 20).try_cast("long")
 
 
 def archive_pages(pages: DataFrame, folder: str, least_revisit_bytes: int = 0) -> DataFrame:
