@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from upkeep.plans import exports, tickets
+from upkeep.sources.tables import read_current, read_report
 
 
 def sequential_replay(stored_rows, lines, clear_on_reopen=False, keep_close_dates=False):
@@ -125,12 +127,15 @@ def test_write_sync_reports_and_writes_once(spark, sf_dir, tmp_path):
     stored = tickets.read_tickets(spark, sf_dir)
     snap = exports.latest_export(exports.read_export_lines(spark, sf_dir))
     target = str(tmp_path / "next")
-    report = exports.write_sync(stored, snap, target)
+    written = exports.write_sync(stored, snap, target)
+    report = read_report(spark, target)
+    assert report.pop("rows") == written.count() == stored.count() + report["new_tickets"]
     assert report == exports.summarize_sync(stored, snap).collect()[0].asDict()
-    written = spark.read.parquet(target)
-    assert written.count() == stored.count() + report["new_tickets"]
-    with pytest.raises(Exception):
-        exports.write_sync(stored, snap, target)
+    before = sorted(map(tuple, written.collect()))
+    # A table with a row that cannot be stored is refused whole, and the last one stays.
+    with pytest.raises(Exception, match="without id or number"):
+        exports.write_sync(stored.withColumn("id", F.when(F.col("id") != 5, F.col("id"))), snap, target)
+    assert sorted(map(tuple, read_current(spark, target).collect())) == before
 
 
 def test_empty_snapshot_changes_nothing(spark, sf_dir):

@@ -45,9 +45,10 @@ def test_repair_model_no_worse_than_global_median_on_held_out_rows(spark, sf_dir
     scored = models.expected_repair(test, model, spread).where(F.col("repair_min").between(0, 1000))
     median = train.where(F.col("repair_min") >= 0).agg(F.percentile("repair_min", 0.5)).collect()[0][0]
     err = scored.agg(
-        F.avg(F.abs(F.log1p("repair_min") - F.log1p("expected_min"))).alias("model"),
+        # The middle of what is expected; the expected minutes themselves are a mean.
+        F.avg(F.abs(F.log1p("repair_min") - F.log1p("expected_min") + spread ** 2 / 2)).alias("model"),
         F.avg(F.abs(F.log1p("repair_min") - math.log1p(median))).alias("base")).collect()[0]
-    assert err["model"] <= err["base"] * 1.02
+    assert err["model"] <= err["base"] * 1.01
     flagged = models.expected_repair(f, model, spread).where("unusual").select("repair_min").collect()
     assert any(r[0] < 0 or r[0] > 1000 for r in flagged)
 
@@ -68,3 +69,32 @@ def test_category_model_output(spark, sf_dir):
     assert all(r["category"] is not None for r in rows)
     assert all(r["category"] == r["rule_category"] for r in rows if r["rule_category"] != DEFAULT_CATEGORY)
     assert any(r["rule_category"] == DEFAULT_CATEGORY and r["category"] != DEFAULT_CATEGORY for r in rows)
+
+
+def test_categories_of_texts_that_the_rules_miss(spark, sf_dir):
+    """Labelled by hand: accents hide two keywords from the rules, and a switch has no category."""
+    h = history.with_category(history.read_history(spark, sf_dir)).where(F.col("description").isNotNull())
+    model = models.fit_categories(models.training_categories(h))
+    expected = {"revisar lámpara": "LAMPARAS Y FOCOS", "tubería pvc": "tuberias", "revisar apagador": DEFAULT_CATEGORY, "zzz": DEFAULT_CATEGORY}
+    texts = spark.createDataFrame([(t,) for t in expected], "description string")
+    assert {r.description: r.predicted_category for r in models.predict_categories(model, texts).collect()} == expected
+
+
+def test_expected_minutes_add_up_on_held_out_rows(spark, sf_dir):
+    f = failures.read_failures(spark, sf_dir.replace("sf0.01", "sf0.1"))
+    part = F.pmod(F.xxhash64(*failures.FAILURE_COLUMNS), F.lit(5))
+    model, spread = models.fit_repair_time(f.where(part != 0))
+    held_out = models.expected_repair(f.where(part == 0), model, spread).where(F.col("repair_min").between(0, 1000))
+    expected, recorded = held_out.agg(F.sum("expected_min"), F.sum("repair_min")).first()
+    assert abs(expected / recorded - 1) <= 0.1
+
+
+def test_repair_effects_are_recovered(spark):
+    """Made up for the test: canteen B takes twice as long as A, whatever else holds."""
+    rows = [("ENERO", 1, "COCINA", site, "X", base * (2.0 if site == "B" else 1.0), "", "", "")
+            for site in "AB" for base in (20, 30, 40, 45, 50, 60, 80) for _ in range(60)]
+    f = spark.createDataFrame(rows, "month_name string, month_num int, area string, site string, failure_type string, "
+                                    "repair_min double, description string, owner string, technician string")
+    model, spread = models.fit_repair_time(f, reg=0.0)
+    found = {r.site: r.m for r in models.expected_repair(f, model, spread).groupBy("site").agg(F.avg("expected_min").alias("m")).collect()}
+    assert 1.8 <= found["B"] / found["A"] <= 2.2

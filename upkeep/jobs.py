@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upkeep.plans import exports, failures, history, models, tickets, work_orders
+from upkeep.plans import exports, failures, history, models, selections, stops, tickets, work_orders
 from upkeep.streaming import counts, tickets as ticket_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -38,6 +38,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.repeat_orders_by_asset,
         counts.stream_work_order_counts, counts.stream_history_monthly, ticket_streams.stream_ticket_exports,
         ticket_streams.stream_ticket_edits,
+        selections.filtered_executive_summary, selections.filtered_reliability_report,
+        stops.time_between_failures, stops.site_downtime_by_month, failures.repair_time_outliers,
+        work_orders.current_work_orders, history.uncategorised_words, exports.tickets_as_of_export,
+        tickets.time_to_close_curve,
         models.repair_time_model, models.failure_count_forecast, models.description_category_model,
     ]
 }

@@ -29,9 +29,10 @@ from upkeep.functions.rules import TICKET_CLOSED, TICKET_OPEN
 from upkeep.functions.text import norm, normalize_key
 from upkeep.operators.ranking import row_positions
 from upkeep.plans.fragments import D_SPACE, _d_strip
-from upkeep.plans.tickets import TICKET_COLUMNS, read_tickets
+from upkeep.plans.tickets import TICKET_COLUMNS, publish_tickets, read_tickets
 from upkeep.sources.csv_exports import read_csv_export
-from upkeep.sources.tables import normalize_headers, read_table, require_columns, with_optional_columns
+from upkeep.sources.tables import (new_run_dir, normalize_headers, read_table, require_columns,
+                                   with_optional_columns)
 
 LINE_COLUMNS = ["export_file", "export_day", "ticket_no", "part", "quantity", "opened_on", "status"]
 CONTENT = ["part", "quantity", "opened_on"]
@@ -223,10 +224,10 @@ def sync(tickets: DataFrame, snapshot: DataFrame, clear_on_reopen: bool = False,
     return apply_exports(tickets, snapshot, clear_on_reopen, keep_close_dates)
 
 
-def sync_ticket_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_ticket_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Tickets after syncing the latest export: close vanished, insert new, refresh the
     rest keeping owners; quarantined keys leave their tickets unchanged."""
-    return sync(read_tickets(spark, data_dir), latest_export(read_export_lines(spark, data_dir)))
+    return write_sync(read_tickets(spark, data_dir), latest_export(read_export_lines(spark, data_dir)), target)
 
 
 def summarize_sync(tickets: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -303,9 +304,10 @@ def upsert_snapshot(tickets: DataFrame, snapshot: DataFrame) -> DataFrame:
     return matched.unionByName(with_new_ids(new, tickets, [F.col("ticket_no")]))
 
 
-def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Insert and overwrite from the latest export's valid lines, closing nothing."""
-    return upsert_snapshot(read_tickets(spark, data_dir), latest_export(read_export_lines(spark, data_dir)))
+    merged = upsert_snapshot(read_tickets(spark, data_dir), latest_export(read_export_lines(spark, data_dir)))
+    return publish_tickets(merged, target)
 
 
 def key_rejects(lines: DataFrame) -> DataFrame:
@@ -326,9 +328,19 @@ def snapshot_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- many exports
 
-def replay_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final tickets after syncing every export in day order, starting from the stored ones."""
-    return apply_exports(read_tickets(spark, data_dir), read_export_lines(spark, data_dir))
+def replay_ticket_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Final tickets after syncing every export in day order, starting from the stored ones.
+
+    The state under ``state_dir`` records the last applied export, so a later run goes on from it.
+    """
+    return replay_into(spark, read_tickets(spark, data_dir), read_export_lines(spark, data_dir),
+                       state_dir or new_run_dir(spark, "replay"))
+
+
+def tickets_as_of_export(spark: SparkSession, data_dir: str, export_day: str = "2024-06-16") -> DataFrame:
+    """The tickets as they stood after the exports up to and including ``export_day``."""
+    lines = read_export_lines(spark, data_dir).where(F.col("export_day") <= F.lit(export_day).cast("date"))
+    return apply_exports(read_tickets(spark, data_dir), lines)
 
 
 def key_presence(lines: DataFrame) -> tuple[DataFrame, Column]:
@@ -375,14 +387,15 @@ def backlog_trend(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("export_file", "export_day").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("ticket_no").alias("open_tickets"))
     pres, days = key_presence(lines)
-    shifted = pres.withColumn("idx", F.col("idx") + 1)
-    new = pres.join(shifted, ["idx", "ticket_no"], "left_anti").groupBy("idx").agg(
-        F.count(F.lit(1)).alias("new_tickets"))
-    dropped = (shifted.where(F.col("idx") <= F.size(days))
-               .join(pres, ["idx", "ticket_no"], "left_anti").groupBy("idx")
-               .agg(F.count(F.lit(1)).alias("dropped_tickets")))
-    f = files.withColumn("idx", F.array_position(days, F.col("export_day")).cast("int"))
-    return (f.join(new, "idx", "left").join(dropped, "idx", "left")
+    by_key = Window.partitionBy("ticket_no").orderBy("idx")
+    # A key is new where its last listing is not the export before, and dropped from the next
+    # export where that does not list it.
+    changes = (pres.withColumn("new", ~F.lag("idx").over(by_key).eqNullSafe(F.col("idx") - 1))
+               .withColumn("gone", ~F.lead("idx").over(by_key).eqNullSafe(F.col("idx") + 1))
+               .select("ticket_no", F.explode(F.array(F.struct("idx", F.col("new").alias("new"), F.lit(False).alias("gone")),
+                                                      F.struct((F.col("idx") + 1).alias("idx"), F.lit(False).alias("new"), "gone"))).alias("c"))
+               .groupBy("c.idx").agg(F.count_if("c.new").alias("new_tickets"), F.count_if("c.gone").alias("dropped_tickets")))
+    return (files.withColumn("idx", F.array_position(days, F.col("export_day")).cast("int")).join(changes, "idx", "left")
             .select("export_file", "export_day", "lines", "open_tickets",
                     F.coalesce("new_tickets", F.lit(0)).alias("new_tickets"),
                     F.coalesce("dropped_tickets", F.lit(0)).alias("dropped_tickets"))
@@ -563,21 +576,13 @@ def export_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- writing syncs
 
-def write_sync(tickets: DataFrame, snapshot: DataFrame, target: str) -> dict:
-    """Sync one export into a new ticket table at ``target`` and report what it did.
+def write_sync(tickets: DataFrame, snapshot: DataFrame, target: str | None = None) -> DataFrame:
+    """Sync one export, write the new ticket table in one step and return it.
 
-    The counts are computed and the new table validated (every row keyed, ids unique)
-    before anything is written; the table is then written in one job, so a failed sync
-    leaves no partial table behind.
+    The report (see ``read_report``) counts what the sync did. A row without id or number
+    refuses the whole table, and the previous version stays current.
     """
-    report = summarize_sync(tickets, snapshot).collect()[0].asDict()
-    nxt = sync(tickets, snapshot).select(*TICKET_COLUMNS)
-    bad = nxt.agg(F.count_if(F.col("ticket_no").isNull() | F.col("id").isNull()).alias("unkeyed"),
-                  (F.count(F.lit(1)) - F.count_distinct("id")).alias("repeated_ids")).collect()[0]
-    if bad["unkeyed"] or bad["repeated_ids"]:
-        raise ValueError(f"sync refused: {bad.asDict()}")
-    nxt.write.mode("errorifexists").parquet(target)
-    return report
+    return publish_tickets(sync(tickets, snapshot), target, summarize_sync(tickets, snapshot).first().asDict())
 
 
 def replay_into(spark: SparkSession, tickets: DataFrame, lines: DataFrame, state_dir: str) -> DataFrame:

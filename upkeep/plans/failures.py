@@ -22,8 +22,8 @@ from upkeep.functions.text import norm_or, strip
 from upkeep.operators.ranking import ranked
 from upkeep.plans.fragments import D_MONTHS, FAILURES_SQL, FILTER_WORK_ORDERS_SQL, _d_norm, _d_strip
 from upkeep.sources.headers import english_headers
-from upkeep.sources.tables import (normalize_headers, read_table, replace_table, require_columns,
-                                   with_optional_columns)
+from upkeep.sources.tables import (new_run_dir, normalize_headers, publish, read_table, replace_table,
+                                   require_columns, with_optional_columns)
 
 TEXT_COLUMNS = ["month_name", "area", "site", "failure_type", "description", "owner", "technician"]
 REQUIRED_COLUMNS = ["site"]
@@ -52,9 +52,11 @@ def read_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_failures(read_table(spark, data_dir, "failure_log"))
 
 
-def ingest_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure workbook as a typed table, one row per input row."""
-    return read_failures(spark, data_dir)
+def ingest_failure_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the failure workbook as a typed table, one row per input row, and return it."""
+    return publish(read_failures(spark, data_dir), target or new_run_dir(spark, "failures"),
+                   unknown_months=F.count_if(F.col("month_num").isNull()),
+                   unreadable_repair_times=F.count_if(F.col("repair_min").isNull()))
 
 
 def reject_reasons(raw: DataFrame) -> DataFrame:
@@ -71,9 +73,9 @@ def reject_reasons(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def failure_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report: unreadable month or repair time, raw values kept."""
-    return reject_reasons(read_table(spark, data_dir, "failure_log"))
+def failure_log_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Set aside the rows with an unreadable month or repair time, raw values kept, and return them."""
+    return publish(reject_reasons(read_table(spark, data_dir, "failure_log")), target or new_run_dir(spark, "rejects"))
 
 
 def store_failure_log(raw: DataFrame, clean_path: str, rejects_path: str) -> tuple[int, int]:
@@ -260,14 +262,18 @@ def _counts(df: DataFrame, *keys: str) -> DataFrame:
                                  F.coalesce(F.sum("repair_min"), F.lit(0.0)).alias("total_repair_min"))
 
 
-def mttr_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures, repair minutes and rounded MTTR per area, unknown months included."""
-    g = _counts(read_failures(spark, data_dir), "area")
+def area_repairs(failures: DataFrame) -> DataFrame:
+    g = _counts(failures, "area")
     return (g.select("area", "failures", "total_repair_min",
                      round2(F.col("total_repair_min") / F.col("failures")).alias("mttr_min"))
             .orderBy(F.desc("failures"), "area"))
 
 
+def mttr_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures, repair minutes and rounded MTTR per area, unknown months included."""
+    return area_repairs(read_failures(spark, data_dir))
+
+
 def site_reliability(failures: DataFrame, year: int) -> DataFrame:
     hours = hours_of(failures, year).select("hours").scalar()
     g = _counts(failures, "site")
@@ -310,11 +316,14 @@ def failure_types_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("failures") / in_area).alias("share_in_area"))
 
 
+def type_counts(failures: DataFrame) -> DataFrame:
+    g = failures.groupBy("failure_type").agg(F.count(F.lit(1)).alias("failures"))
+    return ranked(g, [F.desc("failures"), F.asc("failure_type")], "rank")
+
+
 def failure_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of every type, most frequent first, with distinct ranks."""
-    f = read_failures(spark, data_dir)
-    g = f.groupBy("failure_type").agg(F.count(F.lit(1)).alias("failures"))
-    return ranked(g, [F.desc("failures"), F.asc("failure_type")], "rank")
+    return type_counts(read_failures(spark, data_dir))
 
 
 def dimension_values(failures: DataFrame) -> DataFrame:
@@ -346,6 +355,12 @@ def _selection(c: str, values) -> Column | None:
     return F.col(c).isin(vals)
 
 
+def month_condition(months) -> Column:
+    """Whether ``month_name`` is chosen; an empty list or TODOS accepts all."""
+    chosen = _selection("month_name", months)
+    return F.lit(True) if chosen is None else chosen
+
+
 def select_failures(failures: DataFrame, months=(), areas=(), sites=()) -> DataFrame:
     """AND of three value lists; an empty list or one containing TODOS accepts all."""
     conds = [c for c in (_selection("month_name", months), _selection("area", areas),
@@ -374,6 +389,28 @@ def site_failure_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
                     (running / total).alias("cumulative_share"))
 
 
+def repair_time_outliers(spark: SparkSession, data_dir: str, least: int = 20, factor: float = 10) -> DataFrame:
+    """Failures whose repair took over ``factor`` times the usual time, or less than its part.
+
+    Usual is the median of the same area, canteen and type; of area and type where those are
+    fewer than ``least`` failures; and of the whole log where these are too few as well.
+    """
+    f = read_failures(spark, data_dir).where(F.col("repair_min").isNotNull())
+
+    def usual(*keys: str) -> DataFrame:
+        return f.groupBy(*keys).agg(F.struct(F.median("repair_min").alias("expected_min"),
+                                             F.count(F.lit(1)).alias("compared_failures")).alias("_".join(["usual", *keys])))
+
+    near, wide = ["area", "site", "failure_type"], ["area", "failure_type"]
+    enough = lambda c: F.when(F.col(f"{c}.compared_failures") >= least, F.col(c))
+    usual_here = F.coalesce(enough("usual_area_site_failure_type"), enough("usual_area_failure_type"), usual().scalar())
+    repair, expected = F.col("repair_min"), F.col("usual.expected_min")
+    return (f.join(usual(*near), near).join(usual(*wide), wide).withColumn("usual", usual_here)
+            .where((repair > factor * expected) | (repair < expected / factor))
+            .select("month_name", "area", "site", "failure_type", "repair_min", "usual.expected_min",
+                    "usual.compared_failures", "description", "technician"))
+
+
 def approx_repair_quantiles_by_site(spark: SparkSession, data_dir: str,
                                     accuracy: int = 10000) -> DataFrame:
     """Estimated p50, p90 and p99 of repair minutes per canteen.

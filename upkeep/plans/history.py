@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from upkeep.functions.classify import with_description_category
 from upkeep.functions.months import month_abbreviation
 from upkeep.functions.parse import extract_date
-from upkeep.functions.rules import HISTORY_CLOSED, NO_LOCATION
+from upkeep.functions.rules import DEFAULT_CATEGORY, HISTORY_CLOSED, NO_LOCATION
 from upkeep.functions.text import norm, strip
 from upkeep.operators.ranking import scan_range, top_k, within_group_rank
 from upkeep.plans.fragments import _d_strip
 from upkeep.sources.csv_exports import read_csv_latin1
-from upkeep.sources.tables import normalize_headers, read_current, read_table, replace_table, require_columns
+from upkeep.sources.tables import (new_run_dir, normalize_headers, publish, read_current, read_table, replace_table,
+                                   require_columns, stored_rows)
 
 HISTORY_COLUMNS = ["wonum", "status", "location", "adesc", "cdate", "description", "worktype",
                    "lead", "owner", "ldesc"]
@@ -49,9 +50,10 @@ def read_history_upload(spark: SparkSession, path: str) -> DataFrame:
     return clean_history(read_csv_latin1(spark, path))
 
 
-def load_corrective_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned history, one row per upload row, ready to replace the stored table."""
-    return read_history(spark, data_dir)
+def load_corrective_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the stored history with the cleaned upload and return it, one row per upload row."""
+    return publish(read_history(spark, data_dir), target or new_run_dir(spark, "history"), partition_by=["year"]) \
+        .select(*HISTORY_COLUMNS, "year", "month_num")
 
 
 def replace_history(cleaned: DataFrame, target: str) -> int:
@@ -185,6 +187,16 @@ def part_demand_by_location_month(spark: SparkSession, data_dir: str) -> DataFra
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def uncategorised_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of requests without a part category, with how many orders of either kind hold them."""
+    words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    other = F.col("category") != DEFAULT_CATEGORY
+    return (with_category(read_history(spark, data_dir)).select("category", F.explode(words).alias("word"))
+            .groupBy("word").agg(F.count_if(~other).alias("otros_orders"), F.count_if(other).alias("other_orders"))
+            .where(F.col("otros_orders") > 0)
+            .withColumn("otros_share", F.col("otros_orders") / (F.col("otros_orders") + F.col("other_orders"))))
+
+
 def approx_top_history_locations(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Locations holding at least ``share`` of all orders, with their order counts.
 
@@ -276,6 +288,8 @@ def analysis(history: DataFrame, year: int | None = None, first_month: int = 1,
     g = (h.groupingSets([["closed"], ["month_num"], ["location"], ["at", "category"]],
                         "closed", "month_num", "location", "at", "category")
          .agg(F.count(F.lit(1)).alias("orders"), F.grouping_id().alias("_set")))
+    # Stored, so that every section reads these counts and none the history again.
+    g = stored_rows(g, "history-counts")
     # grouping_id bits follow the columns closed, month_num, location, at, category.
     by_status = g.where(F.col("_set") == 0b01111)
     by_month = g.where((F.col("_set") == 0b10111) & F.col("month_num").isNotNull())

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (CountVectorizer, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
+from pyspark.ml.feature import (IDF, HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from upkeep.functions.classify import with_description_category
 from upkeep.functions.months import month_name
 from upkeep.functions.rules import DEFAULT_CATEGORY
 from upkeep.plans.failures import read_failures
@@ -26,35 +27,43 @@ FACTORS = ["area", "site", "failure_type", "month_key"]
 
 # ---------------------------------------------------------------- repair time
 
-def fit_repair_time(failures: DataFrame, reg: float = 0.05, upper_quantile: float = 0.995):
+def with_month_key(failures: DataFrame) -> DataFrame:
+    return failures.withColumn("month_key", F.coalesce(F.col("month_num").cast("string"), F.lit("NA")))
+
+
+def fit_repair_time(failures: DataFrame, reg: float = 0.05):
     """Fit log(1 + minutes) as additive effects of area, site, failure type and month.
 
-    Training uses readable, non-negative repair times up to a high quantile, so typing
-    errors such as 100000 minutes do not pull the estimates. Returns the fitted pipeline
-    and the residual spread on the training rows.
+    All readable, non-negative repair times count. The Huber loss keeps typing errors such as
+    100000 minutes from pulling the estimates. Returns the fitted pipeline and the spread of
+    the residuals, taken from their quartiles for the same reason.
     """
-    f = failures.withColumn("month_key", F.coalesce(F.col("month_num").cast("string"), F.lit("NA")))
-    cap = f.agg(F.percentile_approx("repair_min", upper_quantile, 10000)).collect()[0][0]
-    train = f.where(F.col("repair_min").between(0, cap)).withColumn("label", F.log1p("repair_min")).persist()
+    train = with_month_key(failures).where(F.col("repair_min") >= 0).withColumn("label", F.log1p("repair_min")).persist()
     stages = [StringIndexer(inputCols=FACTORS, outputCols=[f"{c}_ix" for c in FACTORS], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in FACTORS], outputCols=[f"{c}_vec" for c in FACTORS],
                             handleInvalid="keep"),
               VectorAssembler(inputCols=[f"{c}_vec" for c in FACTORS], outputCol="features"),
-              LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False)]
+              LinearRegression(loss="huber", regParam=reg, elasticNetParam=0.0, standardization=False)]
     model = Pipeline(stages=stages).fit(train)
-    spread = (model.transform(train).agg(F.stddev(F.col("label") - F.col("prediction"))).collect()[0][0]) or 0.0
+    residual = F.col("label") - F.col("prediction")
+    quartiles = model.transform(train).agg(F.percentile_approx(residual, [0.25, 0.75], 10000)).first()[0] or [0.0, 0.0]
     train.unpersist()
-    return model, float(spread)
+    # Quartiles of a normal distribution are 1.349 standard deviations apart.
+    return model, (quartiles[1] - quartiles[0]) / 1.349
 
 
 def expected_repair(failures: DataFrame, model, spread: float, k: float = 3.0) -> DataFrame:
-    f = failures.withColumn("month_key", F.coalesce(F.col("month_num").cast("string"), F.lit("NA")))
-    p = model.transform(f)
+    """Expected minutes of every failure, and whether its own are unusual.
+
+    The fit gives the middle of the logarithm; the mean of the minutes themselves lies higher,
+    by half the squared spread.
+    """
+    p = model.transform(with_month_key(failures))
     resid = F.log1p(F.greatest(F.col("repair_min"), F.lit(0.0))) - F.col("prediction")
     unusual = F.when(F.col("repair_min").isNotNull(),
                      (F.col("repair_min") < 0) | (F.abs(resid) > k * spread))
     return p.select("area", "site", "failure_type", "month_num", "repair_min",
-                    F.expm1("prediction").alias("expected_min"), unusual.alias("unusual"))
+                    F.expm1(F.col("prediction") + spread ** 2 / 2).alias("expected_min"), unusual.alias("unusual"))
 
 
 def repair_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,37 +113,57 @@ def failure_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- part categories
 
-def fit_categories(labelled: DataFrame, vocabulary: int = 1 << 16, min_docs: int = 2):
+ACCENTED, PLAIN = "áéíóúàèìòùâêîôûäëïöüãõñç", "aeiouaeiouaeiouaeiouaonc"
+
+
+def folded(text: str) -> Column:
+    """A text in lower case without accents, so that LÁMPARA and lampara are one word."""
+    return F.translate(F.lower(text), ACCENTED, PLAIN)
+
+
+def fit_categories(labelled: DataFrame, features: int = 1 << 18):
     """Multinomial naive Bayes over the words of request texts labelled by the rules.
 
-    The vocabulary is learned from the texts (words in at least ``min_docs`` of them, at
-    most ``vocabulary`` words), so smoothing spreads over real words only.
+    Words are hashed, so no vocabulary is gathered however many there are. Words that the
+    labelled texts never use carry no weight.
     """
-    stages = [RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}0-9]+",
-                             toLowercase=True),
-              CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=min_docs),
+    stages = [RegexTokenizer(inputCol="folded", outputCol="words", pattern=r"[^\p{L}0-9]+"),
+              HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
+              IDF(inputCol="counts", outputCol="features", minDocFreq=1),
               StringIndexer(inputCol="category", outputCol="label"),
-              NaiveBayes(smoothing=1.0, modelType="multinomial")]
+              NaiveBayes(smoothing=0.1, modelType="multinomial")]
     # The fit reads the texts once per stage; keep them for its duration only.
-    labelled = labelled.persist()
+    labelled = labelled.withColumn("folded", folded("description")).persist()
     model = Pipeline(stages=stages).fit(labelled)
     labelled.unpersist()
     return model
 
 
-def predict_categories(model, rows: DataFrame) -> DataFrame:
-    labels = model.stages[2].labels
-    out = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    p = out.transform(model.transform(rows))
-    return p.withColumn("confidence", F.array_max(vector_to_array("probability")))
+def predict_categories(model, rows: DataFrame, least_confidence: float = 0.8) -> DataFrame:
+    """The most likely category of every text, or OTROS where its words do not decide."""
+    labels = model.stages[3].labels
+    out = IndexToString(inputCol="prediction", outputCol="likely", labels=labels)
+    p = out.transform(model.transform(rows.withColumn("folded", folded("description"))))
+    return (p.withColumn("confidence", F.array_max(vector_to_array("probability")))
+            .withColumn("predicted_category", F.when(F.col("confidence") >= least_confidence, F.col("likely"))
+                        .otherwise(F.lit(DEFAULT_CATEGORY))))
+
+
+def training_categories(requests: DataFrame) -> DataFrame:
+    """Requests labelled by the keyword rules, which may also match once accents are folded.
+
+    Those that still match none are examples of OTROS: without them, words that only happen to
+    stand beside a keyword would decide.
+    """
+    plain = with_description_category(requests.drop("category").withColumn("_plain", folded("description")), "_plain")
+    return plain.drop("_plain")
 
 
 def description_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely part category of every request: the keyword rule's category where one
     applies, otherwise the category a model trained on rule-labelled texts predicts."""
     h = with_category(read_history(spark, data_dir)).where(F.col("description").isNotNull())
-    labelled = h.where(F.col("category") != DEFAULT_CATEGORY)
-    model = fit_categories(labelled)
+    model = fit_categories(training_categories(h))
     p = predict_categories(model, h.withColumnRenamed("category", "rule_category"))
     final = F.when(F.col("rule_category") == DEFAULT_CATEGORY, F.col("predicted_category")) \
         .otherwise(F.col("rule_category"))

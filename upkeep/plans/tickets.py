@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.classify import with_description_category
@@ -21,7 +21,7 @@ from upkeep.operators.updates import flag_matching_keys, update_where
 from upkeep.plans.fragments import _d_strip
 from upkeep.sources.records import read_json_records, write_json_records
 from upkeep.sources.headers import english_headers
-from upkeep.sources.tables import new_run_dir, normalize_headers, read_table
+from upkeep.sources.tables import new_run_dir, normalize_headers, publish, read_table
 
 TICKET_COLUMNS = ["id", "ticket_no", "part", "quantity", "opened_on", "closed_on", "status", "owner"]
 DEFAULT_AS_OF = dt.date(2025, 1, 2)
@@ -117,6 +117,24 @@ def open_parts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("pieces")))
 
 
+def time_to_close_curve(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per part category, the share of tickets still open after each number of days.
+
+    Open tickets count as watched up to ``as_of`` (the Kaplan-Meier estimate). Tickets are first
+    counted by category and days, so the running product sees one row per day.
+    """
+    still_open = is_open()
+    days = F.when(still_open, F.datediff(as_date(as_of), "opened_on")).otherwise(F.datediff("closed_on", "opened_on"))
+    counted = (with_description_category(read_tickets(spark, data_dir), "part")
+               .select("category", days.alias("days"), still_open.alias("open")).where(F.col("days") >= 0)
+               .groupBy("category", "days").agg(F.count_if(~F.col("open")).alias("closed"), F.count(F.lit(1)).alias("tickets")))
+    by_days = Window.partitionBy("category").orderBy("days")
+    at_risk = F.sum("tickets").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    remaining = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return (counted.withColumn("at_risk", at_risk).withColumn("share_open", remaining).where(F.col("closed") > 0)
+            .select("category", "days", "closed", "at_risk", "share_open"))
+
+
 def ticket_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tickets whose numbers coincide once trimmed and upper-cased."""
     t = read_tickets(spark, data_dir).select("id", "ticket_no", norm("ticket_no").alias("normalized_key"))
@@ -132,9 +150,9 @@ def backfill(tickets: DataFrame, as_of) -> DataFrame:
     return update_where(tickets, missing_close(), {"closed_on": as_date(as_of)})
 
 
-def backfill_close_dates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def backfill_close_dates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Closed tickets lacking a close date get as_of; everything else as stored."""
-    return backfill(read_tickets(spark, data_dir), as_of)
+    return publish_tickets(backfill(read_tickets(spark, data_dir), as_of), target)
 
 
 def edit_keys(edits: DataFrame, action: str) -> DataFrame:
@@ -156,14 +174,16 @@ def reopen(tickets: DataFrame, keys: DataFrame) -> DataFrame:
     return t.drop("_hit")
 
 
-def close_tickets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def close_tickets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Apply the CLOSE requests of the edit log, all dated as_of."""
-    return close(read_tickets(spark, data_dir), edit_keys(read_edits(spark, data_dir), "CLOSE"), as_of)
+    changed = close(read_tickets(spark, data_dir), edit_keys(read_edits(spark, data_dir), "CLOSE"), as_of)
+    return publish_tickets(changed, target)
 
 
-def reopen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def reopen_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the REOPEN requests of the edit log to any ticket, open or closed."""
-    return reopen(read_tickets(spark, data_dir), edit_keys(read_edits(spark, data_dir), "REOPEN"))
+    changed = reopen(read_tickets(spark, data_dir), edit_keys(read_edits(spark, data_dir), "REOPEN"))
+    return publish_tickets(changed, target)
 
 
 def _edit_order() -> Column:
@@ -206,9 +226,13 @@ def apply_edits(tickets: DataFrame, edits: DataFrame) -> DataFrame:
     return apply_latest(tickets, latest_edits(edits))
 
 
-def apply_ticket_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final tickets after the manual edit log, applied per ticket in time order."""
-    return apply_edits(read_tickets(spark, data_dir), read_edits(spark, data_dir))
+def apply_ticket_edits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the manual edit log per ticket in time order, write the tickets and return them.
+
+    The report counts the edits whose number no ticket has.
+    """
+    tickets, edits = read_tickets(spark, data_dir), read_edits(spark, data_dir)
+    return publish_tickets(apply_edits(tickets, edits), target, {"unknown_edits": unknown_edits(tickets, edits).count()})
 
 
 def unknown_edits(tickets: DataFrame, edits: DataFrame) -> DataFrame:
@@ -222,9 +246,9 @@ def assign(tickets: DataFrame, edits: DataFrame) -> DataFrame:
     return apply_edits(tickets, edits.where(F.col("action") == "ASSIGN"))
 
 
-def assign_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_owners(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each ticket's owner from its latest assignment; others unchanged."""
-    return assign(read_tickets(spark, data_dir), read_edits(spark, data_dir))
+    return publish_tickets(assign(read_tickets(spark, data_dir), read_edits(spark, data_dir)), target)
 
 
 def ticket_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +263,13 @@ def ticket_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("acted_at").alias("last_assigned_at")))
 
 
-def write_tickets(tickets: DataFrame, path: str) -> None:
-    """Write a ticket table as a new Parquet folder in one job."""
-    tickets.select(*TICKET_COLUMNS).write.mode("errorifexists").parquet(path)
+def publish_tickets(tickets: DataFrame, target: str | None = None, report: dict | None = None, **counts) -> DataFrame:
+    """Write a ticket table in one step and return it; nothing becomes current if any row lacks
+    its id or number. The report and counts stay with the version (see ``publish``)."""
+    complete = F.col("id").isNotNull() & F.col("ticket_no").isNotNull()
+    checked = F.when(complete, F.col("id")).otherwise(F.raise_error(F.lit("ticket without id or number")).cast("long"))
+    return publish(tickets.select(checked.alias("id"), *TICKET_COLUMNS[1:]),
+                   target or new_run_dir(tickets.sparkSession, "tickets"), report=report, **counts)
 
 
 # ---------------------------------------------------------------- JSON export

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.functions.classify import classify_area
-from upkeep.functions.months import file_stem, month_from_stem, month_number, year_from_filename
+from upkeep.functions.months import NO_MONTH, file_stem, month_from_stem, month_number, year_from_filename
 from upkeep.functions.parse import parse_timestamp
 from upkeep.functions.text import strip
 from upkeep.operators.ranking import ranked
 from upkeep.plans.fragments import FILTER_WORK_ORDERS_SQL, WORK_ORDERS_SQL, _d_strip
 from upkeep.sources.headers import english_headers
-from upkeep.sources.tables import (normalize_headers, read_table, replace_table, require_columns,
-                                   with_optional_columns)
+from upkeep.sources.tables import (new_run_dir, normalize_headers, publish, read_table, replace_table,
+                                   require_columns, with_optional_columns)
 
 BASE_COLUMNS = ["source_file", "month_name", "wonum", "location_code", "area", "scheduled_finish"]
 LINE_COLUMNS = ["wonum", "location_code", "scheduled_finish", "description", "status", "worktype"]
@@ -43,9 +43,11 @@ def read_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_work_orders(read_table(spark, data_dir, "work_orders"))
 
 
-def ingest_work_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All work-order lines in one table with file, file month and area."""
-    return read_work_orders(spark, data_dir)
+def ingest_work_order_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all work-order lines as one table with file, file month and area, and return it."""
+    lines = read_work_orders(spark, data_dir)
+    return publish(lines, target or new_run_dir(spark, "work-orders"),
+                   files_without_month=F.count_if(F.col("month_name") == NO_MONTH)).select(lines.columns)
 
 
 def store_work_orders(work_orders: DataFrame, target: str) -> int:
@@ -117,6 +119,25 @@ def work_orders_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_area_month(read_work_orders(spark, data_dir))
 
 
+def latest_lines(work_orders: DataFrame) -> DataFrame:
+    """One line per trimmed order number, from the newest file that lists it.
+
+    Files count by year and month, unknown ones as oldest; then the latest scheduled finish
+    decides. ``lines`` counts all lines of the order.
+    """
+    line = ["source_file", "file_year", "month_name", "location_code", "area", "scheduled_finish", "description",
+            "status", "worktype"]
+    newest = F.struct(F.coalesce("file_year", F.lit(0)), F.coalesce(month_number("month_name"), F.lit(0)), "scheduled_finish")
+    return (with_file_period(work_orders).groupBy(strip("wonum").alias("wonum"))
+            .agg(F.max_by(F.struct(*line), newest).alias("line"), F.count(F.lit(1)).alias("lines"))
+            .select("wonum", "line.*", "lines"))
+
+
+def current_work_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the table of current work orders and return it."""
+    return publish(latest_lines(read_work_orders(spark, data_dir)), target or new_run_dir(spark, "current-work-orders"))
+
+
 def work_order_schedule_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose scheduled finish falls outside their file's month, by months of lag.
 
@@ -146,11 +167,13 @@ def work_order_schedule_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_order_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order numbers on more than one line, with files and identical-line counts."""
     raw = normalize_headers(read_table(spark, data_dir, "work_orders"))
-    line_cols = [c for c in raw.columns if c != "source_file"]
+    # A digest stands for the whole line, so that long descriptions are not moved.
+    line = F.struct(*[c for c in raw.columns if c != "source_file"])
+    digest = F.sha2(F.to_json(line, {"ignoreNullFields": "false"}), 256)
     g = (raw.groupBy(strip("wonum").alias("wonum_key"))
          .agg(F.count(F.lit(1)).alias("lines"),
               F.count_distinct("source_file").alias("files"),
-              F.count_distinct(F.struct(*line_cols)).alias("_distinct")))
+              F.count_distinct(digest).alias("_distinct")))
     return (g.where(F.col("lines") > 1)
             .select(F.col("wonum_key").alias("wonum"), "lines", "files",
                     (F.col("lines") - F.col("_distinct")).alias("identical_lines")))

@@ -43,6 +43,31 @@ def replace_table(df: DataFrame, target: str, partition_by=None) -> int:
     return int(obs.get["rows"])
 
 
+def publish(df: DataFrame, target: str, partition_by=None, report: dict | None = None, **counts) -> DataFrame:
+    """Write ``df`` as the content of the table at ``target`` and return the table.
+
+    The rows are written in one job and become current together. ``rows`` and the named counts
+    (aggregate columns) are taken while writing and kept with the version, beside ``report``;
+    ``read_report`` returns them.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from upkeep.sources.versions import VersionedTable
+    obs = Observation("written")
+    table = VersionedTable(df.sparkSession, target)
+    version = table.next_version()
+    table.commit(df.observe(obs, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in counts.items()]),
+                 version, lambda: {"report": (report or {}) | obs.get}, partition_by)
+    return table.read(version)
+
+
+def read_report(spark: SparkSession, target: str) -> dict:
+    """What the last ``publish`` to ``target`` counted."""
+    from upkeep.sources.versions import VersionedTable
+    return VersionedTable(spark, target).latest()[1].get("report", {})
+
+
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The current content of a table written by ``replace_table``."""
     from upkeep.sources.versions import VersionedTable

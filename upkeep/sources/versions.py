@@ -50,8 +50,11 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version {version} under {self.root}")
         return self.spark.read.parquet(f"{self.root}/{best['folder']}")
 
-    def commit(self, df: DataFrame, version: int, meta: dict | None = None, partition_by=None) -> None:
-        """Write ``df`` as ``version`` in one job to a new folder, then record the commit."""
+    def commit(self, df: DataFrame, version: int, meta=None, partition_by=None) -> None:
+        """Write ``df`` as ``version`` in one job to a new folder, then record the commit.
+
+        ``meta`` is a dictionary, or a function that gives one once the rows are written.
+        """
         tag = uuid.uuid4().hex[:12]
         folder = f"v={version}-{tag}"
         writer = df.write.mode("errorifexists")
@@ -59,7 +62,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{folder}")
         record = self.spark.createDataFrame(
-            [(version, folder, json.dumps(meta or {}, default=str))], RECORD_SCHEMA)
+            [(version, folder, json.dumps((meta() if callable(meta) else meta) or {}, default=str))], RECORD_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/c{version}-{tag}")
 
     def next_version(self) -> int:
