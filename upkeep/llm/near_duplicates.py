@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.components import components
-from upkeep.llm.shared import read_columns, stored, words_of
+from upkeep.llm.shared import key_filter, may_hold, read_columns, stored, words_of
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -180,7 +180,15 @@ def exact_links(documents: DataFrame, groups: DataFrame, threshold: float) -> Da
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
               .select("id", "block", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
                       (F.col("block") == F.col("other")).alias("alone")))
-    texts = (documents.select(F.col("doc_id").alias("id"), "text").join(placed, "id")
+    marked = key_filter(members, "id")
+
+    def with_group(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(marked, batch.column("id").to_numpy())))
+
+    # Texts without a candidate group, which are most, do not move.
+    texts = (documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text").mapInArrow(with_group, "id long, text string")
+             .join(placed, "id")
              .repartition("task").sortWithinPartitions("task"))
 
     def compare(batches):
@@ -208,10 +216,10 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
     ``class_id`` is the smallest doc_id of all texts connected by similarity, ``copies`` the
     number of documents with the same words, itself included, and ``links`` the number of
     different texts at least ``threshold`` similar to it. Texts without words are alone.
-    Repeated rows count as copies.
+    Repeated rows count as copies; a row without a doc_id is alone.
     """
     depth = prefix_length(threshold, TREES, recall)
-    signed = stored(sign(documents, depth), "signatures")
+    signed = stored(sign(documents.where("doc_id IS NOT NULL"), depth), "signatures")
     texts = signed.groupBy("words").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     copies = stored(signed.groupBy("doc_id").agg(F.min("words").alias("words")).join(texts, "words").drop("words"),
                     "same-words")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,30 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of a ``key_filter``: 16 MB, however many keys there are.
+FILTER_BITS = 1 << 27
+
+
+def key_filter(keys: DataFrame, key: str) -> Broadcast[np.ndarray]:
+    """A filter that tells tasks which long keys may be in a table, before any row moves.
+
+    Its size is fixed: the more keys, the more others pass by chance, so what passes still has
+    to be joined or compared.
+    """
+    bit = F.pmod(key, F.lit(FILTER_BITS))
+    words = (keys.groupBy(F.floor(bit / 64).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({key}, {FILTER_BITS}) % 64 AS int))")).alias("bits"))).toArrow()
+    marked = np.zeros(FILTER_BITS // 64, np.int64)
+    marked[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return keys.sparkSession.sparkContext.broadcast(marked)
+
+
+def may_hold(marked: Broadcast[np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """Which keys pass a ``key_filter``."""
+    bit = keys % FILTER_BITS
+    return (marked.value[bit // 64] >> (bit % 64) & 1).astype(bool)
+
+
 def single_spaced(text: Column) -> Column:
     """The text with every run of white space as one space; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
