@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.shared import read_columns
+from upkeep.llm.shared import read_columns, small_batches, stored
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -118,7 +118,8 @@ def learn_vocabularies(labelled: DataFrame, texts: int = 400, text_chars: int =
     ``text_chars`` characters of each are learned from, which bounds what reaches the driver.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = labelled.groupBy("lang").agg((texts / F.count(F.lit(1))).alias("share"))
+    # Stored, so that its size is known and the texts need not move to meet a few languages.
+    share = stored(labelled.groupBy("lang").agg((texts / F.count(F.lit(1))).alias("share")), "languages")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(share, "lang").where(draw < F.col("share")).select("lang", F.substring("text", 1, text_chars))
     counts: dict[str, Counter] = defaultdict(Counter)
@@ -140,9 +141,9 @@ def identify(documents: DataFrame, vocabularies: tuple[tuple[str, str], ...]) ->
     """
     def run(batches):
         model = language_model(vocabularies)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [model.predict(text.as_py()) for text in batch.column("text")]
-            columns = zip(*found, strict=True) if found else [[]] * 3
+            columns = zip(*found, strict=True)
             types = [pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
