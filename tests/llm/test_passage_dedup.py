@@ -33,7 +33,7 @@ def in_order(rows, unit, least_words):
 
 
 def rows_of(result):
-    return sorted((r.doc_id, r.text, [tuple(s) for s in r.removed]) for r in result.collect())
+    return sorted((r.doc_id, r.text, [tuple(s)[:2] for s in r.removed]) for r in result.collect())
 
 
 @pytest.mark.parametrize("unit,least_words", [("sentence", 6), ("line", 1), ("sentence", 20)])
@@ -55,6 +55,12 @@ def test_passage_inside_a_line(spark):
     assert rows[0][1][start:stop] == PASSAGE
 
 
+def test_spans_name_the_document_that_keeps_them(spark):
+    docs = spark.createDataFrame([(5, PASSAGE), (3, PASSAGE), (4, PASSAGE)], "doc_id long, text string")
+    kept = {r.doc_id: [s.first_id for s in r.removed] for r in remove_repeats(docs).collect()}
+    assert kept == {3: [], 4: [3], 5: [3]}
+
+
 def test_documents(spark, odd_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert rows_of(document_passages(spark, odd_dir)) == in_order(rows, "sentence", 20)

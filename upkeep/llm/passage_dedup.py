@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.shared import read_columns, words_of
+from upkeep.llm.shared import read_columns, small_batches, stored, words_of
 
 #: What separates units of each kind.
 SEPARATORS = {"sentence": re.compile(r"\s*\n\s*|(?<=[.!?])\s+"), "line": re.compile(r"\s*\n\s*"),
@@ -33,7 +33,7 @@ def units_of(text: str, separator: re.Pattern) -> list[tuple[int, int]]:
 def digest_units(documents: DataFrame, unit: str) -> DataFrame:
     """One row per unit that has words, with a 128-bit digest of them."""
     def run(batches):
-        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+        for batch in small_batches(batches):
             places, digests = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 for number, (start, end) in enumerate(units_of(text or "", SEPARATORS[unit])):
@@ -50,11 +50,12 @@ def digest_units(documents: DataFrame, unit: str) -> DataFrame:
     return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, UNIT_SCHEMA)
 
 
-def repeated_spans(units: list[dict], doc_id: int, least_words: int) -> list[tuple[int, int]]:
-    """Spans of a document to remove, given its units whose words occur more than once anywhere.
+def repeated_spans(units: list[dict], doc_id: int, least_words: int) -> list[tuple[int, int, int]]:
+    """Spans of a document to remove, and which document keeps the longest unit of each.
 
-    A unit is kept where it occurs first. Repeats are removed in runs of at least
-    ``least_words`` words without a kept unit between them.
+    ``units`` are those whose words occur more than once anywhere. A unit is kept where it
+    occurs first. Repeats are removed in runs of at least ``least_words`` words without a kept
+    unit between them.
     """
     seen, runs = set(), []
     for unit in sorted({u["number"]: u for u in units}.values(), key=lambda u: u["number"]):
@@ -63,43 +64,49 @@ def repeated_spans(units: list[dict], doc_id: int, least_words: int) -> list[tup
         seen.add(digest)
         if first:
             continue
-        if runs and runs[-1]["number"] == unit["number"] - 1:
-            runs[-1] = unit | {"start": runs[-1]["start"], "words": runs[-1]["words"] + unit["words"]}
+        if runs and runs[-1][-1]["number"] == unit["number"] - 1:
+            runs[-1].append(unit)
         else:
-            runs.append(unit)
-    return [(run["start"], run["stop"]) for run in runs if run["words"] >= least_words]
+            runs.append([unit])
+    return [(run[0]["start"], run[-1]["stop"], max(run, key=lambda u: u["words"])["first_id"])
+            for run in runs if sum(u["words"] for u in run) >= least_words]
 
 
 def remove_repeats(documents: DataFrame, unit: str = "sentence", least_words: int = 20) -> DataFrame:
     """(doc_id, text, removed): every text without its repeated passages.
 
-    ``removed`` lists the cut spans as start and end characters in the original text. The
-    occurrence with the smallest doc_id, and in it the earliest, stays. A null text stays null.
+    ``removed`` lists the cut spans as start and end characters in the original text, each with
+    the document that keeps the passage. The occurrence with the smallest doc_id, and in it the
+    earliest, stays. A null text stays null.
     Rows that share a doc_id count as one document; those without one are left whole.
     """
-    repeated = (digest_units(documents, unit).groupBy("high", "low")
-                .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"))
+    counted = (digest_units(documents, unit).groupBy("high", "low")
+               .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("times")))
+    # Stored, so that Spark can split a very common unit over several tasks of the join.
+    repeated = stored(counted.where("times > 1").drop("times"), "repeated-units")
     fields = ["number", "start", "stop", "words", "high", "low", "first_id"]
     found = (digest_units(documents, unit).join(repeated, ["high", "low"])
              .groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("units")))
 
     def cut(batches):
-        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+        for batch in small_batches(batches):
             texts, removed = [], []
             for doc_id, text, units in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "units")), strict=True):
                 spans = repeated_spans(units or [], doc_id, least_words)
-                borders = [0, *(at for span in spans for at in span), len(text or "")]
+                borders = [0, *(at for span in spans for at in span[:2]), len(text or "")]
                 texts.append(text and "".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)))
-                removed.append([{"start": a, "stop": b} for a, b in spans])
+                removed.append([{"start": a, "stop": b, "first_id": first} for a, b, first in spans])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string()),
-                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))],
+                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("first_id", pa.int64())])))],
                 names=["doc_id", "text", "removed"])
 
     return documents.select("doc_id", "text").join(found, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, text string, removed array<struct<start:int,stop:int>>")
+        cut, "doc_id long, text string, removed array<struct<start:int,stop:int,first_id:long>>")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
-    return remove_repeats(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+    cut = remove_repeats(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select("doc_id", removed.cast("long").alias("n_removed"), "removed", "text")
