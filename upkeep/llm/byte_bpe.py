@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from upkeep.llm.shared import read_columns
+from upkeep.llm.shared import read_columns, small_batches
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a text is split before merging; each match is encoded by itself.
@@ -86,7 +86,7 @@ def _map_column(df: DataFrame, source: str, target: str, convert) -> DataFrame:
     kept = [c for c in df.columns if c != source]
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             values = [convert(v.as_py()) for v in batch.column(source)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(values, pa.binary())],
                                              names=[*kept, target])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from upkeep.llm.shared import read_columns, stored
+from upkeep.llm.shared import read_columns, small_batches, stored
 
 TREES = 8
 LEAF_ROWS = 3000
@@ -142,7 +142,7 @@ def to_matrix(column: pa.Array) -> np.ndarray:
 def in_leaves(vectors: DataFrame, forest: Forest, searching: bool) -> DataFrame:
     """(leaf, id, vector): each vector in its leaf of every tree, or each query in those it searches."""
     def place(batches):
-        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
+        for batch in small_batches(batches, 1024):
             matrix = to_matrix(batch.column("vector"))
             if searching:
                 leaves = forest.nearest_leaves(matrix, forest.searched)
