@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from upkeep.llm.suffix_dedup import anchors, document_substrings, remove_repeated_bytes, sliding
+from upkeep.llm.suffix_dedup import Bucket, anchors, document_substrings, remove_repeated_bytes, sliding
 
 
 def plain(rows, length):
@@ -29,8 +29,9 @@ def rows_of(result):
     return sorted((r.doc_id, r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in result.collect())
 
 
-@pytest.mark.parametrize("length", [40, 100])
-def test_equals_plain_search(spark, length):
+@pytest.mark.parametrize("length,few", [(40, 32), (100, 32), (100, 1)])
+def test_equals_plain_search(spark, monkeypatch, length, few):
+    monkeypatch.setattr(Bucket, "FEW", few)
     rng = random.Random(length)
     base = ["".join(rng.choices("abcdé ", k=500)) for _ in range(6)]
     rows = []

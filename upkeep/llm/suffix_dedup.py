@@ -16,13 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.near_duplicates import sorted_groups
-from upkeep.llm.shared import read_columns
+from upkeep.llm.shared import key_filter, may_hold, read_columns, small_batches
 
 #: Bytes that buckets are made from, a power of two.
 GRAM = 32
-#: Bits of the filter that tells tasks which buckets are shared: 16 MB, however much there is to
-#: filter. A bucket that passes by chance is found to have one member later on.
-FILTER_BITS = 1 << 27
 _FIRST, _LATER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -62,77 +59,105 @@ def text_bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
 
 
-def shared_filter(documents: DataFrame, length: int) -> np.ndarray:
-    """A bit for every bucket that holds more than one position."""
+def shared_buckets(documents: DataFrame, length: int) -> DataFrame:
+    """Buckets that hold more than one position."""
     def run(batches):
-        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+        for batch in small_batches(batches):
             found = [anchors(text_bytes(text), length)[1] for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], names=["bucket"])
 
-    shared = documents.select("text").mapInArrow(run, "bucket long").groupBy("bucket").count().where("count > 1")
-    bit = F.pmod("bucket", F.lit(FILTER_BITS))
-    words = (shared.groupBy(F.floor(bit / 64).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(bucket, {FILTER_BITS}) % 64 AS int))")).alias("bits"))).toPandas()
-    marked = np.zeros(FILTER_BITS // 64, np.int64)
-    marked[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return marked
+    return documents.select("text").mapInArrow(run, "bucket long").groupBy("bucket").count().where("count > 1")
 
 
-def repeats_in_bucket(doc_ids: list[int], places: list[int], before: list[int], contexts: list[bytes], length: int):
-    """(index, start, stop) of what occurs earlier around each of a bucket's positions.
+def common_start(a: bytes, b: bytes) -> int:
+    """How many bytes two strings share from the start."""
+    size = min(len(a), len(b))
+    differing = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
+    return size - (differing.bit_length() + 7) // 8
 
-    Positions come in document order. ``before`` says how many bytes of a context stand before
-    its position.
+
+def common_end(a: bytes, b: bytes) -> int:
+    """How many bytes two strings share up to the end."""
+    size = min(len(a), len(b))
+    differing = int.from_bytes(a[len(a) - size:], "little") ^ int.from_bytes(b[len(b) - size:], "little")
+    return size - (differing.bit_length() + 7) // 8
+
+
+class Bucket:
+    """Contexts of one bucket so far, to find what a new one shares with any of them.
+
+    A context is what stands before and from the position on. Equal strings hold their position
+    at the same place, so contexts are compared side by side from there. Beyond a few contexts
+    all their strings are kept by digest instead, with where each was first seen, which takes the
+    same time for any number.
     """
-    whole: set[tuple[int, bytes]] = set()
-    first: dict[bytes, tuple[int, int]] = {}
-    for i, (doc_id, place, ahead, context) in enumerate(zip(doc_ids, places, before, contexts, strict=True)):
-        origin, starts = place - ahead, len(context) - length + 1
-        if (ahead, context) in whole:
-            yield i, origin, origin + len(context)
-            continue
-        whole.add((ahead, context))
-        repeated = []
-        for start in range(starts):
-            own = doc_id, origin + start
-            if first.setdefault(xxhash.xxh3_128_digest(context[start:start + length]), own) != own:
-                repeated.append(start)
-        if repeated:
-            yield i, origin + repeated[0], origin + repeated[-1] + length
+
+    FEW = 32
+
+    def __init__(self, length: int):
+        self.length = length
+        self.contexts: dict[tuple[bytes, bytes], tuple[int, int]] = {}
+        self.strings: dict[bytes, tuple[int, int]] = {}
+
+    def seen_strings(self, doc_id: int, place: int, before: bytes, after: bytes) -> list[int]:
+        """Keep the strings of a context; tells which of them also start somewhere earlier."""
+        whole, start = before + after, place - len(before)
+        return [i for i in range(len(whole) - self.length + 1)
+                if self.strings.setdefault(xxhash.xxh3_128_digest(whole[i:i + self.length]), (doc_id, start + i))
+                != (doc_id, start + i)]
+
+    def add(self, doc_id: int, place: int, before: bytes, after: bytes) -> tuple[int, int] | None:
+        """Bytes before and from the position on that belong to strings seen earlier."""
+        if (before, after) in self.contexts:
+            return len(before), len(after)
+        left = right = 0
+        if len(self.contexts) < self.FEW:
+            for other_before, other_after in self.contexts:
+                shared = common_end(before, other_before), common_start(after, other_after)
+                if sum(shared) >= self.length:
+                    left, right = max(left, shared[0]), max(right, shared[1])
+        else:
+            if not self.strings:
+                for context, origin in self.contexts.items():
+                    self.seen_strings(*origin, *context)
+            if seen := self.seen_strings(doc_id, place, before, after):
+                left, right = len(before) - seen[0], seen[-1] + self.length - len(before)
+        self.contexts[before, after] = doc_id, place
+        return (left, right) if right else None
 
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, stop): byte spans that consist of strings which occur earlier."""
-    marked = documents.sparkSession.sparkContext.broadcast(shared_filter(documents, length))
+    marked = key_filter(shared_buckets(documents, length), "bucket")
     reach = length - GRAM
 
     def follow(batches):
-        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 data = text_bytes(text)
                 at, buckets = anchors(data, length)
-                bit = buckets % FILTER_BITS
-                passed = np.flatnonzero(marked.value[bit // 64] >> (bit % 64) & 1)
+                passed = np.flatnonzero(may_hold(marked, buckets))
                 content = data.tobytes()
                 for place, bucket in zip(at[passed].tolist(), buckets[passed].tolist(), strict=True):
-                    start = max(0, place - reach)
-                    rows.append((bucket, doc_id, place, place - start, content[start:place + length]))
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+                    rows.append((bucket, doc_id, place, content[max(0, place - reach):place], content[place:place + length]))
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["bucket", "doc_id", "place", "before", "context"])
+                                             names=["bucket", "doc_id", "place", "before", "after"])
 
-    followed = (documents.select("doc_id", "text")
-                .mapInArrow(follow, "bucket long, doc_id long, place int, before int, context binary")
+    followed = (documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+                .mapInArrow(follow, "bucket long, doc_id long, place int, before binary, after binary")
                 .repartition("bucket").sortWithinPartitions("bucket", "doc_id", "place"))
 
     def compare(batches):
         spans = []
         for group in sorted_groups(batches, "bucket"):
             if group.num_rows > 1:
-                columns = [group.column(c).to_pylist() for c in ("doc_id", "place", "before", "context")]
-                spans += [(columns[0][i], start, stop) for i, start, stop in repeats_in_bucket(*columns, length)]
+                bucket = Bucket(length)
+                for doc_id, place, before, after in zip(*(column.to_pylist() for column in group.columns[1:]), strict=True):
+                    if shared := bucket.add(doc_id, place, before, after):
+                        spans.append((doc_id, place - shared[0], place + shared[1]))
             if len(spans) >= 1 << 14:
                 yield spans_batch(spans)
                 spans = []
@@ -164,12 +189,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     A byte is removed if it lies in a string of ``length`` bytes that also starts earlier: in a
     document with a smaller doc_id, or before in the same one. ``removed`` lists the spans in the
     original bytes, ``kept`` is the rest, which may cut through a character. Matches never cross
-    documents. A null text is empty. Rows that share a doc_id count as one document.
+    documents. A null text is empty. Rows that share a doc_id count as one document;
+    those without one are left whole.
     """
     spans = repeated_spans(documents, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches):
-        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+        for batch in small_batches(batches):
             sizes, removed, kept = [], [], []
             for text, own in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 data = text_bytes(text).tobytes()
