@@ -39,7 +39,7 @@ def read_ranks(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)).read_bytes()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def token_bytes(ranks_file: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks_file.splitlines())}
 
@@ -76,7 +76,7 @@ def decode_ids(ids: bytes, ranks_file: bytes) -> bytes:
     return b"".join(map(token_bytes(ranks_file).__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(ranks_file: bytes) -> PieceEncoder:
     return PieceEncoder(ranks_file)
 

@@ -105,7 +105,7 @@ class LanguageModel(dict):
         return costs[0][1], ahead, (sum(map(len, words)) + 2 * len(words)) / costs[0][2]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def language_model(vocabularies: tuple[tuple[str, str], ...]) -> LanguageModel:
     return LanguageModel(dict(vocabularies))
 
@@ -168,7 +168,7 @@ def keep_identified(documents: DataFrame, least_match_length: float = 1.5) -> Da
 
     def run(batches):
         model = language_model(vocabularies)
-        for batch in batches:
+        for batch in small_batches(batches):
             if vocabularies:
                 found = [model.predict(text.as_py()) for text in batch.column("text")]
                 keep = [name != UNDETERMINED and length >= least_match_length for name, _, length in found]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from upkeep.llm.license_templates import LICENSE_NAMES, LICENSE_WORDING
-from upkeep.llm.shared import read_columns, words_of
+from upkeep.llm.shared import read_columns, small_batches, words_of
 
 MARKUP = re.compile(r"<<(optional|end|any \d+)>>")
 ANY = None
@@ -134,9 +134,9 @@ def scan_licenses(documents: DataFrame, names=tuple(LICENSE_NAMES), wording=tupl
     Repeated rows give repeated results.
     """
     def scan(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [scan_text(text, names, wording) for text in batch.column("text").to_pylist()]
-            columns = list(zip(*rows, strict=True)) or [[]] * 7
+            columns = zip(*rows, strict=True)
             types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],

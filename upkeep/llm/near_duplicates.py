@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.components import components
-from upkeep.llm.shared import key_filter, may_hold, read_columns, stored, words_of
+from upkeep.llm.shared import key_filter, may_hold, read_columns, small_batches, stored, words_of
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -75,7 +75,7 @@ def sign(documents: DataFrame, depth: int) -> DataFrame:
     factors = np.random.default_rng(11).integers(1 << 62, size=TREES * depth, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 if words := words_of(text.as_py()):
@@ -183,7 +183,7 @@ def exact_links(documents: DataFrame, groups: DataFrame, threshold: float) -> Da
     marked = key_filter(members, "id")
 
     def with_group(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(may_hold(marked, batch.column("id").to_numpy())))
 
     # Texts without a candidate group, which are most, do not move.
