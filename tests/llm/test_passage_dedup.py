@@ -61,9 +61,24 @@ def test_spans_name_the_document_that_keeps_them(spark):
     assert kept == {3: [], 4: [3], 5: [3]}
 
 
+def test_a_single_repeated_line_is_removed(spark):
+    line = "Please read the safety notes before you start work."
+    rows = [(1, f"One pump was out of oil.\n{line}\nIt runs again."), (2, f"The belt had come off.\n{line}\nA new one is on order.")]
+    result = rows_of(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert result[0][1] == rows[0][1]
+    assert result[1][1] == "The belt had come off.\n\nA new one is on order."
+
+
+def test_short_sentences_count_only_together(spark):
+    rows = [(1, "Yes. It runs."), (2, "No. Oil is low."), (3, "It runs.\nOil is low.\nYes.\nNo."), (4, "Oil is low. Yes. It runs. No."),
+            (5, "Call us. Write to us. Help."), (6, "The belt is new.\nCall us. Write to us. Help.")]
+    result = {r[0]: r[1] for r in rows_of(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))}
+    assert result == dict(rows) | {6: "The belt is new.\n"}
+
+
 def test_documents(spark, odd_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()]
-    assert rows_of(document_passages(spark, odd_dir)) == in_order(rows, "sentence", 20)
+    assert rows_of(document_passages(spark, odd_dir)) == in_order(rows, "sentence", 5)
 
 
 def test_repeated_rows_and_empty_table(spark):

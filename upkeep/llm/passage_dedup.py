@@ -2,8 +2,8 @@
 
 Texts are cut into units (sentences, lines or paragraphs). Units with the same words share a
 digest, and the first document that holds a digest is found for all units at once. What repeats
-is removed where enough repeated words stand together, so that short phrases which many texts
-happen to use are left alone.
+is removed where enough repeated words stand together, so that phrases of a few words which many
+texts happen to use are left alone.
 """
 
 from __future__ import annotations
@@ -21,13 +21,29 @@ from upkeep.llm.shared import read_columns, small_batches, stored, words_of
 #: What separates units of each kind.
 SEPARATORS = {"sentence": re.compile(r"\s*\n\s*|(?<=[.!?])\s+"), "line": re.compile(r"\s*\n\s*"),
               "paragraph": re.compile(r"\s*\n\s*\n\s*")}
+#: A sentence with fewer words says little about where it comes from.
+SHORT_WORDS = 5
 UNIT_SCHEMA = "doc_id long, number int, start int, stop int, words int, high long, low long"
 
 
 def units_of(text: str, separator: re.Pattern) -> list[tuple[int, int]]:
-    """Start and end of every unit, in characters."""
+    """Start and end of every unit, in characters.
+
+    Short sentences that stand together in a line are one unit: alone they are in many texts,
+    so that only all of them together tell a repeated passage.
+    """
     borders = [0, *(at for gap in separator.finditer(text) for at in gap.span()), len(text)]
-    return [(start, end) for start, end in zip(borders[::2], borders[1::2], strict=True) if start < end]
+    units, after_short = [], False
+    for start, end in zip(borders[::2], borders[1::2], strict=True):
+        if start == end:
+            continue
+        short = len(words_of(text[start:end])) < SHORT_WORDS
+        if short and after_short and "\n" not in text[units[-1][1]:start]:
+            units[-1] = units[-1][0], end
+        else:
+            units.append((start, end))
+        after_short = short
+    return units
 
 
 def digest_units(documents: DataFrame, unit: str) -> DataFrame:
@@ -72,7 +88,7 @@ def repeated_spans(units: list[dict], doc_id: int, least_words: int) -> list[tup
             for run in runs if sum(u["words"] for u in run) >= least_words]
 
 
-def remove_repeats(documents: DataFrame, unit: str = "sentence", least_words: int = 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, unit: str = "sentence", least_words: int = 5) -> DataFrame:
     """(doc_id, text, removed): every text without its repeated passages.
 
     ``removed`` lists the cut spans as start and end characters in the original text, each with
