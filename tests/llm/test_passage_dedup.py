@@ -18,12 +18,13 @@ def in_order(rows, unit, least_words):
         spans, run = [], None
         for start, end in units_of(text or "", SEPARATORS[unit]):
             words = tuple(words_of(text[start:end]))
-            if words and words in seen:
+            if not words:
+                continue
+            if words in seen:
                 run = (run[0], end, run[2] + len(words)) if run else (start, end, len(words))
             else:
                 spans, run = spans + ([run] if run else []), None
-            if words:
-                seen.add(words)
+            seen.add(words)
         spans = [(a, b) for a, b, n in spans + ([run] if run else []) if n >= least_words]
         kept = text
         for a, b in reversed(spans):
@@ -76,6 +77,13 @@ def test_short_sentences_count_only_together(spark):
     assert result == dict(rows) | {6: "The belt is new.\n"}
 
 
+def test_lines_without_words_do_not_end_a_run(spark):
+    menu = "Spare parts\n-----\nOpen orders\n-----\nContact"
+    rows = [(1, menu), (2, f"The belt is new.\n{menu}\nIt runs.")]
+    result = rows_of(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [r[1] for r in result] == [menu, "The belt is new.\n\nIt runs."]
+
+
 def test_documents(spark, odd_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert rows_of(document_passages(spark, odd_dir)) == in_order(rows, "sentence", 5)

@@ -47,15 +47,17 @@ def units_of(text: str, separator: re.Pattern) -> list[tuple[int, int]]:
 
 
 def digest_units(documents: DataFrame, unit: str) -> DataFrame:
-    """One row per unit that has words, with a 128-bit digest of them."""
+    """One row per unit that has words, with a 128-bit digest of them. Only these are numbered."""
     def run(batches):
         for batch in small_batches(batches):
             places, digests = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                for number, (start, end) in enumerate(units_of(text or "", SEPARATORS[unit])):
+                number = 0
+                for start, end in units_of(text or "", SEPARATORS[unit]):
                     if words := words_of(text[start:end]):
                         places.append((doc_id, number, start, end, len(words)))
                         digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
+                        number += 1
             table = np.array(places, np.int64).reshape(-1, 5)
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
