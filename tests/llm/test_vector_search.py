@@ -56,3 +56,12 @@ def test_few_vectors(spark):
     assert nearest(one.limit(0), one.limit(0)).collect() == []
     two = one.unionByName(spark.createDataFrame([(7, [-1.0, 0.0])], "vec_id long, vector array<double>"))
     assert found(nearest(two, one)) == {20: [(7, -1.0)]}
+
+
+@pytest.mark.parametrize("count", [15, 21])
+def test_every_other_vector_is_found_where_few_exist(spark, count):
+    vectors = np.random.default_rng(count).normal(size=(count, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    rows = found(nearest(table, table))
+    assert {query: [i for i, _ in own] for query, own in rows.items()} == {
+        query: [i for i, _ in brute_force(range(count), vectors, query)] for query in range(count)}

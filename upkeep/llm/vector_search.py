@@ -30,10 +30,12 @@ ROUNDING = 1e-9
 
 @dataclass
 class Forest:
-    """Perfect binary trees: ``normals[t, i]`` and ``borders[t, i]`` split node i of tree t."""
+    """Perfect binary trees: ``normals[t, i]`` and ``borders[t, i]`` split node i of tree t, and
+    ``sizes[t, j]`` vectors are in its leaf j."""
 
     normals: np.ndarray
     borders: np.ndarray
+    sizes: np.ndarray
     depth: int
     longest: float
     searched: int = 0
@@ -56,17 +58,22 @@ class Forest:
             node = 2 * node + 1 + (np.take_along_axis(margins, node[:, :, None], 2)[:, :, 0] > 0)
         return node - (2 ** self.depth - 1)
 
-    def nearest_leaves(self, queries: np.ndarray, count: int) -> list[list[tuple[int, int]]]:
-        """For each query the (tree, leaf) pairs to search first, over all trees together."""
+    def nearest_leaves(self, queries: np.ndarray, count: int, rows: int = 0) -> list[list[tuple[int, int]]]:
+        """For each query the (tree, leaf) pairs to search first, over all trees together.
+
+        More than ``count`` are taken where no tree's leaves among them hold ``rows`` vectors.
+        """
         inner = 2 ** self.depth - 1
         lifted = np.hstack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros((len(queries), 1))])
-        found = []
+        found, sizes = [], self.sizes.tolist()
         for margins in self.margins(lifted).tolist():
             queue, leaves = [(0.0, tree, 0) for tree in range(len(margins))], []
-            while queue and len(leaves) < count:
+            held = [0] * len(margins)
+            while queue and (len(leaves) < count or max(held) < rows):
                 distance, tree, node = heapq.heappop(queue)
                 if node >= inner:
                     leaves.append((tree, node - inner))
+                    held[tree] += sizes[tree][node - inner]
                     continue
                 margin = margins[tree][node]
                 heapq.heappush(queue, (max(distance, margin), tree, 2 * node + 1))
@@ -79,7 +86,8 @@ def grow_forest(sample: np.ndarray, longest: float, depth: int, trees: int = TRE
     """Split the sample at the median of its projection on the line between two of its vectors."""
     rng = np.random.default_rng(seed)
     inner = 2 ** depth - 1
-    forest = Forest(np.zeros((trees, inner, sample.shape[1] + 1)), np.zeros((trees, inner)), depth, longest)
+    forest = Forest(np.zeros((trees, inner, sample.shape[1] + 1)), np.zeros((trees, inner)),
+                    np.zeros((trees, inner + 1), np.int64), depth, longest)
     lifted = forest.lifted(sample)
     for tree in range(trees):
         held = {0: np.arange(len(lifted))}
@@ -139,13 +147,15 @@ def to_matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1).astype(np.float64)
 
 
-def in_leaves(vectors: DataFrame, forest: Forest, searching: bool) -> DataFrame:
-    """(leaf, id, vector): each vector in its leaf of every tree, or each query in those it searches."""
+def in_leaves(vectors: DataFrame, forest: Forest, neighbours: int = 0) -> DataFrame:
+    """(leaf, id, vector): each vector in its leaf of every tree, or, where ``neighbours`` are
+    wanted, each query in those it searches."""
     def place(batches):
         for batch in small_batches(batches, 1024):
             matrix = to_matrix(batch.column("vector"))
-            if searching:
-                leaves = forest.nearest_leaves(matrix, forest.searched)
+            if neighbours:
+                # One more, as a query may find itself.
+                leaves = forest.nearest_leaves(matrix, forest.searched, neighbours + 1)
             else:
                 leaves = [list(enumerate(row)) for row in forest.leaves(matrix).tolist()]
             row = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
@@ -187,12 +197,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, recall
     forest = fit(vectors, neighbours, recall)
     if forest is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    held = stored(in_leaves(vectors, forest, searching=False), "vector-leaves")
+    held = stored(in_leaves(vectors, forest), "vector-leaves")
+    # One row a leaf, and the number of leaves is bounded by the sample.
+    for leaf, size in held.groupBy("leaf").count().collect():
+        forest.sizes.flat[leaf] = size
     blocks = held.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    # At most a few rows a leaf, and the number of leaves is bounded by the sample.
     placed = held.join(F.broadcast(blocks), "leaf").select(
         "leaf", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "id", "vector")
-    asked = in_leaves(queries, forest, searching=True).join(F.broadcast(blocks), "leaf").select(
+    asked = in_leaves(queries, forest, neighbours).join(F.broadcast(blocks), "leaf").select(
         "leaf", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), F.lit(True).alias("asks"), "id", "vector")
     met = (placed.unionByName(asked).withColumn("block", F.col("leaf") * (1 << 32) + F.col("block"))
            .repartition("block").sortWithinPartitions("block", "asks"))
