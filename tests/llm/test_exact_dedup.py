@@ -27,6 +27,12 @@ def test_groups_equal_dictionary(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in expected(rows) if r[3]]
 
 
+def test_repeated_rows_and_shared_ids_keep_every_text_once(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "c", "x"), (3, "a  b", "x"), (3, "d", "x"), (None, "a b", "x"), (None, "e", "x")]
+    kept = drop_copies(spark.createDataFrame(rows, "doc_id long, text string, text_sha256 string"))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [rows[0], rows[2], rows[4], rows[6]]
+
+
 def test_documents_equal_dictionary(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text")
     assert sorted(map(tuple, find_copies(docs).collect())) == expected([tuple(r) for r in docs.collect()])

@@ -65,9 +65,24 @@ def find_copies(documents: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` without those whose text an earlier ``doc_id`` has."""
-    dropped = stored(find_copies(documents).where(~F.col("kept")).select("doc_id"), "copies")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """One row of ``documents`` for every text: that of the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so that one of several texts under the same id can go
+    without the others.
+    """
+    copies = stored(find_copies(documents).where("group_size > 1").groupBy("doc_id", "kept", "text_sha256")
+                    .agg(F.count(F.lit(1)).alias("times")).where("NOT kept OR times > 1"), "copies")
+    # Stored on its own: it is mostly empty, and then no document moves to find its rows.
+    repeated = stored(copies.where("kept"), "repeated-rows")
+    rows = documents.select(F.struct("*").alias("document"), "doc_id",
+                            F.sha2(single_spaced(F.col("text")), 256).alias("text_sha256"))
+
+    def same(other: DataFrame) -> Column:
+        return rows["doc_id"].eqNullSafe(other["doc_id"]) & (rows["text_sha256"] == other["text_sha256"])
+
+    single = rows.join(copies, same(copies), "left_anti")
+    one_each = rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["text_sha256"])
+    return single.unionByName(one_each).select("document.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
