@@ -1,4 +1,4 @@
-"""Exact duplicates of whole texts, found through an extendible-hash index on shared files.
+"""Exact duplicates of whole texts, found by grouping and kept as an extendible-hash index.
 
 Texts count as equal when they are identical after every run of white space became one space.
 Equal texts are brought together by key and compared byte by byte, counted before they are
