@@ -52,6 +52,15 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, similar_documents(docs).collect())) == by_all_pairs(rows)
 
 
+def test_large_prefix_groups_are_split(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SKETCH_BLOCK", 20)
+    signed = spark.range(400).selectExpr("id AS doc_id", "array(7L) AS prefixes", "cast(repeat('a', 24) AS binary) AS sketch")
+    tasks = near_duplicates.sketches_by_task(signed).groupBy("task").count().collect()
+    assert len(tasks) == 20 * 21 // 2 and max(t["count"] for t in tasks) < 100
+    root = {r.id: r.root for r in components(near_duplicates.candidate_links(signed, 0.9), "test").collect()}
+    assert root == {i: 0 for i in range(1, 400)}
+
+
 def test_documents_equal_all_pairs(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]

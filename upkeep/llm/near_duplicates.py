@@ -4,7 +4,7 @@ Texts with the same words are one from the start. The others are found through a
 MinHash signatures: in each tree, texts that share a prefix of their signature are compared.
 Prefixes are shortened until a pair just at the threshold meets in some tree with the wanted
 probability. What meets is gathered into candidate groups, in which every pair is compared
-exactly, block by block, so that neither pairs nor whole groups are ever moved.
+exactly. Both comparisons go block by block, so that no task holds a whole large group.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ TREES = 24
 DEEPEST = 12
 #: Texts on either side of one exact comparison.
 BLOCK = 256
+#: Texts on either side of one comparison of signatures.
+SKETCH_BLOCK = 2048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,18 +124,29 @@ def linked_roots(similar: Iterator[tuple[int, np.ndarray]], n: int) -> np.ndarra
     return root
 
 
+def sketches_by_task(signed: DataFrame) -> DataFrame:
+    """(doc_id, task, sketch): what each task compares, one or two blocks of a prefix's texts."""
+    entries = signed.select("doc_id", F.explode("prefixes").alias("prefix"))
+    shared = (entries.groupBy("prefix").count().where("count > 1")
+              .select("prefix", F.ceil(F.col("count") / SKETCH_BLOCK).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    placed = (entries.join(shared, "prefix").withColumn("block", block)
+              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+              .select("doc_id", F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
+    return (placed.join(signed.select("doc_id", "sketch"), "doc_id")
+            .repartition("task").sortWithinPartitions("task"))
+
+
 def candidate_links(signed: DataFrame, least_agreement: float) -> DataFrame:
     """(a, b): links that connect all texts that share a prefix and agree in most of their sketch.
 
-    A group's texts are linked to one of them, not with each other.
+    A group's texts are linked to one of them, not with each other. A group beyond a block is
+    compared block against block, in as many tasks as there are pairs of blocks.
     """
-    entries = signed.select("doc_id", F.explode("prefixes").alias("prefix"))
-    shared = entries.groupBy("prefix").count().where("count > 1").select("prefix")
-    met = (entries.join(shared, "prefix").join(signed.select("doc_id", "sketch"), "doc_id")
-           .repartition("prefix").sortWithinPartitions("prefix"))
+    met = sketches_by_task(signed)
 
     def link(batches):
-        for group in sorted_groups(batches, "prefix"):
+        for group in sorted_groups(batches, "task"):
             ids = group.column("doc_id").to_numpy()
             sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
             agreeing = ((i, np.flatnonzero((sketches[:i] == sketches[i]).mean(axis=1) >= least_agreement))
