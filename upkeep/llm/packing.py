@@ -13,19 +13,21 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import unicodedata
 from collections import defaultdict
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from upkeep.llm.byte_bpe import SPACES
-from upkeep.llm.shared import read_columns, small_batches
+from upkeep.llm.shared import WordCache, read_columns, small_batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -33,37 +35,54 @@ TIERS = (256, 512, 1024, 2048)
 #: Tokens that a task packs together, and tokens of a step.
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 16
-WORD = re.compile(f"[^{SPACES}]+")
-CACHED_WORDS = 1 << 17
+#: How the tokenizer splits lower-case text: some endings, letters, single digits and the rest.
+PARTS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
+#: The same for ASCII alone, which is quicker.
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "context int, step_id long")
 
 
-class WordEncoder(dict):
-    """Token ids of each word as little-endian unsigned 32-bit integers, kept for reuse.
+class TextEncoder:
+    """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    The tokenizer drops white space and never joins what it separates, so words can be encoded alone.
+    The tokenizer drops white space and encodes each part of a text by itself, so what is known of a
+    part is kept for reuse. New parts are encoded side by side, as one text, and told apart by the
+    tokens that end a part.
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ends_part = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_part[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.parts = WordCache(self.encode_parts, 1 << 18)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, WORD.findall(text or "")))
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        ids = self.encode_whole(" ".join(parts))
+        ends = (4 * np.flatnonzero(self.ends_part[np.frombuffer(ids, "<u4")]) + 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def split(self, text: str) -> list[str]:
+        if text.isascii():
+            return ASCII_PARTS.findall(text.lower())
+        # Lower case is set character by character: without the form that a sigma takes at a word's end.
+        return PARTS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        # Special tokens are found before anything else, so texts that may hold one are encoded whole.
+        parts = [self.split(text) if text and "<|" not in text else [] for text in texts]
+        known = self.parts.look_up(parts)
+        return [self.encode_whole(text) if text and "<|" in text else b"".join(map(known.__getitem__, split))
+                for text, split in zip(texts, parts, strict=True)]
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    return TextEncoder(tokenizer_json)
 
 
 class Shelf:
@@ -183,7 +202,7 @@ def pack(documents: DataFrame, tokenizer_path: str | None = None, tiers: tuple[i
     types = pa.schema([(n, pa.binary() if n == "ids" else pa.int32() if n == "context" else pa.int64()) for n in names])
 
     def run(batches):
-        encoder = word_encoder(tokenizer_json)
+        encoder = text_encoder(tokenizer_json)
         sequence = step = TaskContext.get().partitionId() << 33
         pool, held = [], 0
 
@@ -196,9 +215,9 @@ def pack(documents: DataFrame, tokenizer_path: str | None = None, tiers: tuple[i
                     [pa.array(column, kind) for column, kind in zip(zip(*rows[start:start + 4096], strict=True), types.types, strict=True)],
                     schema=types)
 
-        for batch in small_batches(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                pool.append((doc_id, encoder.encode(text.as_py()) + end))
+        for batch in small_batches(batches, 128):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+                pool.append((doc_id, ids + end))
                 held += len(pool[-1][1]) // 4
                 if held >= POOL_TOKENS:
                     yield from flush()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,24 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterato
             yield batch.slice(start, rows)
 
 
+class WordCache:
+    """What ``encode`` makes of words, kept for reuse; new words are encoded together."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable], size: int = 1 << 16):
+        self.encode, self.size, self.kept = encode, size, {}
+
+    def look_up(self, texts: list[list[str]]) -> dict[str, object]:
+        """Every word of the texts with its encoding."""
+        words = set().union(*texts)
+        found = {word: self.kept[word] for word in words & self.kept.keys()}
+        new = list(words - found.keys())
+        added = dict(zip(new, self.encode(new), strict=True))
+        if len(self.kept) + len(added) > self.size:
+            self.kept.clear()
+        self.kept.update((word, value) for word, value in added.items() if len(word) <= 64)
+        return found | added
+
+
 #: Bits of a ``key_filter``: 16 MB, however many keys there are.
 FILTER_BITS = 1 << 27
 

@@ -20,6 +20,7 @@ import heapq
 import math
 import os
 import re
+from array import array
 from collections import Counter
 from functools import lru_cache
 from itertools import groupby
@@ -36,13 +37,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from upkeep.llm.shared import read_columns, small_batches, stored
+from upkeep.llm.shared import WordCache, read_columns, small_batches, stored
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Texts are encoded from one such space to the next: no token of either tokenizer reaches across it.
 SEAM = re.compile(r"(?<=\S) ")
-CACHED_WORDS = 1 << 16
 DEALS = 16
 #: Entries of a run, and runs merged at a time.
 RUN_ENTRIES = 1 << 21
@@ -61,65 +61,75 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> tuple[list[str], list[int]]:
-    """Groups as ``a1,a2|b1``, and the linked pairs as ``a << 16 | b``, for tokens ending at the given bytes."""
+def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[str], list[int]]:
+    """Groups as ``a1,a2|b1``, and the linked pairs as ``a << 16 | b``, for tokens of the given byte lengths."""
     groups, links = [], []
     i = j = first_i = first_j = 0
-    while i < len(a):
+    end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
+    while True:
         links.append(a[i] << 16 | b[j])
-        end_a, end_b = ends_a[i], ends_b[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
         if end_a == end_b:
+            i, j = i + 1, j + 1
             groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
+            if i == len(a):
+                return groups, links
             first_i, first_j = i, j
-    return groups, links
+            end_a += sizes_a[a[i]]
+            end_b += sizes_b[b[j]]
+        elif end_a < end_b:
+            i += 1
+            end_a += sizes_a[a[i]]
+        else:
+            j += 1
+            end_b += sizes_b[b[j]]
 
 
-class Aligner(dict):
-    """(groups, counts of tokens, groups and links, linked pairs) of every word, kept for reuse.
+class Aligner:
+    """Aligns texts word by word; what is known of a word is kept for reuse.
 
-    A word whose bytes either tokenizer doesn't give back has no groups (None).
+    That is its groups, its numbers of tokens, groups and links, and its linked pairs. A word whose
+    bytes either tokenizer doesn't give back has no groups (None).
     """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
-        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.by_bytes = Tokenizer.from_str(tokenizer_json)
         self.by_bytes.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.by_piece = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        self.by_piece = piece = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         alphabet = byte_alphabet()
-        self.bytes_a = {i: bytes(alphabet.get(c, 0x3F) for c in token) for token, i in self.by_bytes.get_vocab().items()}
-        self.bytes_b = [bytes([int(p.id_to_piece(i)[3:-1], 16)]) if p.is_byte(i) else p.id_to_piece(i).replace("▁", " ").encode()
-                        for p in [self.by_piece] for i in range(p.get_piece_size())]
-        self.space = self.by_piece.piece_to_id("▁")
-
-    def __missing__(self, word: str):
-        a = self.by_bytes.encode(" " + word, add_special_tokens=False).ids
-        b = self.by_piece.encode(word) if word else [self.space]
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(parts_a) == b"".join(parts_b) == b" " + word.encode():
-            found = None, (0, 0, 0, 0), b""
-        else:
-            groups, links = align(a, b, np.cumsum([len(p) for p in parts_a]).tolist(), np.cumsum([len(p) for p in parts_b]).tolist())
-            found = ";".join(groups), (len(a), len(b), len(groups), len(links)), np.array(links, np.uint32).tobytes()
-        if len(word) <= 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def align_text(self, text: str | None) -> tuple[str, tuple[int, ...], np.ndarray, np.ndarray]:
-        """Groups, counts, linked pairs and how often each is linked; a pair may stand there repeatedly."""
-        words = SEAM.split(text) if text else []
-        counted = Counter(words)
-        found = {word: self[word] for word in counted}
-        if not words or any(groups is None for groups, _, _ in found.values()):
-            return "", (0, 0, 0, 0), np.empty(0, np.uint32), np.empty(0, np.int64)
-        groups = {word: groups for word, (groups, _, _) in found.items()}
-        times = np.fromiter(counted.values(), np.int64, len(counted))
-        counts = np.array([c for _, c, _ in found.values()], np.int64)
-        pairs = np.frombuffer(b"".join([links for _, _, links in found.values()]), np.uint32)
-        return ";".join([groups[word] for word in words]), tuple((times @ counts).tolist()), pairs, np.repeat(times, counts[:, 3])
+        tokens = sorted((i, token) for token, i in self.by_bytes.get_vocab().items())
+        self.bytes_a = [bytes(alphabet.get(c, 0x3F) for c in token) for _, token in tokens]
+        self.bytes_b = [bytes([int(piece.id_to_piece(i)[3:-1], 16)]) if piece.is_byte(i)
+                        else piece.id_to_piece(i).replace("▁", " ").encode() for i in range(piece.get_piece_size())]
+        self.sizes_a, self.sizes_b = [*map(len, self.bytes_a)], [*map(len, self.bytes_b)]
+        self.space = piece.piece_to_id("▁")
+        self.words = WordCache(self.align_words, 1 << 17)
+
+    def align_words(self, words: list[str]):
+        by_bytes = self.by_bytes.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
+        for word, found, b in zip(words, by_bytes, self.by_piece.encode(words, num_threads=1), strict=True):
+            a, b, whole = found.ids, b or [self.space], b" " + word.encode()
+            if b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b]):
+                groups, links = align(a, b, self.sizes_a, self.sizes_b)
+                yield ";".join(groups), (len(a), len(b), len(groups), len(links)), array("I", links).tobytes()
+            else:
+                yield None, (0, 0, 0, 0), b""
+
+    def align_texts(self, texts: list[str | None]):
+        """Groups, their counts, linked pairs and how often each is linked; a pair may stand there repeatedly."""
+        split = [SEAM.split(text) if text else [] for text in texts]
+        known = self.words.look_up(split)
+        for words in split:
+            counted = Counter(words)
+            found = [known[word] for word in counted]
+            if not words or any(groups is None for groups, _, _ in found):
+                yield "", (0, 0, 0, 0), np.empty(0, np.uint32), np.empty(0, np.int64)
+                continue
+            times = np.fromiter(counted.values(), np.int64, len(counted))
+            counts = np.array([numbers for _, numbers, _ in found], np.int64)
+            pairs = np.frombuffer(b"".join([links for _, _, links in found]), np.uint32)
+            yield (";".join([known[word][0] for word in words]), tuple((times @ counts).tolist()), pairs,
+                   np.repeat(times, counts[:, 3]))
 
 
 @lru_cache(maxsize=1)
@@ -188,8 +198,8 @@ def align_documents(documents: DataFrame, tokenizer_path: str | None = None, mod
 
         for batch in small_batches(batches, 128):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                groups, counts, pairs, times = model.align_text(text.as_py())
+            found = model.align_texts(batch.column("text").to_pylist())
+            for doc_id, (groups, counts, pairs, times) in zip(batch.column("doc_id").to_pylist(), found, strict=True):
                 rows.append((current.number, current.add(pairs, times), doc_id, *counts, groups, *[None] * 5))
                 if current.entries >= RUN_ENTRIES or current.documents == RUN_DOCUMENTS:
                     yield from written()
