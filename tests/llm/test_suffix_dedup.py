@@ -66,3 +66,14 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "x" * 10), (1, "x" * 10)], "doc_id long, text string")
     assert [r.n_bytes for r in remove_repeated_bytes(docs).collect()] == [10, 10]
     assert remove_repeated_bytes(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("few", [32, 0])
+def test_rows_under_one_id_are_no_copies_of_each_other(spark, monkeypatch, few):
+    monkeypatch.setattr(Bucket, "FEW", few)
+    rng = random.Random(8)
+    text, other = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(2))
+    rows = [(1, text), (1, text), (2, other), (2, other), (3, other)]
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in
+                  remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert kept == sorted([*rows[:4], (3, "")])

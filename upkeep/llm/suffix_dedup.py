@@ -108,11 +108,14 @@ class Bucket:
 
     def add(self, doc_id: int, place: int, before: bytes, after: bytes) -> tuple[int, int] | None:
         """Bytes before and from the position on that belong to strings seen earlier."""
-        if (before, after) in self.contexts:
-            return len(before), len(after)
+        if first := self.contexts.get((before, after)):
+            # A row that stands twice in the table is no earlier occurrence of itself.
+            return (len(before), len(after)) if first != (doc_id, place) else None
         left = right = 0
         if len(self.contexts) < self.FEW:
-            for other_before, other_after in self.contexts:
+            for (other_before, other_after), origin in self.contexts.items():
+                if origin == (doc_id, place):
+                    continue
                 shared = common_end(before, other_before), common_start(after, other_after)
                 if sum(shared) >= self.length:
                     left, right = max(left, shared[0]), max(right, shared[1])
