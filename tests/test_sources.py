@@ -95,7 +95,8 @@ def test_csv_exports_keep_text_and_multiline_fields(spark, tmp_path):
     # a key with leading zeros and a narrow no-break space in the date.
     text = ('\ufeffWONUM , LongDesc,RPTDATE,siteid\n'
             '007,"Valvula pz: 2\ncon ""rosca""","May\u202f31, 2024 8:05\u202fAM",S01\n'
-            ' cm1 ,NA,sin fecha,S02\n')
+            ' cm1 ,NA,sin fecha,S02\n'
+            'NA,NAVE,N/A,null\n')
     path = tmp_path / "open_cm_20240601.csv"
     path.write_bytes(text.encode("utf-8"))
     lines = read_export_files(spark, str(tmp_path))
@@ -103,7 +104,8 @@ def test_csv_exports_keep_text_and_multiline_fields(spark, tmp_path):
                  key=str)
     assert got == sorted([
         (dt.date(2024, 6, 1), "007", 'Valvula \ncon "rosca"', 2, dt.date(2024, 5, 31)),
-        (dt.date(2024, 6, 1), "CM1", "NA", 1, None),
+        (dt.date(2024, 6, 1), "CM1", "", 1, None),
+        (dt.date(2024, 6, 1), None, "NAVE", 1, None),  # tokens for missing values are no keys or parts
     ], key=str)
     raw = read_csv_export(spark, str(tmp_path))
     assert "wonum" in raw.columns and "longdesc" in raw.columns
@@ -216,3 +218,15 @@ def test_csv_columns_go_by_name(spark, tmp_path):
     (tmp_path / "b.csv").write_text("\ufeffStatus, WONUM\r\nWAPPR,008\r\n", newline="")
     rows = read_csv_export(spark, str(tmp_path)).select("export_file", "wonum", "longdesc", "status").collect()
     assert sorted(map(tuple, rows)) == [("a.csv", "007", "pump", "INPRG"), ("b.csv", "008", None, "WAPPR")]
+
+
+def test_empty_history_upload_leaves_a_readable_table(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/corrective_history.parquet")
+    target = str(tmp_path / "history")
+    columns = history.load_corrective_history(spark, odd_dir, target).dtypes
+    # Made up: an upload without rows, and one of which no date can be read.
+    for name, rows in (("none", raw.limit(0)), ("undated", raw.withColumn("cdate", F.lit("sin fecha")))):
+        rows.write.parquet(str(tmp_path / name / "corrective_history.parquet"))
+        loaded = history.load_corrective_history(spark, str(tmp_path / name), target)
+        assert loaded.dtypes == columns and dict(columns)["year"] == "int"
+        assert loaded.count() == history.read_stored_history(spark, target).count() == rows.count()

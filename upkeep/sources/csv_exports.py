@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from upkeep.operators.cleaning import union_exports
 
+#: Fields that stand for a missing value when they hold nothing else.
+MISSING = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+           "NULL", "NaN", "None", "n/a", "nan", "null"]
+
 
 def _clean_header(name: str) -> str:
     return name.replace("\ufeff", "").strip().lower()
@@ -32,12 +36,13 @@ def read_csv_export(spark: SparkSession, path: str, encoding: str = "UTF-8",
     ``file_column`` is set, each row's file name.
 
     Columns go by name: files may order them differently, and one that lacks a column has nulls.
+    Tokens such as ``NA`` are read as null, in keys too.
     """
     tables = []
     for files in files_by_header(spark, path, encoding):
         df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
               .option("encoding", encoding).csv(files))
-        named = df.toDF(*[_clean_header(c) for c in df.columns])
+        named = df.toDF(*[_clean_header(c) for c in df.columns]).replace(MISSING, None)
         tables.append(named.withColumn(file_column, F.col("_metadata.file_name")) if file_column else named)
     if not tables:
         raise FileNotFoundError(f"no CSV files at {path}")

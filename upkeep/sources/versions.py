@@ -17,6 +17,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 RECORD_SCHEMA = "version long, folder string, meta string"
@@ -48,7 +49,10 @@ class VersionedTable:
         best = self._newest(version)
         if not best:
             raise FileNotFoundError(f"no committed version {version} under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{best['folder']}")
+        reader = self.spark.read
+        if "schema" in best:  # a version without rows may have no file to tell its columns from
+            reader = reader.schema(StructType.fromJson(best["schema"]))
+        return reader.parquet(f"{self.root}/{best['folder']}")
 
     def commit(self, df: DataFrame, version: int, meta=None, partition_by=None) -> None:
         """Write ``df`` as ``version`` in one job to a new folder, then record the commit.
@@ -61,8 +65,9 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{folder}")
-        record = self.spark.createDataFrame(
-            [(version, folder, json.dumps((meta() if callable(meta) else meta) or {}, default=str))], RECORD_SCHEMA)
+        columns = sorted(df.schema, key=lambda field: field.name in (partition_by or ()))  # as they are read back
+        described = {"schema": StructType(columns).jsonValue()} | ((meta() if callable(meta) else meta) or {})
+        record = self.spark.createDataFrame([(version, folder, json.dumps(described, default=str))], RECORD_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/c{version}-{tag}")
 
     def next_version(self) -> int:
