@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,11 +106,6 @@ class LanguageModel(dict):
         return costs[0][1], ahead, (sum(map(len, words)) + 2 * len(words)) / costs[0][2]
 
 
-@lru_cache(maxsize=1)
-def language_model(vocabularies: tuple[tuple[str, str], ...]) -> LanguageModel:
-    return LanguageModel(dict(vocabularies))
-
-
 def learn_vocabularies(labelled: DataFrame, texts: int = 400, text_chars: int = 5000,
                        vocabulary_chars: int = 60_000) -> tuple[tuple[str, str], ...]:
     """(language, its most frequent words) from labelled rows (doc_id, text, lang).
@@ -140,7 +136,7 @@ def identify(documents: DataFrame, vocabularies: tuple[tuple[str, str], ...]) ->
     whose name sorts first. Repeated rows give repeated results.
     """
     def run(batches):
-        model = language_model(vocabularies)
+        model = LanguageModel(dict(vocabularies))  # anew in each task: a worker that lives on would keep it
         for batch in small_batches(batches):
             found = [model.predict(text.as_py()) for text in batch.column("text")]
             columns = zip(*found, strict=True)
@@ -166,19 +162,22 @@ def keep_identified(documents: DataFrame, least_match_length: float = 1.5) -> Da
     """
     vocabularies = learn_vocabularies(documents.where(~held_out()))
 
-    def run(batches):
-        model = language_model(vocabularies)
-        for batch in small_batches(batches):
+    # Only the texts go to Python; the other columns stay where they are.
+    @F.pandas_udf("lang string, keep boolean")
+    def decide(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = LanguageModel(dict(vocabularies))
+        for part in texts:
             if vocabularies:
-                found = [model.predict(text.as_py()) for text in batch.column("text")]
-                keep = [name != UNDETERMINED and length >= least_match_length for name, _, length in found]
-                languages = pa.array([name for name, _, _ in found], pa.string())
-                batch = batch.set_column(batch.schema.get_field_index("lang"), "lang", languages)
+                found = [model.predict(text) for text in part]
+                yield pd.DataFrame({"lang": [name for name, _, _ in found],
+                                    "keep": [name != UNDETERMINED and length >= least_match_length for name, _, length in found]})
             else:
-                keep = [bool(words_of(text.as_py())) for text in batch.column("text")]
-            yield batch.filter(pa.array(keep, pa.bool_()))
+                yield pd.DataFrame({"lang": None, "keep": [bool(words_of(text)) for text in part]})
 
-    return documents.mapInArrow(run, documents.schema)
+    # Declared as not deterministic so that the filter does not decide a second time.
+    decided = documents.select(F.struct("*").alias("document"), decide.asNondeterministic()("text").alias("decided"))
+    lang = F.coalesce("decided.lang", "document.lang").alias("lang")
+    return decided.where("decided.keep").select(*[lang if c == "lang" else F.col("document")[c].alias(c) for c in documents.columns])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

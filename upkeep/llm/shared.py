@@ -49,10 +49,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that long texts and what is made of them
-    are never held for many rows at once."""
+    are never held for many rows at once.
+
+    Workers live on between tasks, so what the batches took is given back after the last one."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 class WordCache:
