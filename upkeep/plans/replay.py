@@ -10,6 +10,7 @@ is told by comparing numbers.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,10 +37,24 @@ class Replay(NamedTuple):
     edits: DataFrame
 
 
+def day_list(lines: DataFrame) -> list[dt.date]:
+    """The days of the exports in order: one per export, so the list stays small whatever they hold."""
+    return [row[0] for row in lines.select("export_day").distinct().orderBy("export_day").collect()]
+
+
+def listing_runs(lines: DataFrame, days: Column) -> DataFrame:
+    """(_key, idx, valid, content, run_start): each key's listings, with the first export of the run of
+    consecutive ones that each belongs to."""
+    by_key = Window.partitionBy("_key").orderBy("idx")
+    return (key_listings(lines).select(F.col("ticket_no").alias("_key"), "valid", "content",
+                                       F.array_position(days, F.col("export_day")).cast("int").alias("idx"))
+            .withColumn("run", F.col("idx") - F.row_number().over(by_key))
+            .withColumn("run_start", F.min("idx").over(Window.partitionBy("_key", "run")))
+            .drop("run"))
+
+
 def prepare(tickets: DataFrame, lines: DataFrame, edits: DataFrame) -> Replay:
-    # One day per export, so the list stays small whatever the exports hold.
-    found = lines.select("export_day").distinct().orderBy("export_day").collect()
-    days = F.array(*[F.lit(row[0]) for row in found]).cast("array<date>")
+    days = F.array(*[F.lit(day) for day in day_list(lines)]).cast("array<date>")
     history = stored_rows(key_history(lines, days), "listing-history")
     stored = tickets.select(norm("ticket_no").alias("_key")).distinct().withColumn("_stored", F.lit(True))
     since = F.when(F.col("_stored"), 0).otherwise(F.col("first_valid"))
@@ -129,12 +144,7 @@ def states_at_edits(tickets: DataFrame, lines: DataFrame, replay: Replay) -> Dat
     An edit looks up the events before it in its ticket's own sequence of listings and edits. Exports
     that do not list a ticket have no rows there: each listing says where its run of listings began.
     """
-    by_key = Window.partitionBy("_key").orderBy("idx")
-    listings = (key_listings(lines).select(F.col("ticket_no").alias("_key"), "valid",
-                                           F.array_position(replay.days, F.col("export_day")).cast("int").alias("idx"))
-                .withColumn("run", F.col("idx") - F.row_number().over(by_key))
-                .withColumn("run_start", F.min("idx").over(Window.partitionBy("_key", "run")))
-                .select("_key", "idx", "valid", "run_start"))
+    listings = listing_runs(lines, replay.days).drop("content")
     events = listings.unionByName(replay.edits.where(matched()), allowMissingColumns=True)
     earlier = (Window.partitionBy("_key").orderBy("idx", F.col("edit_id").isNotNull(), "acted_at", "edit_id")
                .rowsBetween(Window.unboundedPreceding, -1))
