@@ -37,8 +37,9 @@ POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 16
 #: How the tokenizer splits lower-case text: some endings, letters, single digits and the rest.
 PARTS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
-#: The same for ASCII alone, which is quicker.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+#: The same for characters below U+0100, which is quicker.
+LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+                         r"|[^\t-\r \x85\xa00-9a-z\xaa\xb2\xb3\xb5\xb9\xba\xbc-\xbe\xdf-\xf6\xf8-\xff]+")
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "context int, step_id long")
 
@@ -59,7 +60,7 @@ class TextEncoder:
         self.parts = WordCache(self.encode_parts, 1 << 18)
 
     def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         ids = self.encode_whole(" ".join(parts))
@@ -67,8 +68,8 @@ class TextEncoder:
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
     def split(self, text: str) -> list[str]:
-        if text.isascii():
-            return ASCII_PARTS.findall(text.lower())
+        if text.isascii() or max(text) < "\u0100":
+            return LATIN_PARTS.findall(text.lower())
         # Lower case is set character by character: without the form that a sigma takes at a word's end.
         return PARTS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
@@ -215,7 +216,7 @@ def pack(documents: DataFrame, tokenizer_path: str | None = None, tiers: tuple[i
                     [pa.array(column, kind) for column, kind in zip(zip(*rows[start:start + 4096], strict=True), types.types, strict=True)],
                     schema=types)
 
-        for batch in small_batches(batches, 128):
+        for batch in small_batches(batches):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
                 pool.append((doc_id, ids + end))
                 held += len(pool[-1][1]) // 4

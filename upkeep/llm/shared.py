@@ -62,18 +62,19 @@ class WordCache:
     """What ``encode`` makes of words, kept for reuse; new words are encoded together."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable], size: int = 1 << 16):
-        self.encode, self.size, self.kept = encode, size, {}
+        self.encode, self.size, self.kept, self.long = encode, size, {}, []
 
     def look_up(self, texts: list[list[str]]) -> dict[str, object]:
-        """Every word of the texts with its encoding."""
-        words = set().union(*texts)
-        found = {word: self.kept[word] for word in words & self.kept.keys()}
-        new = list(words - found.keys())
-        added = dict(zip(new, self.encode(new), strict=True))
-        if len(self.kept) + len(added) > self.size:
+        """Every word of the texts with its encoding, among others, until the next call."""
+        if len(self.kept) > self.size:
             self.kept.clear()
-        self.kept.update((word, value) for word, value in added.items() if len(word) <= 64)
-        return found | added
+        else:
+            for word in self.long:
+                del self.kept[word]
+        new = list(set().union(*texts).difference(self.kept))
+        self.kept.update(zip(new, self.encode(new), strict=True))
+        self.long = [word for word in new if len(word) > 64]
+        return self.kept
 
 
 #: Bits of a ``key_filter``: 16 MB, however many keys there are.
