@@ -64,24 +64,29 @@ def byte_alphabet() -> dict[str, int]:
 def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[str], list[int]]:
     """Groups as ``a1,a2|b1``, and the linked pairs as ``a << 16 | b``, for tokens of the given byte lengths."""
     groups, links = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
+    rest_a, rest_b = iter(a), iter(b)
+    i, j = next(rest_a), next(rest_b)
+    end_a, end_b = sizes_a[i], sizes_b[j]
+    left, right = str(i), str(j)
     while True:
-        links.append(a[i] << 16 | b[j])
-        if end_a == end_b:
-            i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            if i == len(a):
-                return groups, links
-            first_i, first_j = i, j
-            end_a += sizes_a[a[i]]
-            end_b += sizes_b[b[j]]
-        elif end_a < end_b:
-            i += 1
-            end_a += sizes_a[a[i]]
+        links.append(i << 16 | j)
+        if end_a < end_b:
+            i = next(rest_a)
+            end_a += sizes_a[i]
+            left += f",{i}"
+        elif end_b < end_a:
+            j = next(rest_b)
+            end_b += sizes_b[j]
+            right += f",{j}"
         else:
-            j += 1
-            end_b += sizes_b[b[j]]
+            groups.append(f"{left}|{right}")
+            i = next(rest_a, None)
+            if i is None:
+                return groups, links
+            j = next(rest_b)
+            end_a += sizes_a[i]
+            end_b += sizes_b[j]
+            left, right = str(i), str(j)
 
 
 class Aligner:
@@ -103,12 +108,22 @@ class Aligner:
                         else piece.id_to_piece(i).replace("▁", " ").encode() for i in range(piece.get_piece_size())]
         self.sizes_a, self.sizes_b = [*map(len, self.bytes_a)], [*map(len, self.bytes_b)]
         self.space = piece.piece_to_id("▁")
-        self.words = WordCache(self.align_words, 1 << 17)
+        self.words = WordCache(self.align_words, 1 << 18)
+
+    def encode_by_bytes(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word after a space. They are encoded as one text, which is cut by the tokens' bytes."""
+        ids = self.by_bytes.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.cumsum(np.array(self.sizes_a)[ids])
+        cuts = np.searchsorted(ends, np.cumsum([len(word.encode()) + 1 for word in words])) + 1
+        return [ids[start:end] for start, end in zip([0, *cuts.tolist()], cuts.tolist())]
 
     def align_words(self, words: list[str]):
-        by_bytes = self.by_bytes.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
-        for word, found, b in zip(words, by_bytes, self.by_piece.encode(words, num_threads=1), strict=True):
-            a, b, whole = found.ids, b or [self.space], b" " + word.encode()
+        # After white space at a word's end the next one would be split differently.
+        plain = [word for word in words if word and not word[-1].isspace()]
+        by_bytes = dict(zip(plain, self.encode_by_bytes(plain), strict=True)) if plain else {}
+        for word, b in zip(words, self.by_piece.encode(words, num_threads=1), strict=True):
+            a = by_bytes.get(word) or self.encode_by_bytes([word])[0]
+            b, whole = b or [self.space], b" " + word.encode()
             if b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b]):
                 groups, links = align(a, b, self.sizes_a, self.sizes_b)
                 yield ";".join(groups), (len(a), len(b), len(groups), len(links)), array("I", links).tobytes()
