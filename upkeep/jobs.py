@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upkeep.plans import exports, failures, history, models, replay, selections, stops, summaries, tickets, work_orders
+from upkeep.plans import exports, failures, history, models, rates, replay, selections, spelling, stops, summaries, tickets, work_orders
 from upkeep.streaming import alerts, counts, tickets as ticket_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -41,7 +41,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         counts.stream_work_order_counts, counts.stream_history_monthly, ticket_streams.stream_ticket_exports,
         ticket_streams.stream_ticket_edits,
         selections.filtered_executive_summary, selections.filtered_reliability_report,
-        stops.time_between_failures, stops.site_downtime_by_month, failures.repair_time_outliers,
+        stops.time_between_failures, stops.site_downtime_by_month, stops.failures_during_repairs,
+        failures.repair_time_outliers, rates.rate_changes, spelling.misspelt_part_words,
         work_orders.current_work_orders, history.uncategorised_words, exports.tickets_as_of_export,
         tickets.time_to_close_curve,
         models.repair_time_model, models.failure_count_forecast, models.description_category_model,

@@ -187,11 +187,15 @@ def part_demand_by_location_month(spark: SparkSession, data_dir: str) -> DataFra
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def request_words() -> F.Column:
+    """The distinct words of a request, upper-cased."""
+    return F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+
+
 def uncategorised_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of requests without a part category, with how many orders of either kind hold them."""
-    words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
     other = F.col("category") != DEFAULT_CATEGORY
-    return (with_category(read_history(spark, data_dir)).select("category", F.explode(words).alias("word"))
+    return (with_category(read_history(spark, data_dir)).select("category", F.explode(request_words()).alias("word"))
             .groupBy("word").agg(F.count_if(~other).alias("otros_orders"), F.count_if(other).alias("other_orders"))
             .where(F.col("otros_orders") > 0)
             .withColumn("otros_share", F.col("otros_orders") / (F.col("otros_orders") + F.col("other_orders"))))
