@@ -6,7 +6,7 @@ from upkeep.sources.tables import read_current
 
 
 def test_catalogue_names_every_job_once():
-    assert len(JOBS) == 97
+    assert len(JOBS) == 98
     assert all(name == f.__name__ for name, f in JOBS.items())
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upkeep.plans import exports, failures, history, models, rates, replay, selections, spelling, stops, summaries, tickets, work_orders
+from upkeep.plans import (exports, failures, history, models, rates, refresh, replay, selections, spelling, stops, summaries,
+                          tickets, work_orders)
 from upkeep.streaming import alerts, counts, tickets as ticket_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,7 +38,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.history_duplicate_orders, history.approx_top_history_locations, history.history_analysis,
         history.repeat_orders_by_asset,
         replay.rebuild_ticket_table, replay.rebuild_ticket_table_rejects, replay.ticket_state_at_edit,
-        alerts.ticket_age_alerts, summaries.repair_time_summaries,
+        refresh.refresh_dashboard_tables, alerts.ticket_age_alerts, summaries.repair_time_summaries,
         counts.stream_work_order_counts, counts.stream_history_monthly, ticket_streams.stream_ticket_exports,
         ticket_streams.stream_ticket_edits,
         selections.filtered_executive_summary, selections.filtered_reliability_report,

@@ -179,14 +179,17 @@ def categories_by_location(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     return categories_at(in_top_locations(read_history(spark, data_dir), k))
 
 
-def part_demand_by_location_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per location, year, month and part category, every location included."""
-    h = with_category(read_history(spark, data_dir))
-    return (h.where(F.col("month_num").isNotNull() & F.col("category").isNotNull())
+def part_demand(history: DataFrame) -> DataFrame:
+    return (with_category(history).where(F.col("month_num").isNotNull() & F.col("category").isNotNull())
             .groupBy(location_of().alias("location"), "year", "month_num", "category")
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def part_demand_by_location_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per location, year, month and part category, every location included."""
+    return part_demand(read_history(spark, data_dir))
+
+
 def request_words() -> F.Column:
     """The distinct words of a request, upper-cased."""
     return F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))

@@ -145,6 +145,18 @@ def read_workbook_folder(spark: SparkSession, folder: str, pattern: str = "*.xls
     return files.select("path", "content").mapInArrow(_rows(columns), schema)
 
 
+def stream_workbook_folder(spark: SparkSession, folder: str, columns: list[str], workbooks_per_trigger: int) -> DataFrame:
+    """The workbooks that arrive directly in ``folder`` as a stream of the named columns, all text.
+
+    A workbook counts as new by its name, whatever its date, so one copied in with an old date is read too.
+    """
+    files = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+             .option("maxFilesPerTrigger", workbooks_per_trigger).option("maxFileAge", "36500d")
+             .option("pathGlobFilter", "*.xlsx").load(f"{folder.rstrip('/')}/*.xlsx"))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["source_file", *columns]])
+    return files.select("path", "content").mapInArrow(_rows(columns), schema)
+
+
 def read_workbook(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """The first sheet of one workbook, first row as header."""
     folder, name = posixpath.split(path)
