@@ -5,7 +5,9 @@ import random
 import re
 from collections import defaultdict
 
-from upkeep.llm.exact_dedup import build_index, directory, drop_copies, find_copies
+from pyspark.sql import functions as F
+
+from upkeep.llm.exact_dedup import build_index, directory, drop_copies, find_copies, look_up, with_bucket
 
 
 def expected(rows):
@@ -40,7 +42,8 @@ def test_documents_equal_dictionary(spark, odd_dir):
 
 def test_overfull_buckets_split(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "'text ' || id AS text")
-    sizes = {(r.depth, r.bucket): r["count"] for r in build_index(docs, capacity=100).groupBy("depth", "bucket").count().collect()}
+    keys = docs.selectExpr("xxhash64(text) AS key")
+    sizes = {(r.depth, r.bucket): r["count"] for r in build_index(docs, directory(keys, 100)).groupBy("depth", "bucket").count().collect()}
     assert sum(sizes.values()) == 3000 and max(sizes.values()) <= 100
     # Buckets cover the key space without overlap.
     assert sum(2.0 ** -depth for depth, _ in sizes) <= 1
@@ -53,5 +56,16 @@ def test_keys_that_cannot_be_split_overflow(spark):
     assert [(r.depth, r.bucket) for r in buckets.collect()] == [(bits, 0)]
 
 
+def test_texts_are_found_in_their_bucket_only(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'text ' || id % 500 AS text")
+    rows = docs.selectExpr("doc_id", "xxhash64(text) AS key", "sha2(text, 256) AS text_sha256")
+    found = directory(rows.select("key").distinct(), 20)
+    index, placed = build_index(docs, found), with_bucket(rows, found)
+    for r in placed.collect():
+        assert r.bucket == (r.key % 2 ** 64) >> (64 - r.depth)
+    assert {tuple(r) for r in look_up(placed, index).select("doc_id", "keep_id", "group_size").collect()} == {(i, i % 500, 2) for i in range(1000)}
+    assert look_up(placed, index.withColumn("bucket", F.expr("bucket ^ 1"))).count() == 0
+
+
 def test_empty_table(spark):
     assert find_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []

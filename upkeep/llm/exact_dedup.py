@@ -1,15 +1,17 @@
-"""Exact duplicates of whole texts, found by grouping and kept as an extendible-hash index.
+"""Exact duplicates of whole texts, found through an extendible-hash index on shared files.
 
 Texts count as equal when they are identical after every run of white space became one space.
-Equal texts are brought together by key and compared byte by byte, counted before they are
-moved, so that a text with very many copies costs no more than any other. Different texts that
-share a key are chained under it. The index is written in key ranges: a directory doubles
-until each of its buckets holds no more entries than its capacity.
+A directory of the texts' keys comes first: it doubles until none of its buckets holds more keys
+than its capacity. Texts then meet in their key's bucket, where those of one key are compared
+byte by byte and different ones are chained. Equal texts are counted before they are moved, so
+that a text with very many copies costs no more than any other. Documents find their text in the
+index by bucket, key and digest.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,36 +21,60 @@ from upkeep.llm.shared import read_columns, single_spaced, stored
 BUCKET_CAPACITY = 1 << 16
 
 
-def directory(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
-    """(slot, depth, bucket) of every directory slot in use, and how many bits a slot has.
+class Directory(NamedTuple):
+    """(slot, depth, bucket) of every slot in use, and how many leading bits of a key make a slot."""
+
+    slots: DataFrame
+    bits: int
+
+
+def directory(keys: DataFrame, capacity: int) -> Directory:
+    """The directory of distinct keys.
 
     A bucket's number is the first ``depth`` bits of its keys. Starting from one bucket, those
     with more than ``capacity`` keys are split in two, down to the directory's last bit.
     """
-    bits = max(1, math.ceil(math.log2(max(1, keys.count()) / capacity)) + 4)
+    bits = max(1, math.ceil(math.log2(max(1, keys.count()) / capacity)) + 2)
     slots = keys.groupBy(slot_of(F.col("key"), bits).alias("slot")).count()
     ways = (slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits))))
             .withColumn("bucket", F.expr(f"shiftright(slot, {bits} - depth)")))
     fitting = (ways.groupBy("depth", "bucket").agg(F.sum("count").alias("held"))
                .where((F.col("held") <= capacity) | (F.col("depth") == bits)))
     first = F.min(F.struct("depth", "bucket")).alias("first")
-    return ways.join(fitting, ["depth", "bucket"]).groupBy("slot").agg(first).select("slot", "first.*"), bits
+    return Directory(ways.join(fitting, ["depth", "bucket"]).groupBy("slot").agg(first).select("slot", "first.*"), bits)
 
 
 def slot_of(key: Column, bits: int) -> Column:
     return F.shiftrightunsigned(key, 64 - bits)
 
 
-def build_index(documents: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+def with_bucket(rows: DataFrame, found: Directory) -> DataFrame:
+    """``rows`` with the depth and bucket that the directory has for their ``key``.
+
+    Every task looks keys up in the directory as one array of depths, a few numbers for each full bucket.
+    """
+    every = rows.sparkSession.range(1 << found.bits).withColumnRenamed("id", "slot").join(found.slots, "slot", "left")
+    depth = F.struct("slot", F.coalesce("depth", F.lit(0)).alias("depth"))
+    depths = every.agg(F.array_sort(F.collect_list(depth))["depth"]).scalar()
+    slot = slot_of(F.col("key"), found.bits)
+    return (rows.withColumn("depth", F.get(depths, slot.cast("int"))).withColumn("slot", slot)
+            .withColumn("bucket", F.expr(f"shiftright(slot, {found.bits} - depth)")).drop("slot"))
+
+
+def build_index(documents: DataFrame, found: Directory) -> DataFrame:
     """(bucket, depth, key, text_sha256, keep_id, group_size): one stored entry per distinct text."""
-    texts = documents.select("doc_id", single_spaced(F.col("text")).alias("text"))
-    chained = (texts.groupBy(F.xxhash64("text").alias("key"), "text")
+    text = single_spaced(F.col("text"))
+    texts = with_bucket(documents.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("text")), found)
+    chained = (texts.groupBy("bucket", "depth", "key", "text")
                .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-               .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    entries = stored(chained, "text-groups")
-    buckets, bits = directory(entries, capacity)
-    return stored(entries.withColumn("slot", slot_of(F.col("key"), bits)).join(buckets, "slot").drop("slot")
-                  .repartitionByRange("key").sortWithinPartitions("key"), "text-index")
+               .select("bucket", "depth", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    # Stored before it is ordered: choosing the key ranges reads the rows once more.
+    return stored(stored(chained, "text-groups").repartitionByRange("key").sortWithinPartitions("key"), "text-index")
+
+
+def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` (bucket, depth, key, text_sha256, ...) with the index entry of their text."""
+    return rows.join(index, ["bucket", "depth", "key", "text_sha256"])
 
 
 def find_copies(documents: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -58,8 +84,10 @@ def find_copies(documents: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
     count one by one and are kept or dropped together.
     """
     text = single_spaced(F.col("text"))
-    rows = documents.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
-    return (rows.join(build_index(documents, capacity), ["key", "text_sha256"])
+    rows = stored(documents.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256")), "text-keys")
+    found = directory(rows.select("key").distinct(), capacity)
+    found = found._replace(slots=stored(found.slots, "text-directory"))
+    return (look_up(with_bucket(rows, found), build_index(documents, found))
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
 
