@@ -81,6 +81,7 @@ def test_positions_and_pages(spark):
     expected = sorted(range(1000), key=lambda i: (-(i % 7), i))
     assert [pos[i] for i in expected] == list(range(1, 1001))
     page = sorted(scan_range(df, order, 10, 20).collect())
+    assert page == sorted(scan_range(df, order, 10, 20, early=0).collect())
     assert [tuple(r) for r in page] == [(i, expected[i], expected[i] % 7) for i in range(10, 21)]
     s = share_of_total(spark.createDataFrame([("a", 1), ("b", 3)], "k string, n long"), "n").collect()
     assert [r["pct"] for r in s] == [25.0, 75.0]

@@ -98,3 +98,19 @@ def test_repair_effects_are_recovered(spark):
     model, spread = models.fit_repair_time(f, reg=0.0)
     found = {r.site: r.m for r in models.expected_repair(f, model, spread).groupBy("site").agg(F.avg("expected_min").alias("m")).collect()}
     assert 1.8 <= found["B"] / found["A"] <= 2.2
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    text = lambda names: ", ".join(f"{c} string" for c in names)
+    failures_columns = text(["month_name", "area", "site", "failure_type", "repair_min", "description", "owner", "technician"])
+    unreadable = [("ENERO", "A", "S", "GAS", t, None, None, None) for t in ("N/A", "-5")]
+    for name, rows in {"empty": [], "unreadable": unreadable}.items():
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, failures_columns).write.parquet(f"{folder}/failure_log.parquet")
+        spark.createDataFrame([], text(history.HISTORY_COLUMNS)).write.parquet(f"{folder}/corrective_history.parquet")
+        found = models.repair_time_model(spark, folder)
+        assert sorted(((r.repair_min, r.expected_min, r.unusual) for r in found.collect()), key=str) == (
+            [(-5.0, None, True), (None, None, None)] if rows else [])
+        categories = models.description_category_model(spark, folder)
+        assert categories.columns == ["wonum", "description", "rule_category", "predicted_category", "confidence", "category"]
+        assert categories.collect() == []

@@ -16,6 +16,9 @@ from upkeep.sources.tables import stored_rows
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
+#: Up to here, a range of rows is found without numbering the whole table.
+EARLY_ROWS = 100_000
+
 
 def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """1-based distinct rank over a global order, for small aggregated inputs."""
@@ -52,9 +55,18 @@ def row_positions(df: DataFrame, order: list[Column], name: str = "position", st
             .select(*cols, (F.col("_offset") + F.col("_local") + start).alias(name)))
 
 
-def scan_range(df: DataFrame, order: list[Column], start: int, end: int, name: str = "row_index") -> DataFrame:
-    """Rows start..end inclusive (counted from 0) of ``df`` in a total order."""
-    return row_positions(df, order, name, start=0).where(F.col(name).between(start, end)).select(name, *df.columns)
+def scan_range(df: DataFrame, order: list[Column], start: int, end: int, name: str = "row_index",
+               early: int = EARLY_ROWS) -> DataFrame:
+    """Rows start..end inclusive (counted from 0) of ``df`` in a total order.
+
+    For a range that ends among the first ``early`` rows each task keeps only the rows up to its end;
+    beyond that all rows are numbered.
+    """
+    if end < early:
+        numbered = top_k(df, order, max(end + 1, 0), name).withColumn(name, F.col(name).cast("long") - 1)
+    else:
+        numbered = row_positions(df, order, name, start=0)
+    return numbered.where(F.col(name).between(start, end)).select(name, *df.columns)
 
 
 def share_of_total(df: DataFrame, column: str, name: str = "pct") -> DataFrame:

@@ -36,9 +36,12 @@ def fit_repair_time(failures: DataFrame, reg: float = 0.05):
 
     All readable, non-negative repair times count. The Huber loss keeps typing errors such as
     100000 minutes from pulling the estimates. Returns the fitted pipeline and the spread of
-    the residuals, taken from their quartiles for the same reason.
+    the residuals, taken from their quartiles for the same reason; no pipeline where no time can be read.
     """
     train = with_month_key(failures).where(F.col("repair_min") >= 0).withColumn("label", F.log1p("repair_min")).persist()
+    if train.isEmpty():
+        train.unpersist()
+        return None, 0.0
     stages = [StringIndexer(inputCols=FACTORS, outputCols=[f"{c}_ix" for c in FACTORS], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in FACTORS], outputCols=[f"{c}_vec" for c in FACTORS],
                             handleInvalid="keep"),
@@ -56,9 +59,10 @@ def expected_repair(failures: DataFrame, model, spread: float, k: float = 3.0) -
     """Expected minutes of every failure, and whether its own are unusual.
 
     The fit gives the middle of the logarithm; the mean of the minutes themselves lies higher,
-    by half the squared spread.
+    by half the squared spread. Without a model nothing is expected, and only negative times are unusual.
     """
-    p = model.transform(with_month_key(failures))
+    keyed = with_month_key(failures)
+    p = model.transform(keyed) if model else keyed.withColumn("prediction", F.lit(None).cast("double"))
     resid = F.log1p(F.greatest(F.col("repair_min"), F.lit(0.0))) - F.col("prediction")
     unusual = F.when(F.col("repair_min").isNotNull(),
                      (F.col("repair_min") < 0) | (F.abs(resid) > k * spread))
@@ -125,7 +129,7 @@ def fit_categories(labelled: DataFrame, features: int = 1 << 18):
     """Multinomial naive Bayes over the words of request texts labelled by the rules.
 
     Words are hashed, so no vocabulary is gathered however many there are. Words that the
-    labelled texts never use carry no weight.
+    labelled texts never use carry no weight. Without any text there is no model.
     """
     stages = [RegexTokenizer(inputCol="folded", outputCol="words", pattern=r"[^\p{L}0-9]+"),
               HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
@@ -134,13 +138,15 @@ def fit_categories(labelled: DataFrame, features: int = 1 << 18):
               NaiveBayes(smoothing=0.1, modelType="multinomial")]
     # The fit reads the texts once per stage; keep them for its duration only.
     labelled = labelled.withColumn("folded", folded("description")).persist()
-    model = Pipeline(stages=stages).fit(labelled)
+    model = None if labelled.isEmpty() else Pipeline(stages=stages).fit(labelled)
     labelled.unpersist()
     return model
 
 
 def predict_categories(model, rows: DataFrame, least_confidence: float = 0.8) -> DataFrame:
-    """The most likely category of every text, or OTROS where its words do not decide."""
+    """The most likely category of every text, or OTROS where its words do not decide or there is no model."""
+    if model is None:
+        return rows.withColumns({"confidence": F.lit(0.0), "predicted_category": F.lit(DEFAULT_CATEGORY)})
     labels = model.stages[3].labels
     out = IndexToString(inputCol="prediction", outputCol="likely", labels=labels)
     p = out.transform(model.transform(rows.withColumn("folded", folded("description"))))
