@@ -22,3 +22,16 @@ def test_stages(spark, odd_dir):
 def test_empty_documents(spark, odd_dir, tmp_out):
     spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0).write.parquet(f"{tmp_out}/documents.parquet")
     assert corpus_pipeline.run(spark, tmp_out).collect() == []
+
+
+def test_source_report(spark, tmp_path):
+    prose = "The committee of the town met on a cold morning to discuss the new bridge over the river and its cost for everybody."
+    other = "A farmer walked along the old road with two dogs while the rain was falling on the fields behind the quiet village."
+    rows = [(1, prose, "en", "web", 1), (2, prose, "en", "web", 1), (3, other, "en", None, 1), (4, "12 34", "en", "numbers", 1), (5, None, "en", "numbers", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {(r.step, r.source): (r.documents, r.words) for r in corpus_pipeline.source_report(spark, str(tmp_path)).collect()}
+    n, m = len(prose.split()), len(other.split())
+    assert [found[0, s] for s in ("web", None, "numbers")] == [(2, 2 * n), (1, m), (2, 2)]
+    for step in (1, 2, 3):
+        assert [found[step, s] for s in ("web", None, "numbers")] == [(2 if step == 1 else 1, n * (2 if step == 1 else 1)), (1, m), (0, 0)]
+    assert len(found) == 15
