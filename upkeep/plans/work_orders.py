@@ -119,20 +119,29 @@ def work_orders_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_area_month(read_work_orders(spark, data_dir))
 
 
-def latest_lines(work_orders: DataFrame) -> DataFrame:
-    """One line per trimmed order number, from the newest file that lists it.
+def newest_lines(orders: DataFrame) -> DataFrame:
+    """One row per order number out of several that each stand for ``lines`` lines.
 
     Files count by year and month, unknown ones as oldest; then the latest scheduled finish
-    decides. ``lines`` counts all lines of the order.
+    decides. ``lines`` is summed.
     """
     line = ["source_file", "file_year", "month_name", "location_code", "area", "scheduled_finish", "description",
             "status", "worktype"]
     newest = F.struct(F.coalesce("file_year", F.lit(0)), F.coalesce(month_number("month_name"), F.lit(0)), "scheduled_finish")
-    return (with_file_period(work_orders).groupBy(strip("wonum").alias("wonum"))
-            .agg(F.max_by(F.struct(*line), newest).alias("line"), F.count(F.lit(1)).alias("lines"))
+    return (orders.groupBy("wonum").agg(F.max_by(F.struct(*line), newest).alias("line"), F.sum("lines").alias("lines"))
             .select("wonum", "line.*", "lines"))
 
 
+def single_lines(work_orders: DataFrame) -> DataFrame:
+    """Work-order lines as ``newest_lines`` takes them, by trimmed order number."""
+    return with_file_period(work_orders).withColumn("wonum", strip("wonum")).withColumn("lines", F.lit(1).cast("long"))
+
+
+def latest_lines(work_orders: DataFrame) -> DataFrame:
+    """One line per trimmed order number, from the newest file that lists it, and how many there are."""
+    return newest_lines(single_lines(work_orders))
+
+
 def current_work_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the table of current work orders and return it."""
     return publish(latest_lines(read_work_orders(spark, data_dir)), target or new_run_dir(spark, "current-work-orders"))

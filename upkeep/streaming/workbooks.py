@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upkeep.plans.work_orders import LINE_COLUMNS, latest_lines, prepare_work_orders
+from upkeep.plans.work_orders import LINE_COLUMNS, newest_lines, prepare_work_orders, single_lines
 from upkeep.sources.versions import VersionedTable
 from upkeep.sources.workbooks import stream_workbook_folder
 from upkeep.streaming.common import run_available
 
-#: A trigger rewrites the table, so it takes many workbooks; the limit bounds what a stop repeats.
-WORKBOOKS_PER_TRIGGER = 1000
-
 
 def keep_current_work_orders(spark: SparkSession, folder: str, run_dir: str,
-                             workbooks_per_trigger: int = WORKBOOKS_PER_TRIGGER) -> DataFrame:
+                             workbooks_per_trigger: int | None = None) -> DataFrame:
     """Read the workbooks that arrived since the last call and return the table of current work orders.
 
-    The newest line of every order and the number of its lines are the stream's state, so workbooks
-    may arrive in any order. Progress is kept in ``run_dir``: no workbook is read twice, also after a
-    stop in the middle.
+    The table holds the newest line of every order and the number of its lines, which is all that
+    later workbooks need, so they may arrive in any order and no other state is kept. A trigger
+    rewrites the table and so takes all workbooks that have arrived, unless a limit is given.
+    Progress is kept in ``run_dir``: no workbook is read twice, also after a stop in the middle.
     """
-    lines = stream_workbook_folder(spark, folder, LINE_COLUMNS, workbooks_per_trigger)
     table = VersionedTable(spark, f"{run_dir}/work_orders")
-    run_available(latest_lines(prepare_work_orders(lines)).writeStream.outputMode("complete").foreachBatch(table.commit),
-                  f"{run_dir}/checkpoint")
+
+    def merge(arrived: DataFrame, batch_id: int) -> None:
+        # A trigger that is repeated after a stop starts from the same version again.
+        orders = table.read(batch_id - 1).unionByName(arrived) if batch_id else arrived
+        table.commit(newest_lines(orders), batch_id)
+
+    lines = stream_workbook_folder(spark, folder, LINE_COLUMNS, workbooks_per_trigger)
+    run_available(single_lines(prepare_work_orders(lines)).writeStream.foreachBatch(merge), f"{run_dir}/checkpoint")
     return table.read()
