@@ -36,7 +36,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text (little-endian unsigned 32-bit integers), checked by decoding."""
     ranks_file = byte_bpe.read_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks_file), ranks_file)
+    # Stored in between, so that no executor holds workers that encode and others that decode at once.
+    encoded = stored(byte_bpe.encode(docs, ranks_file), "token-ids")
+    decoded = byte_bpe.decode(encoded, ranks_file)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
