@@ -66,18 +66,19 @@ def source_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     Step 0 is what was received. A source that a stage drops whole has zeros from there on. Token
     encoding keeps every document and is left out.
     """
-    docs = received = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(source_mixing.WORD))
+    # No stage changes a text or drops a column, so words are counted once and carried along.
+    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet").withColumn("words", words)
+    received = stored(docs.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.sum("words").alias("words")), "received")
     # One row without documents for each source keeps those that a stage drops.
-    sources = received.select("source", F.lit(0).alias("documents"), F.lit(0).alias("words")).distinct()
+    sources = received.select("source", F.lit(0).alias("documents"), F.lit(0).alias("words"))
 
-    def left(step: int, stage: str) -> DataFrame:
-        words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(source_mixing.WORD))
-        return (docs.select("source", F.lit(1).alias("documents"), words.alias("words")).unionByName(sources)
-                .groupBy(F.lit(step).alias("step"), F.lit(stage).alias("stage"), "source")
+    def left(step: int, stage: str, counted: DataFrame) -> DataFrame:
+        return (counted.unionByName(sources).groupBy(F.lit(step).alias("step"), F.lit(stage).alias("stage"), "source")
                 .agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")))
 
-    report = left(0, "received")
+    report = left(0, "received", received)
     for step, (name, stage) in enumerate(STAGES[:-1], 1):
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-        report = report.unionByName(left(step, name))
+        report = report.unionByName(left(step, name, docs.select("source", F.lit(1).alias("documents"), "words")))
     return report

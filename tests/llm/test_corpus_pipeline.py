@@ -35,3 +35,21 @@ def test_source_report(spark, tmp_path):
     for step in (1, 2, 3):
         assert [found[step, s] for s in ("web", None, "numbers")] == [(2 if step == 1 else 1, n * (2 if step == 1 else 1)), (1, m), (0, 0)]
     assert len(found) == 15
+
+
+def test_decoding_reads_stored_ids(spark, odd_dir, capsys):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(5)
+    corpus_pipeline.encode_texts(spark, docs, odd_dir).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # encoders are gone by then
+
+
+def test_report_counts_words_once(spark, odd_dir, monkeypatch):
+    seen = []
+
+    def stage(spark, docs, sf_dir):
+        seen.append(docs.columns)
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("nothing", stage), ("last", stage)])
+    corpus_pipeline.source_report(spark, odd_dir)
+    assert [columns[-1] for columns in seen] == ["words"]

@@ -28,6 +28,15 @@ def test_phrases_equal_substring_search():
             assert count_phrases(word, moves) == phrases_by_search(word, text)
 
 
+def test_words_parsed_together_equal_single_ones():
+    rng = random.Random(2)
+    model = LanguageModel({"a": " abcab cba ", "b": " bbé bac "})
+    words = {"".join(rng.choices("abcéx", k=rng.randrange(1, 12))) for _ in range(300)}
+    model.parse_new([list(words)])
+    assert set(model) == words
+    assert all(known == LanguageModel.__missing__(model, word) for word, known in list(model.items()))
+
+
 def test_prediction_and_undetermined():
     model = LanguageModel(dict(VOCABULARIES))
     assert model.predict("The WATER of the house!")[0] == "en"

@@ -11,18 +11,21 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.shared import read_columns, small_batches, stored
+from upkeep.llm.shared import give_back_memory, read_columns, small_batches, stored
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 1 << 17
+LONGEST_KEPT = 40
+MOST_LETTERS = 256
 #: Bits for one language's phrases of a text, so that all languages are summed in one number.
 LANE = 48
 SCHEMA = "doc_id long, lang_pred string, score double, match_length double"
@@ -76,27 +79,90 @@ def count_phrases(word: str, moves: list[dict[str, int]]) -> int:
     return phrases
 
 
+def phrase_tables(vocabularies: list[str], letters: np.ndarray) -> list[np.ndarray]:
+    """Each language's suffix automaton as the next state by state and number of the letter.
+
+    Letters are numbered from 1 by their place in ``letters``; 0 stands for all others. No
+    transition leads back to state 0, so 0 means that there is none.
+    """
+    number = {chr(letter): i for i, letter in enumerate(letters.tolist(), 1)}
+    tables = []
+    for text in vocabularies:
+        moves = suffix_automaton(text)
+        table = np.zeros((len(moves), len(letters) + 1), np.int32)
+        table[np.repeat(np.arange(len(moves)), [len(m) for m in moves]),
+              [number[char] for m in moves for char in m]] = [target for m in moves for target in m.values()]
+        tables.append(table)
+    return tables
+
+
+def count_all_phrases(words: list[str], tables: list[np.ndarray], letters: np.ndarray) -> list[np.ndarray]:
+    """``count_phrases`` of many words at once, in each language; the longest word must come first."""
+    lengths = np.array([len(word) for word in words])
+    chars = np.array(words).view(np.uint32).reshape(len(words), -1).T
+    place = np.minimum(np.searchsorted(letters, chars), len(letters) - 1)
+    numbers = np.where(letters[place] == chars, place + 1, 0)
+    counts = []
+    for table in tables:
+        state, phrases = np.zeros(len(words), np.int32), np.zeros(len(words), np.int64)
+        for i, letter in enumerate(numbers):
+            letter = letter[:np.searchsorted(-lengths, -i)]  # of the words that are long enough
+            following = table[state[:len(letter)], letter]
+            ended = np.flatnonzero(following == 0)
+            again = table[0, letter[ended]]
+            phrases[ended] += (state[ended] != 0).astype(np.int64) + (again == 0)
+            following[ended] = again
+            state[:len(letter)] = following
+        counts.append(phrases + (state != 0))
+    return counts
+
+
 class LanguageModel(dict):
     """Phrases of a word in every language, packed into one number and kept for reuse."""
 
     def __init__(self, vocabularies: dict[str, str]):
         super().__init__()
         self.languages = sorted(vocabularies)
-        self.automata = [suffix_automaton(vocabularies[name]) for name in self.languages]
-        self.bits = [math.log2(len(vocabularies[name]) + 1) for name in self.languages]
+        self.texts = [vocabularies[name] for name in self.languages]
+        self.bits = [math.log2(len(text) + 1) for text in self.texts]
+        self.letters = np.array(sorted(map(ord, set().union(*self.texts))), np.uint32)
+        # Tables grow with the alphabet; with large ones, words are parsed one by one.
+        self.tables = phrase_tables(self.texts, self.letters) if 0 < len(self.letters) <= MOST_LETTERS else []
+
+    @cached_property
+    def automata(self) -> list[list[dict[str, int]]]:
+        return [suffix_automaton(text) for text in self.texts]
 
     def __missing__(self, word: str) -> int:
         marked = f" {word} "
         packed = sum(count_phrases(marked, moves) << (LANE * i) for i, moves in enumerate(self.automata))
-        if len(word) <= 40:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
+        if len(word) <= LONGEST_KEPT:
             self[word] = packed
         return packed
 
+    def parse_new(self, texts: list[list[str]]) -> None:
+        """Parse the words of several texts that are not known yet together."""
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        new = sorted((word for word in set().union(*texts).difference(self) if len(word) <= LONGEST_KEPT), key=len, reverse=True)
+        if new and self.tables:
+            counts = count_all_phrases([f" {word} " for word in new], self.tables, self.letters)
+            packed = [0] * len(new)
+            for i, count in enumerate(counts):
+                packed = [others | n << (LANE * i) for others, n in zip(packed, count.tolist(), strict=True)]
+            self.update(zip(new, packed, strict=True))
+
+    def predict_all(self, texts: Iterable[str | None]) -> list[tuple[str, float, float]]:
+        """``predict`` for several texts."""
+        found = [words_of(text) for text in texts]
+        self.parse_new(found)
+        return [self.closest(words) for words in found]
+
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """Language, how far it is ahead of the next one (0 to 1), and mean length of its matches."""
-        words = words_of(text)
+        return self.predict_all([text])[0]
+
+    def closest(self, words: list[str]) -> tuple[str, float, float]:
         if not words or not self.languages:
             return UNDETERMINED, 0.0, 0.0
         packed = sum(map(self.__getitem__, words))
@@ -138,7 +204,7 @@ def identify(documents: DataFrame, vocabularies: tuple[tuple[str, str], ...]) ->
     def run(batches):
         model = LanguageModel(dict(vocabularies))  # anew in each task: a worker that lives on would keep it
         for batch in small_batches(batches):
-            found = [model.predict(text.as_py()) for text in batch.column("text")]
+            found = model.predict_all(text.as_py() for text in batch.column("text"))
             columns = zip(*found, strict=True)
             types = [pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
@@ -162,17 +228,21 @@ def keep_identified(documents: DataFrame, least_match_length: float = 1.5) -> Da
     """
     vocabularies = learn_vocabularies(documents.where(~held_out()))
 
-    # Only the texts go to Python; the other columns stay where they are.
-    @F.pandas_udf("lang string, keep boolean")
-    def decide(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    # Only the texts go to Python, where one after the other is unpacked; the other columns stay where they are.
+    @F.arrow_udf("lang string, keep boolean")
+    def decide(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = LanguageModel(dict(vocabularies))
         for part in texts:
             if vocabularies:
-                found = [model.predict(text) for text in part]
-                yield pd.DataFrame({"lang": [name for name, _, _ in found],
-                                    "keep": [name != UNDETERMINED and length >= least_match_length for name, _, length in found]})
+                found = [result for start in range(0, len(part), 512)
+                         for result in model.predict_all(text.as_py() for text in part[start:start + 512])]
+                lang = [name for name, _, _ in found]
+                keep = [name != UNDETERMINED and length >= least_match_length for name, _, length in found]
             else:
-                yield pd.DataFrame({"lang": None, "keep": [bool(words_of(text)) for text in part]})
+                lang, keep = [None] * len(part), [bool(words_of(text.as_py())) for text in part]
+            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(keep, pa.bool_())], ["lang", "keep"])
+        del model
+        give_back_memory()
 
     # Declared as not deterministic so that the filter does not decide a second time.
     decided = documents.select(F.struct("*").alias("document"), decide.asNondeterministic()("text").alias("decided"))
