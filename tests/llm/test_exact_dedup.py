@@ -35,6 +35,21 @@ def test_repeated_rows_and_shared_ids_keep_every_text_once(spark):
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [rows[0], rows[2], rows[4], rows[6]]
 
 
+def test_documents_without_copies_do_not_move(spark):
+    docs = spark.range(0, 2000, numPartitions=4).selectExpr("id AS doc_id", "'text ' || if(id % 100 = 99, 0, id) AS text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many copies to send to every task
+    try:
+        kept = drop_copies(docs).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.doc_id for r in kept) == [i for i in range(2000) if i % 100 != 99]
+    quarters = defaultdict(set)
+    for r in kept:
+        quarters[r.task].add(r.doc_id // 500)
+    assert sorted(map(sorted, quarters.values())) == [[0], [1], [2], [3]]
+
+
 def test_documents_equal_dictionary(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text")
     assert sorted(map(tuple, find_copies(docs).collect())) == expected([tuple(r) for r in docs.collect()])

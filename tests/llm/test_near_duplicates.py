@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from upkeep.llm import near_duplicates
 from upkeep.llm.components import components
@@ -71,6 +72,22 @@ def test_documents_equal_all_pairs(spark, odd_dir):
     assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in expected if r[0] == r[1]]
 
 
+def test_documents_that_stay_do_not_move(spark):
+    text = "concat_ws(' ', transform(sequence(1, 12), i -> 'w' || (if(id % 100 = 99, 0, id) * 20 + i)))"
+    docs = spark.range(0, 800, numPartitions=4).selectExpr("id AS doc_id", f"{text} AS text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if too many were dropped to send them to every task
+    try:
+        kept = drop_similar(docs).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.doc_id for r in kept) == [i for i in range(800) if i % 100 != 99]
+    quarters = defaultdict(set)
+    for r in kept:
+        quarters[r.task].add(r.doc_id // 200)
+    assert sorted(map(sorted, quarters.values())) == [[0], [1], [2], [3]]
+
+
 def test_components(spark):
     rng = random.Random(4)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(1000, 1060)]

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.llm.shared import read_columns, single_spaced, stored
+from upkeep.llm.shared import read_columns, single_spaced, split_by_keys, stored
 
 BUCKET_CAPACITY = 1 << 16
 
@@ -102,15 +102,17 @@ def drop_copies(documents: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("times")).where("NOT kept OR times > 1"), "copies")
     # Stored on its own: it is mostly empty, and then no document moves to find its rows.
     repeated = stored(copies.where("kept"), "repeated-rows")
-    rows = documents.select(F.struct("*").alias("document"), "doc_id",
-                            F.sha2(single_spaced(F.col("text")), 256).alias("text_sha256"))
+    # Documents without copies, which are most, do not move.
+    others, rows = split_by_keys(documents, copies, "doc_id")
+    rows = rows.select(F.struct("*").alias("document"), "doc_id",
+                       F.sha2(single_spaced(F.col("text")), 256).alias("text_sha256"))
 
     def same(other: DataFrame) -> Column:
         return rows["doc_id"].eqNullSafe(other["doc_id"]) & (rows["text_sha256"] == other["text_sha256"])
 
     single = rows.join(copies, same(copies), "left_anti")
     one_each = rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["text_sha256"])
-    return single.unionByName(one_each).select("document.*")
+    return others.unionByName(single.unionByName(one_each).select("document.*"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.components import components
-from upkeep.llm.shared import key_filter, may_hold, read_columns, small_batches, stored, words_of
+from upkeep.llm.shared import key_filter, may_hold, read_columns, small_batches, split_by_keys, stored, words_of
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -253,7 +253,9 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
 def drop_similar(documents: DataFrame) -> DataFrame:
     """``documents`` with only the first document of every class."""
     dropped = stored(similar_documents(documents).where("class_id != doc_id").select("doc_id"), "similar")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    # Only documents that may have to go are moved to meet the list.
+    others, rows = split_by_keys(documents, dropped, "doc_id")
+    return others.unionByName(rows.join(dropped, "doc_id", "left_anti").select(documents.columns))
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

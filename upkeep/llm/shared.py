@@ -110,6 +110,24 @@ def may_hold(marked: Broadcast[np.ndarray], keys: np.ndarray) -> np.ndarray:
     return (marked.value[bit // 64] >> (bit % 64) & 1).astype(bool)
 
 
+#: Bits of ``split_by_keys``: at most 262,144 rows of 64 bits reach an executor, however many keys there are.
+SPLIT_BITS = 1 << 24
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` is surely not in ``keys``, and the others.
+
+    No row moves for this. The others are all that are in ``keys`` and, by chance, some that are
+    not, so they still have to be joined.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(SPLIT_BITS)).cast("int")
+    marked = (keys.select(bit.alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, _bit % 64)")).alias("_bits")))
+    found = rows.withColumn("_bit", bit).join(F.broadcast(marked), F.shiftright("_bit", 6) == F.col("_word"), "left")
+    passed = F.coalesce(F.getbit("_bits", F.col("_bit") % 64) == 1, F.lit(False))
+    return found.where(~passed).select(rows.columns), found.where(passed).select(rows.columns)
+
+
 def single_spaced(text: Column) -> Column:
     """The text with every run of white space as one space; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
