@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -51,3 +52,10 @@ def test_digests_and_odd_rows(spark, library):
     assert rows[0] == (1, 0, empty, empty)
     assert rows[1] == rows[2] == (2, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(b"it's").hexdigest())
     assert byte_bpe.token_digests(docs.limit(0)).collect() == []
+
+
+def test_decoding_sends_ids_once(spark, ranks_file, capsys):
+    ids = spark.createDataFrame([(1, b"")], "doc_id long, ids binary")
+    byte_bpe.decode(ids, ranks_file).explain()
+    sent = re.search(r"MapInArrow \w+\((.*?)\)", capsys.readouterr().out)[1]
+    assert re.findall(r"(\w+)#", sent) == ["doc_id", "ids"]

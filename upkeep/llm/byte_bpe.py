@@ -81,9 +81,9 @@ def encoder(ranks_file: bytes) -> PieceEncoder:
     return PieceEncoder(ranks_file)
 
 
-def _map_column(df: DataFrame, source: str, target: str, convert) -> DataFrame:
-    """``df`` with the column ``source`` replaced by the binary column ``target``."""
-    kept = [c for c in df.columns if c != source]
+def _map_column(df: DataFrame, source: str, target: str, convert, keep_source: bool = False) -> DataFrame:
+    """``df`` with the binary column ``target`` in place of the column ``source``, or beside it."""
+    kept = [c for c in df.columns if keep_source or c != source]
 
     def run(batches):
         for batch in small_batches(batches):
@@ -150,8 +150,8 @@ def encode(documents: DataFrame, ranks_file: bytes, chunk: int = 1 << 16, overla
 
 def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """``encoded`` with the bytes its ``ids`` stand for as ``decoded``."""
-    return _map_column(encoded.withColumn("_ids", F.col("ids")), "_ids", "decoded",
-                       lambda ids: decode_ids(ids, ranks_file))
+    # Ids go to Python once: whole batches of them are held outside the JVM's heap on their way there.
+    return _map_column(encoded, "ids", "decoded", lambda ids: decode_ids(ids, ranks_file), keep_source=True)
 
 
 def token_digests(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
